@@ -34,10 +34,14 @@ _PARSERS: dict[str, Callable[[str], object]] = {
 }
 
 
+def keyword_parameters(function: Callable) -> list[inspect.Parameter]:
+    declared = inspect.signature(function).parameters.values()
+    return [parameter for parameter in declared if parameter.kind is parameter.KEYWORD_ONLY]
+
+
 def typed_arguments(function: Callable, texts: Mapping[str, str]) -> dict[str, object]:
     """The texts as the types that the function's keyword-only parameters are annotated with."""
-    declared = inspect.signature(function).parameters.values()
-    types = {parameter.name: parameter.annotation for parameter in declared if parameter.kind is parameter.KEYWORD_ONLY}
+    types = {parameter.name: parameter.annotation for parameter in keyword_parameters(function)}
     unknown = [name for name in texts if name not in types]
     if unknown:
         raise ValueError(f"{function.__name__} has no parameter {unknown[0]!r}; it takes {', '.join(types) or 'none'}")

@@ -27,9 +27,11 @@ class KeyedTable:
     def upsert(self, changes: DataFrame, update_no: int) -> None:
         """Applies one row per changed key; a row whose ``removed`` column is true deletes its key.
 
-        Update numbers count up, and one that was applied already is ignored.
+        Update numbers count up. One that was applied already is computed but not saved again,
+        because a stream that repeats a batch rebuilds its state only as the rows are consumed.
         """
         if any(self.table.find(f"{kind}-{update_no}") for kind in (_FULL, _CHANGES)):
+            changes.write.format("noop").mode("append").save()
             return
         changes = changes.withColumn("update_no", F.lit(update_no).cast("bigint"))
         live = self._live_batches()

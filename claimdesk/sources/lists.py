@@ -7,8 +7,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A list with fewer distinct entries than this is short enough to be a constant of a query.
-SHORT_LIST = 1_000
+# Session setting: a list with fewer distinct entries than this is short enough to be a query constant.
+SHORT_LIST_ENTRIES = "spark.claimdesk.shortListEntries"
+DEFAULT_SHORT_LIST_ENTRIES = 1_000
 
 
 def entries(lists: DataFrame, *names: str, column: str = "entry", keep_null: bool = False) -> DataFrame:
@@ -20,13 +21,14 @@ def entries(lists: DataFrame, *names: str, column: str = "entry", keep_null: boo
 def short_lists(lists: DataFrame, names: Collection[str]) -> dict[str, list[str]]:
     """The whole content of those named lists that are short. Longer ones are left out, to be joined.
 
-    Each task passes on `SHORT_LIST` entries of a list at most, which is enough to tell the two apart.
+    No task passes on more entries of a list than are needed to tell that it is long.
     """
+    too_many = int(lists.sparkSession.conf.get(SHORT_LIST_ENTRIES, str(DEFAULT_SHORT_LIST_ENTRIES)))
     chosen = lists.where(F.col("list_name").isin(*names)).select("list_name", "entry").dropna().distinct()
     place = F.row_number().over(Window.partitionBy("list_name").orderBy("entry"))
-    leading = chosen.withColumn("place", place).where(F.col("place") <= SHORT_LIST)
+    leading = chosen.withColumn("place", place).where(F.col("place") <= too_many)
     found = dict(leading.groupBy("list_name").agg(F.collect_list("entry")).collect())
-    return {name: found.get(name, []) for name in names if len(found.get(name, [])) < SHORT_LIST}
+    return {name: found.get(name, []) for name in names if len(found.get(name, [])) < too_many}
 
 
 def pairs(lists: DataFrame, name: str, key: str, value: str) -> DataFrame:

@@ -58,4 +58,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     if not Files(spark, path).is_folder(path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark skips files that are a week older than the newest; here none is too late.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(path)

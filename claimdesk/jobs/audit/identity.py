@@ -24,8 +24,8 @@ from claimdesk.sources.tables import read_tables
 
 BASES = ("claim_intake", "claim_payments", "claim_objections")
 
-# Shorter documents are too dense for one differing digit to suggest a typing error.
-MIN_DIGITS_FOR_TYPOS = 6
+# The lengths of a real document. Shorter numbers are too dense for one differing digit to be a typo.
+DOCUMENT_DIGITS = (6, 20)
 
 
 def standard_document(cell: str) -> Column:
@@ -40,24 +40,31 @@ def standard_name(cell: str) -> Column:
     return F.nullif(squeeze_space(F.regexp_replace(plain, r"\([^()]*\)|\P{L}", " ")), F.lit(""))
 
 
-def _spelling_keys() -> Column:
-    """The match keys of a spelling that has both ``document`` and ``name``."""
-    document, words = F.col("document"), F.sort_array(F.split("name", " "))
+def _spelling_keys(rows: DataFrame) -> DataFrame:
+    """``(node, key)`` for the lowest node of each spelling that has both a document and a name."""
+    word_hashes = F.transform(F.split("name", " "), lambda word: F.shiftright(F.xxhash64(word), 20))
+    spellings = (
+        rows.dropna(subset=["document", "name"])
+        .groupBy("document", "name")
+        .agg(F.min("node").alias("node"))
+        .withColumn("words", word_hashes)
+        .withColumn("all_words", F.aggregate("words", F.lit(0).cast("bigint"), lambda total, word: total + word))
+    )
+    document, nothing = F.col("document"), F.array(F.lit(0))
 
-    def without_word(index: Column) -> Column:
-        return F.concat_ws(" ", F.lit("document"), document, F.filter(words, lambda _, place: place != index))
+    # A sum of word hashes ignores the order of the words, and subtracting one drops that word.
+    def without_word(word: Column) -> Column:
+        return F.concat_ws(" ", F.lit("document"), document, F.col("all_words") - word)
 
-    def without_digit(index: Column) -> Column:
-        rest = F.when(index > 0, F.overlay(document, F.lit(""), index, F.lit(1))).otherwise(document)
+    def without_digit(place: Column) -> Column:
+        rest = F.when(place > 0, F.overlay(document, F.lit(""), place, F.lit(1))).otherwise(document)
         return F.concat_ws(" ", F.lit("name"), rest, F.col("name"))
 
-    # The first step of each sequence drops nothing, and a name keeps two words at least.
-    last_word = F.when(F.size(words) > 2, F.size(words) - 1).otherwise(-1)
-    last_digit = F.when(F.length(document) >= MIN_DIGITS_FOR_TYPOS, F.length(document)).otherwise(0)
-    return F.concat(
-        F.transform(F.sequence(F.lit(-1), last_word), without_word),
-        F.transform(F.sequence(F.lit(0), last_digit), without_digit),
-    )
+    words = F.when(F.size("words") > 2, F.concat(nothing, "words")).otherwise(nothing)
+    digits = F.length(document)
+    places = F.when(digits.between(*DOCUMENT_DIGITS), F.sequence(F.lit(0), digits)).otherwise(nothing)
+    keys = F.concat(F.transform(words, without_word), F.transform(places, without_digit))
+    return spellings.select("node", F.explode(keys).alias("key"))
 
 
 def link_persons(rows: DataFrame) -> DataFrame:
@@ -66,27 +73,24 @@ def link_persons(rows: DataFrame) -> DataFrame:
     ``node`` is a unique number, and a person is named by the lowest one among their rows.
     """
     claim = F.nullif(F.col("claim_no"), F.lit(""))
-    row_keys = F.array(
+    exact_keys = F.array(
         F.concat(F.lit("spelling "), "document", F.lit(" "), "name"),
         F.concat(F.lit("claim and document "), "document", F.lit(":"), claim),
         F.concat(F.lit("claim and name "), "name", F.lit(":"), claim),
     )
-    spellings = rows.dropna(subset=["document", "name"]).groupBy("document", "name").agg(F.min("node").alias("node"))
-    keys = stack(
-        rows.select("node", F.explode(row_keys).alias("key")).dropna(),
-        spellings.select("node", F.explode(_spelling_keys()).alias("key")),
-    )
-    roots = component_roots(shared_key_edges(stored(keys)))
-    linked = lookup(rows, roots, "node", spread_by="node", measure=False)
+    keys = stack(rows.select("node", F.explode(exact_keys).alias("key")).dropna(), _spelling_keys(rows))
+    linked = lookup(rows, component_roots(shared_key_edges(keys)), "node", spread_by="node", measure=False)
     return linked.withColumn("person_id", F.coalesce("root", "node")).drop("root")
 
 
-def _most_common(rows: DataFrame, column: str) -> DataFrame:
-    """Each person's most frequent non-null value of a column, and their number of rows."""
-    counted = rows.groupBy("person_id", column).count()
-    vote = F.when(F.col(column).isNotNull(), F.struct(-F.col("count"), F.col(column)))
-    return counted.groupBy("person_id").agg(
-        F.min(vote)[column].alias(f"person_{column}"), F.sum("count").alias("person_rows")
+def _persons(rows: DataFrame) -> DataFrame:
+    """Each person's number of rows and most frequent spelling, a complete one if there is any."""
+    spellings = rows.groupBy("person_id", "document", "name").agg(F.count("*").alias("rows"))
+    usual = F.min(F.struct(F.isnull("document"), F.isnull("name"), -F.col("rows"), "document", "name"))
+    return spellings.groupBy("person_id").agg(
+        usual["document"].alias("person_document"),
+        usual["name"].alias("person_name"),
+        F.sum("rows").alias("person_rows"),
     )
 
 
@@ -104,7 +108,7 @@ def insured_identity_linkage(spark: SparkSession, input_dir: str) -> DataFrame:
     }
     standard = {"document": standard_document("insured_doc"), "name": standard_name("insured_name")}
     rows = stored(link_persons(stored(stack_labelled("base", **cells).withColumns(standard))))
-    persons = _most_common(rows, "document").drop("person_rows").join(_most_common(rows, "name"), "person_id")
+    persons = _persons(rows)
     as_usual = F.col("insured_doc").eqNullSafe(F.col("person_document")) & F.col("insured_name").eqNullSafe(
         F.col("person_name")
     )

@@ -26,15 +26,19 @@ _SIGHTINGS_OF_A_HOT_KEY = 100
 _COPIES_PER_ROW = 10_000
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of everything that the frame reads, taken whole."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether everything that the frame reads, taken whole, is within the broadcast threshold.
+    """Whether the frame's inputs are within the broadcast threshold.
 
     Spark's own estimate is not used: it takes three columns of a 113-column sheet for under 3% of
     its bytes although most other columns are empty, and so would broadcast far too much.
     """
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size())) <= threshold
+    return input_bytes(frame) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -51,13 +55,15 @@ def lookup(
     spread_by: str = "row_no",
     null_safe: bool = False,
     measure: bool = True,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Joins rows to a table that has one row, or a few, for each key.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``spread_by`` names a column that varies
     among the rows of one key; spreading by value rather than at random lets Spark redo a lost task
     safely. With ``null_safe``, null keys match each other. Pass ``measure=False`` for a table that
-    is `measured` already.
+    is `measured` already. If the rows are costly to compute, ``skewed_like`` may give a cheaper frame
+    in which to look for their frequent keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = measured(table) if measure else table
@@ -65,7 +71,7 @@ def lookup(
         return _join(rows, F.broadcast(table), keys, how, null_safe)
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     fingerprint = F.xxhash64(*keys)
-    hot = _frequent(rows, fingerprint)
+    hot = _frequent(rows if skewed_like is None else skewed_like, fingerprint)
     if not hot:
         return _join(rows, table, keys, how, null_safe)
     is_hot, never = fingerprint.isin(hot), F.lit(False)

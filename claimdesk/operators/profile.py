@@ -12,6 +12,9 @@ from claimdesk.functions.text import is_untidy, matches
 from claimdesk.operators.combine import stack
 from claimdesk.session import literal_rows
 
+# Spark compiles and vectorises a scan only if it is narrow. Each column is still read just once.
+_CELLS_PER_SCAN = 16
+
 
 def profile_columns(sheet: DataFrame, cells: Sequence[str]) -> DataFrame:
     """One row per cell, with exact counts of its null, distinct, numeric and untidy texts.
@@ -23,7 +26,13 @@ def profile_columns(sheet: DataFrame, cells: Sequence[str]) -> DataFrame:
         [(name, position, column_letters(position)) for position, name in enumerate(cells)],
         "column_name string, position int, letters string",
     )
-    texts = sheet.select(F.posexplode(cell_texts(cells)).alias("position", "text")).groupBy("position", "text").count()
+    slices = (
+        sheet.select(F.posexplode(cell_texts(cells[start : start + _CELLS_PER_SCAN])).alias("offset", "text")).select(
+            (F.col("offset") + start).alias("position"), "text"
+        )
+        for start in range(0, len(cells), _CELLS_PER_SCAN)
+    )
+    texts = stack(*slices).groupBy("position", "text").count()
 
     def rows_where(test: Column) -> Column:
         return F.coalesce(F.sum(F.when(test, F.col("count"))), F.lit(0))

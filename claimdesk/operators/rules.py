@@ -5,6 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from claimdesk.functions.cells import addresses
 from claimdesk.functions.text import as_text, is_true
 from claimdesk.layout import BASE_CELLS, sheet_cells
 from claimdesk.operators.findings import source_row
-from claimdesk.operators.joins import lookup, measured
-from claimdesk.sources.lists import entries, short_lists
+from claimdesk.operators.joins import lookup
+from claimdesk.sources.lists import memberships, short_lists
 
 
 class Membership(NamedTuple):
@@ -110,9 +111,20 @@ def check(
     if not rules:
         raise ValueError("there are no rules to check")
     conditions = [as_condition(rule.passes) for rule in rules]
-    suspects, answers = _look_up(sheet, all_of(*conditions), lists)
-    holds = [condition.given(answers) for condition in conditions]
+    needs = all_of(*conditions).needs
+    answers = _short_list_answers(needs, lists)
+    to_join = sorted(needs.difference(answers))
+
+    # Only rows that may fail are packed and meet the long lists; all others end in the scan.
+    unknown = dict.fromkeys(to_join, F.lit(None).cast("boolean"))
+    holds = [condition.given(answers | unknown) for condition in conditions]
+    rows = sheet.where(~all_of(*holds).given({}))
     is_packed = "source" in sheet.columns
+    rows = rows if is_packed else rows.select("*", source_row(sheet))
+    if to_join:
+        rows, joined = _join_long_lists(rows, sheet, to_join, lists)
+        holds = [condition.given(answers | joined) for condition in conditions]
+
     cells = BASE_CELLS if is_packed else sheet_cells(sheet.columns)
     absent = {name: F.lit(None).alias(name) for rule in rules for name in rule.details}
 
@@ -125,33 +137,32 @@ def check(
         )
 
     broken = F.array(*(F.when(~passes, finding(rule)) for rule, passes in zip(rules, holds)))
-    failing = suspects.where(~all_of(*holds).given({}))
-    # Packing first means that the explosion copies one struct per rule, not every cell.
-    packed = failing if is_packed else failing.select("*", source_row(sheet))
-    found = packed.select("row_no", *keep, "source", F.explode(broken).alias("finding"))
-    return found.where("finding IS NOT NULL").select("row_no", "finding.*", *keep, "source")
-
+    judged = rows.select("row_no", broken.alias("broken"), *keep, "source")
+    return judged.select("row_no", F.inline(F.array_compact("broken")), *keep, "source")
 
-def _look_up(sheet: DataFrame, all_rules: Condition, lists: DataFrame | None) -> tuple[DataFrame, Answers]:
-    """The rows that may break a rule, and the answer to every lookup on those rows.
 
-    A short list becomes a constant that is tested during the scan. A long one is joined, and only to
-    the rows that might still fail, so the rows that pass anyway are never shuffled.
-    """
-    if not all_rules.needs:
-        return sheet, {}
+def _short_list_answers(needs: frozenset[Membership], lists: DataFrame | None) -> dict[Membership, Column]:
+    """The answers that need no join, because the lists are short enough to be constants."""
+    if not needs:
+        return {}
     if lists is None:
         raise ValueError("these rules look up lists, but no table of lists was given")
-    short = short_lists(lists, {name for need in all_rules.needs for name in need.lists})
-    to_join = sorted(need for need in all_rules.needs if not set(need.lists) <= set(short))
-    answers = dict.fromkeys(to_join, F.lit(None).cast("boolean"))
-    for need in all_rules.needs.difference(to_join):
-        answers[need] = is_true(as_text(need.column).isin([entry for name in need.lists for entry in short[name]]))
-
-    rows = sheet
-    for index, need in enumerate(to_join):
-        suspects = measured(rows.where(~is_true(all_rules.given(answers))))
-        members = entries(lists, *need.lists, column="_entry").withColumn(f"_listed_{index}", F.lit(True))
-        rows = lookup(suspects.withColumn("_entry", as_text(need.column)), members, "_entry").drop("_entry")
-        answers[need] = F.isnotnull(f"_listed_{index}")
-    return rows, answers
+    short = short_lists(lists, {name for need in needs for name in need.lists})
+    return {
+        need: is_true(as_text(need.column).isin([entry for name in need.lists for entry in short[name]]))
+        for need in needs
+        if short.keys() >= set(need.lists)
+    }
+
+
+def _join_long_lists(
+    rows: DataFrame, sheet: DataFrame, needs: Sequence[Membership], lists: DataFrame
+) -> tuple[DataFrame, dict[Membership, Column]]:
+    """Answers sorted lookups for some rows of a sheet, with one join per column however many lists it meets."""
+    flags = {need: f"_listed_{index}" for index, need in enumerate(needs)}
+    for column, questions in groupby(needs, key=lambda need: need.column):
+        text = as_text(column).alias("_entry")
+        members = memberships(lists, {flags[need]: need.lists for need in questions})
+        table = members.withColumnRenamed("entry", "_entry")
+        rows = lookup(rows.select("*", text), table, "_entry", skewed_like=sheet.select(text)).drop("_entry")
+    return rows, {need: is_true(F.col(flag)) for need, flag in flags.items()}

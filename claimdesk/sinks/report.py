@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.functions.text import quoted
-from claimdesk.operators.joins import is_small
+from claimdesk.operators.joins import input_bytes
 from claimdesk.sinks.saved import SavedTable
 
 # A rule's name may come from the data, so its folder gets a plain and short form of it.
 _NOT_PLAIN = "[^A-Za-z0-9]+|^$"
 _FOLDER_NAME_LENGTH = 100
 
+# Beyond this much input, regrouping the findings costs less than a tiny file per task and section.
+REBALANCE_ABOVE_BYTES = 16 * 2**30
+
 
 class Report:
     """Findings need a ``rule`` column. Their other columns may differ from one append to the next."""
@@ -34,8 +37,7 @@ class Report:
         if batch is None:
             folder_name = F.substring(F.regexp_replace("rule", _NOT_PLAIN, "_"), 1, _FOLDER_NAME_LENGTH)
             rows = findings.withColumn("section", folder_name)
-            if not is_small(findings):
-                # Otherwise every task of a large scan would leave a tiny file in every section.
+            if input_bytes(findings) > REBALANCE_ABOVE_BYTES:
                 rows = rows.hint("rebalance", "section")
             staged, sections = self.table.stage(rows, "section")
             batch = self.table.adopt(staged, label) if sections else None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,14 @@ def short_lists(lists: DataFrame, names: Collection[str]) -> dict[str, list[str]
     return {name: found.get(name, []) for name in names if len(found.get(name, [])) < too_many}
 
 
+def memberships(lists: DataFrame, flags: Mapping[str, Collection[str]]) -> DataFrame:
+    """One row per ``entry``, with a boolean column for each flag: whether one of its lists has the entry."""
+    chosen = lists.where(F.col("list_name").isin(*set().union(*flags.values())) & F.col("entry").isNotNull())
+    return chosen.groupBy("entry").agg(
+        *(F.bool_or(F.col("list_name").isin(*names)).alias(flag) for flag, names in flags.items())
+    )
+
+
 def pairs(lists: DataFrame, name: str, key: str, value: str) -> DataFrame:
     """The distinct complete pairs of a two-column list, under the given column names."""
     complete = (F.col("list_name") == name) & F.col("entry").isNotNull() & F.col("paired").isNotNull()

@@ -6,32 +6,50 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimdesk.jobs.run import Run
+from claimdesk.layout import SCHEMAS
 from claimdesk.parameters import keyword_parameters, typed_arguments
 from claimdesk.registry import all_jobs
 from claimdesk.session import build_session
+from claimdesk.sources.exports import import_sheets
+from claimdesk.sources.tables import read_table
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="claimdesk", description="Checks and reconciles claim sheets.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
+
+    def add_command(name: str, function: Callable, action: Callable, **positional: str) -> None:
+        description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job)
-        command.add_argument("input_dir", help="folder with the input tables")
-        command.add_argument("output_dir", help="folder for the report and the saved tables")
-        for parameter in keyword_parameters(job):
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}", default=argparse.SUPPRESS, help=f"default: {parameter.default}"
-            )
+        command.set_defaults(action=action)
+        for argument, meaning in positional.items():
+            command.add_argument(argument, help=meaning)
+        for parameter in keyword_parameters(function):
+            option = f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(option, default=argparse.SUPPRESS, help=f"default: {parameter.default}")
+
+    inputs, outputs = "folder of the input tables", "folder for the report and the saved tables"
+    add_command("import", import_sheets, run_import, table="table to make", path="CSV folder", input_dir=inputs)
+    for name, job in all_jobs().items():
+        add_command(name, job, partial(run_job, job=job), input_dir=inputs, output_dir=outputs)
     return parser
 
 
+def run_import(spark: SparkSession, table: str, path: str, input_dir: str, **options: str) -> DataFrame:
+    """Adds a table to an input folder that does not have it yet."""
+    if table not in SCHEMAS:
+        raise ValueError(f"the table must be one of {', '.join(SCHEMAS)}")
+    import_sheets(spark, path, table, **options).write.parquet(f"{input_dir}/{table}.parquet")
+    return read_table(spark, input_dir, table).agg(F.count("*").alias("imported_rows"))
+
+
 def run_job(
     spark: SparkSession, job: Callable[..., DataFrame], input_dir: str, output_dir: str, **texts: str
 ) -> DataFrame:
@@ -44,10 +62,10 @@ def run_job(
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
-    options = parser.parse_args(arguments)
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("claimdesk").setLevel(logging.INFO)
     try:
-        run_job(build_session(), **vars(options)).show(truncate=40)
+        options.pop("action")(build_session(), **options).show(truncate=40)
     except ValueError as problem:
         parser.exit(2, f"claimdesk: {problem}\n")

@@ -35,7 +35,7 @@ def is_true(test: Column) -> Column:
 
 def matches(cell: Cell, pattern: str) -> Column:
     """Whether the whole text matches. Unlike ``$``, this allows no trailing line break."""
-    return as_column(cell).rlike(rf"\A(?:{pattern})\z")
+    return F.rlike(cell, F.lit(rf"\A(?:{pattern})\z"))
 
 
 def is_untidy(cell: Cell) -> Column:

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimdesk.functions.numbers import leading_year
+from claimdesk.functions.numbers import leading_year, whole_pesos
+from claimdesk.jobs.network.bills import current_spelling
 from claimdesk.jobs.run import Run
+from claimdesk.operators import conditions as cell
+from claimdesk.operators.combine import stack
 from claimdesk.session import side_by_side
 from claimdesk.sources.sheets import header_positions, promote_header
-from claimdesk.sources.tables import read_table
+from claimdesk.sources.tables import read_table, read_tables
 
 # The layout of an audit export: its header line, the cells under it, and the headers we need.
 HEADER_LINE = 5
@@ -60,6 +63,23 @@ def invoice_report_load(spark: SparkSession, input_dir: str, output_dir: str | N
     return save_invoices(run, run.read("invoice_report"))
 
 
+def unproposed_invoices(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Lists the audited accounts that were neither proposed nor paid, which providers are still waiting for."""
+    exports, proposals, history = read_tables(
+        spark, input_dir, "invoice_report", "network_proposals", "network_history"
+    )
+    audited = invoice_lines(exports).where(cell.digits("account_id"))
+    mentions = stack(
+        audited.select("account_id", whole_pesos("approved_text").cast("decimal(38,0)").alias("approved")),
+        proposals.select(F.col("case_no").alias("account_id")),
+        history.select(current_spelling("case_no").alias("account_id")),
+    )
+    accounts = mentions.groupBy("account_id").agg(
+        F.count("approved").alias("invoice_lines"), F.sum("approved").alias("approved"), F.count("*").alias("mentions")
+    )
+    return accounts.where(F.col("mentions") == F.col("invoice_lines")).drop("mentions")
+
+
 def network_earliest_case_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Finds each proposal file's oldest case year, from which the audit report must be requested."""
     return earliest_case_years(read_table(spark, input_dir, "network_proposals"))

@@ -29,12 +29,12 @@ _ORDERS = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator
 
 def filled(cell: Cell) -> Column:
     """The cell is not null. Empty text counts as filled."""
-    return as_column(cell).isNotNull()
+    return F.isnotnull(cell)
 
 
 def empty(cell: Cell) -> Column:
     """The cell is null."""
-    return as_column(cell).isNull()
+    return F.isnull(cell)
 
 
 def equals(cell: Cell, *, text: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -126,15 +126,13 @@ def check(
         holds = [condition.given(answers | joined) for condition in conditions]
 
     cells = BASE_CELLS if is_packed else sheet_cells(sheet.columns)
-    absent = {name: F.lit(None).alias(name) for rule in rules for name in rule.details}
+    no_details = dict.fromkeys((name for rule in rules for name in rule.details), F.lit(None))
+    field_names = [F.lit(name) for name in ("rule", "cells", "cell_text", *no_details)]
 
     def finding(rule: Rule) -> Column:
-        return F.struct(
-            F.lit(rule.name).alias("rule"),
-            addresses(*rule.cells, cells=cells).alias("cells"),
-            as_text(rule.cells[0]).alias("cell_text"),
-            *(rule.details[name].alias(name) if name in rule.details else null for name, null in absent.items()),
-        )
+        values = [F.lit(rule.name), addresses(*rule.cells, cells=cells), as_text(rule.cells[0])]
+        values += {**no_details, **rule.details}.values()
+        return F.named_struct(*chain.from_iterable(zip(field_names, values)))
 
     broken = F.array(*(F.when(~passes, finding(rule)) for rule, passes in zip(rules, holds)))
     judged = rows.select("row_no", broken.alias("broken"), *keep, "source")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimdesk.functions.dates import Period
 from claimdesk.jobs.coinsurance.checks import terms_findings, value_rules
-from claimdesk.jobs.payments import checks
 from claimdesk.jobs.payments.base import CUTOFF, START, save_payment_base
+from claimdesk.jobs.payments.checks import bank_findings, payment_rules
 from claimdesk.jobs.payments.totals import prove_control_totals, save_month_pivots, save_share_totals
 from claimdesk.jobs.run import Run
 from claimdesk.jobs.sequence.checkpoint import advance_payment_checkpoint
@@ -34,20 +34,10 @@ def payments_month_close(
     month = period.months[-1]
     steps = Steps(run)
     steps.do(
-        steps.checking(
-            base,
-            lists,
-            payments_type_checks=checks.type_rules(),
-            payments_format_checks=checks.format_rules(),
-            payments_list_checks=checks.list_rules(),
-            payments_conditional_checks=checks.conditional_rules(),
-            payments_date_checks=checks.date_rules(),
-            payments_overdue_notice=[checks.overdue_rule()],
-            coinsurance_value_checks=value_rules(),
-        ),
+        steps.checking(base, lists, **payment_rules(), coinsurance_value_checks=value_rules()),
         steps.saving("payments_sequence_gaps", lambda: advance_payment_checkpoint(run, base, ledger, lists, month)),
         steps.reporting("coinsurance_terms_check", lambda: terms_findings(base, master, lists)),
-        steps.reporting("payments_bank_check", lambda: checks.bank_findings(base, lists)),
+        steps.reporting("payments_bank_check", lambda: bank_findings(base, lists)),
         steps.saving("payments_month_pivots", lambda: save_month_pivots(run, base)),
         steps.saving("payments_control_totals", lambda: prove_control_totals(run, "payment_control_totals", base)),
         steps.saving("payments_share_totals", lambda: save_share_totals(run, base)),

@@ -129,7 +129,8 @@ def awkward_tables(seed, rows=300):
         return copies
 
     def invoice_file(name, headers):
-        pools = {"id cuenta": BILL_CASES[:-3], "prefijo factura": ["FE", None], "factura": ["1", "01", None]}
+        accounts = [*BILL_CASES[:-4], "2019001", "2019002"]
+        pools = {"id cuenta": accounts, "prefijo factura": ["FE", None], "factura": ["1", "01", None]}
         lines = [dict(zip("bcdefgh", headers))] * 5
         lines += [dict(zip("bcdefgh", (pick(pools.get(header, MONEY)) for header in headers))) for _ in range(5)] * 2
         return [

@@ -16,6 +16,7 @@ from claimdesk.layout import SCHEMAS
 from claimdesk.parameters import keyword_parameters, typed_arguments
 from claimdesk.registry import all_jobs
 from claimdesk.session import build_session
+from claimdesk.sinks.scratch import tidying_up
 from claimdesk.sources.exports import import_sheets
 from claimdesk.sources.tables import read_table
 
@@ -65,7 +66,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("claimdesk").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        options.pop("action")(build_session(), **options).show(truncate=40)
+        with tidying_up(spark):
+            options.pop("action")(spark, **options).show(truncate=40)
     except ValueError as problem:
         parser.exit(2, f"claimdesk: {problem}\n")

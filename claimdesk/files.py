@@ -29,6 +29,10 @@ class Files:
         """Creates an empty file, which every store does in one step."""
         self._system.create(self._path(path)).close()
 
+    def remove(self, folder: str) -> None:
+        """Deletes a folder. Only for the uniquely named ones that the running job has just made."""
+        self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Renames a folder to a name that is still free."""
         if self.exists(target):

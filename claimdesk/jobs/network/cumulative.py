@@ -51,18 +51,15 @@ def publish_versions(run: Run, opening: DataFrame, proposals: DataFrame) -> Data
         aside = stack(aside, late.withColumn("reason", F.lit("a version of this or a later day is published")))
         due = due.where(is_new)
 
-    # One write stages all days; each then becomes a version by a rename, in order.
-    rows = due.select("case_no", "amount", "file_name", "file_date", F.col("file_date").cast("string").alias("day"))
-    (staged, days), _, _ = side_by_side(
-        run.spark,
-        [
-            lambda: table.stage(rows, "day"),
-            lambda: table.write(opening, _OPENING),
-            lambda: run.save(f"{CUMULATIVE}_set_aside", aside),
-        ],
-    )
-    for folder in days:
-        table.adopt(f"{staged}/{folder}", folder.removeprefix("day="))
+    def publish() -> None:
+        """One write stages all days; each then becomes a version by a rename, in order."""
+        table.write(opening, _OPENING)
+        rows = due.select("case_no", "amount", "file_name", "file_date", F.col("file_date").cast("string").alias("day"))
+        with table.staged(rows, "day") as (folder, days):
+            for day in days:
+                table.adopt(f"{folder}/{day}", day.removeprefix("day="))
+
+    side_by_side(run.spark, [publish, lambda: run.save(f"{CUMULATIVE}_set_aside", aside)])
     return _version_sizes(table.read(schema=_SCHEMA))
 
 

@@ -2,18 +2,20 @@
 
 The looked-up table is broadcast only after its size was checked against
 ``spark.sql.autoBroadcastJoinThreshold``. A larger one is joined by shuffle, with the rows of each
-very frequent key spread over all partitions and only that key's partners copied to them.
+very frequent key spread over many partitions and only that key's partners copied to them.
 """
 
 from __future__ import annotations
 
+import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimdesk.session import shuffle_partitions
 from claimdesk.sinks.scratch import stored
 
 # Session setting: a key with about this many rows is spread over several tasks.
@@ -23,6 +25,7 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 # Any key outside the heaviest 1,000 has under 0.1% of the rows and is joined as it is.
 _HEAVIEST_KEYS = 1_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
+_PIECES_PER_PARTITION = 8
 _COPIES_PER_ROW = 10_000
 
 
@@ -71,13 +74,12 @@ def lookup(
         return _join(rows, F.broadcast(table), keys, how, null_safe)
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     fingerprint = F.xxhash64(*keys)
-    hot = _frequent(rows if skewed_like is None else skewed_like, fingerprint)
-    if not hot:
-        return _join(rows, table, keys, how, null_safe)
-    is_hot, never = fingerprint.isin(hot), F.lit(False)
-    rows = _salted(rows, spread=is_hot, by=[spread_by], copied=never)
-    table = _salted(table, spread=never, by=keys, copied=is_hot)
-    return _join(rows, table, [*keys, "_salt"], how, null_safe).drop("_salt")
+    hot = {} if spread_by in keys else _frequent(rows if skewed_like is None else skewed_like, fingerprint)
+    if hot:
+        pieces = _pieces(fingerprint, hot)
+        rows = rows.withColumn("_salt", _one_salt(pieces, [spread_by]))
+        table = table.withColumn("_salt", F.explode(_all_salts(pieces)))
+    return _join(rows, table, [*keys, "_salt"] if hot else keys, how, null_safe).drop("_salt")
 
 
 def pair_with(rows: DataFrame, table: DataFrame, on: str, *, null_safe: bool = False) -> DataFrame:
@@ -92,13 +94,16 @@ def pair_with(rows: DataFrame, table: DataFrame, on: str, *, null_safe: bool = F
         paired = _join(rows, F.broadcast(folded), [on], "left", null_safe)
     else:
         key = F.coalesce(F.concat(F.lit("="), on), F.lit(""))
-        hot = key.isin(_frequent(rows, key))
-        crowded = key.isin(_frequent(table, key)) & ~hot
-        rows = _salted(rows, spread=hot, by=["row_no"], copied=crowded)
-        folded = _salted(folded, spread=crowded, by=folded.columns, copied=hot)
+        hot = _frequent(rows, key)
+        crowded = {value: count for value, count in _frequent(table, key).items() if value not in hot}
+        is_crowded, pieces = key.isin(list(crowded)), _pieces(key, hot | crowded)
+        row_salts = F.when(is_crowded, _all_salts(pieces)).otherwise(F.array(_one_salt(pieces, ["row_no"])))
+        table_salts = F.when(is_crowded, F.array(_one_salt(pieces, folded.columns))).otherwise(_all_salts(pieces))
+        rows = rows.withColumn("_salt", F.explode(row_salts))
+        folded = folded.withColumn("_salt", F.explode(table_salts))
         paired = _join(rows, folded, [on, "_salt"], "left", null_safe)
         # A crowded key has partners for certain, so a copy of its row that met none is no pair.
-        paired = paired.where(~crowded | F.col("copies").isNotNull())
+        paired = paired.where(~is_crowded | F.col("copies").isNotNull())
     return paired.drop("_salt", "_skipped").withColumn("copies", F.coalesce("copies", F.lit(1)))
 
 
@@ -115,25 +120,33 @@ def _fold(table: DataFrame) -> DataFrame:
     return pieces.withColumn("copies", F.least(F.col("copies") - F.col("_skipped"), F.lit(_COPIES_PER_ROW)))
 
 
-def _frequent(frame: DataFrame, key: Column) -> list:
-    """The values of ``key`` with too many rows for one task.
+def _frequent(frame: DataFrame, key: Column) -> dict[object, int]:
+    """The values of ``key`` with too many rows for one task, each with the number of pieces it needs.
 
     The answer only decides where rows are joined, never whether, so an estimate is enough.
     """
     hot_rows = int(frame.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
     seen = frame.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    heaviest = seen.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(_HEAVIEST_KEYS)
-    return [row.key for row in heaviest]
+    heaviest = dict(seen.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(_HEAVIEST_KEYS))
+    piece = sum(heaviest.values()) / (_PIECES_PER_PARTITION * shuffle_partitions(frame))
+    return {value: math.ceil(count / piece) for value, count in heaviest.items() if count > piece}
 
 
-def _salted(frame: DataFrame, spread: Column, by: Sequence[str], copied: Column) -> DataFrame:
-    """Adds ``_salt``: one of many values for ``spread`` rows, each of them for ``copied`` rows, else 0."""
-    salts = 4 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own = F.when(spread, F.pmod(F.xxhash64(*by), F.lit(salts)).cast("int")).otherwise(0)
-    return frame.withColumn(
-        "_salt", F.explode(F.when(copied, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(own)))
-    )
+def _pieces(key: Column, frequent: Mapping[object, int]) -> Column:
+    """The number of pieces of each row's key, which is 1 for all but the frequent ones."""
+    if not frequent:
+        return F.lit(1)
+    counts = F.map_from_arrays(F.lit(list(frequent)), F.lit(list(frequent.values())))
+    return F.when(key.isin(list(frequent)), counts[key]).otherwise(1)
+
+
+def _one_salt(pieces: Column, by: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*by), pieces).cast("int")
+
+
+def _all_salts(pieces: Column) -> Column:
+    return F.sequence(F.lit(0), pieces - 1)
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from claimdesk.session import shuffle_partitions
+
 # Row numbers are unique, so a block has at most 2**12 rows and a stretch at most 2**22 blocks.
 _BLOCK_BITS = 12
 _STRETCH_BITS = 22
@@ -54,10 +56,10 @@ def expand_range(ranges: DataFrame, first: str, last: str, name: str) -> DataFra
         name, F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_PIECE)))
     )
     piece_end = F.least(F.col(name) + (_NUMBERS_PER_PIECE - 1), F.col(last))
-    # An explicit count: adaptive execution would merge these few bytes back into a single task.
-    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     plain_columns = [field.name for field in pieces.schema if isinstance(field.dataType, AtomicType)]
-    return pieces.repartition(tasks, *plain_columns).withColumn(name, F.explode(F.sequence(name, piece_end)))
+    # An explicit count: adaptive execution would merge these few bytes back into a single task.
+    spread = pieces.repartition(shuffle_partitions(ranges), *plain_columns)
+    return spread.withColumn(name, F.explode(F.sequence(name, piece_end)))
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -5,6 +5,10 @@ misspelling: before, between and after the two, with the middle moved by at most
 choice of two segments gives a signature, and only texts that share one are compared. This extends
 the partition filter of Li et al., "Pass-Join" (2011), from one surviving segment to all but two, so
 that a common first word such as BANCO makes no large bucket.
+
+Texts that differ only in a serial number still crowd one signature. Such a bucket is not compared
+but split in the same way on the two segments that its signature left open, until it is small or its
+texts differ in two characters at most.
 """
 
 from __future__ import annotations
@@ -14,26 +18,48 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimdesk.operators.combine import stack
+from claimdesk.operators.joins import lookup
+from claimdesk.session import shuffle_partitions
+from claimdesk.sinks.scratch import stored
+
 MAX_DISTANCE = 2
+
+# Splitting a bucket costs a probe about as much as this many comparisons.
+CROWDED_ABOVE = 200
+
 _SEGMENTS = 8
+_ANY_GROWTH = list(product((-1, 0, 1), repeat=2))
 
 
-def near_pairs(probes: DataFrame, known: DataFrame) -> DataFrame:
+def near_pairs(probes: DataFrame, known: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """Joins the distinct texts in ``probe`` and ``known`` that are within `MAX_DISTANCE` edits.
 
     Returns the columns of both tables and the ``distance``. A pair may be returned more than once.
     """
-    growths = list(product((-1, 0, 1), repeat=2))
-    # Spark sizes a table before its explosion, so without the hint it might broadcast the signatures.
-    candidates = _signatures(probes, "probe", growths).join(
-        _signatures(known, "known", [(0, 0)]).hint("merge"), "signature"
-    )
-    compared = candidates.drop("signature").withColumn("distance", F.levenshtein("probe", "known", MAX_DISTANCE))
-    return compared.where(F.col("distance") >= 0)
+    probes = probes.withColumns({"open": F.col("probe"), "signature": F.lit(0)})
+    known = known.withColumns({"open": F.col("known"), "signature": F.lit(0)})
+    candidates = []
+    while True:
+        probes, known = _signatures(probes, _ANY_GROWTH), _signatures(known, [(0, 0)])
+        buckets = known.where(F.length("open") > MAX_DISTANCE).groupBy("signature").count()
+        crowded = stored(buckets.where(F.col("count") > crowded_above).select("signature"))
+        roomy = lookup(known, crowded, "signature", "anti", spread_by="known", measure=False)
+        # Spark sizes a table before its explosion, so without the hint it might broadcast the signatures.
+        candidates.append(probes.drop("open").join(roomy.drop("open").hint("merge"), "signature"))
+        if crowded.isEmpty():
+            break
+        probes = stored(lookup(probes, crowded, "signature", "semi", spread_by="probe", measure=False))
+        known = stored(lookup(known, crowded, "signature", "semi", spread_by="known", measure=False))
+    distance = F.levenshtein("probe", "known", MAX_DISTANCE)
+    return stack(*candidates).drop("signature").withColumn("distance", distance).where(F.col("distance") >= 0)
 
 
-def _signatures(texts: DataFrame, name: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """The signatures that each text has if two of its segments grew by one of ``growths``."""
+def _signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+    """Refines each row's ``signature`` for every two segments of its ``open`` text and every growth of theirs.
+
+    The text of those two segments is what stays ``open``.
+    """
     choices = ", ".join(
         f"struct({first}, {second}, {first_growth}, {second_growth})"
         for first, second in combinations(range(_SEGMENTS), 2)
@@ -41,28 +67,27 @@ def _signatures(texts: DataFrame, name: str, growths: list[tuple[int, int]]) ->
         # Nothing lies between neighbouring segments, so only the sum of their growths matters.
         if second > first + 1 or 0 <= first_growth - second_growth <= 1
     )
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cases = (
-        texts.repartition(tasks, name)
-        .withColumn("size", F.length(name))
+        texts.repartition(shuffle_partitions(texts), "signature", "open")
+        .withColumn("size", F.length("open"))
         .select("*", F.expr(f"inline(array({choices}))").alias("first", "second", "first_growth", "second_growth"))
     )
-    growth = F.col("first_growth") + F.col("second_growth")
+    first, second, shift = F.col("first"), F.col("second"), F.col("first_growth")
+    growth = shift + F.col("second_growth")
     original_size = F.col("size") - growth
 
     def boundary(segment: Column) -> Column:
         return F.floor(original_size * segment / _SEGMENTS).cast("int")
 
     def piece(start: Column, end: Column) -> Column:
-        return F.substring(name, start + 1, end - start)
-
-    first, second = F.col("first"), F.col("second")
-    signature = F.xxhash64(
-        original_size,
-        first,
-        second,
-        piece(F.lit(0), boundary(first)),
-        piece(boundary(first + 1) + F.col("first_growth"), boundary(second) + F.col("first_growth")),
-        piece(boundary(second + 1) + growth, F.col("size")),
-    )
-    return cases.where(original_size >= 0).select(*texts.columns, signature.alias("signature"))
+        return F.substring("open", start + 1, end - start)
+
+    first_start, first_end = boundary(first), boundary(first + 1) + shift
+    second_start, second_end = boundary(second) + shift, boundary(second + 1) + growth
+    surviving = [piece(F.lit(0), first_start), piece(first_end, second_start), piece(second_end, F.col("size"))]
+    both_segments = F.concat(piece(first_start, first_end), piece(second_start, second_end))
+    refined = {
+        "signature": F.xxhash64("signature", original_size, first, second, *surviving),
+        "open": F.when(second == first + 1, piece(first_start, second_end)).otherwise(both_segments),
+    }
+    return cases.where(original_size >= 0).withColumns(refined).select(*texts.columns)

@@ -13,6 +13,7 @@ from claimdesk.files import Files
 from claimdesk.jobs.run import Run
 from claimdesk.operators.rules import Rule, check
 from claimdesk.session import literal_rows, side_by_side
+from claimdesk.sinks.scratch import tidying_up
 
 Action = Callable[[], None]
 
@@ -57,7 +58,8 @@ class Steps:
 
     def _once(self, steps: Sequence[str], work: Callable[[], Mapping[str, int]]) -> None:
         unfinished = [step for step in steps if step not in self.row_counts]
-        row_counts = work() if unfinished else {}
+        with tidying_up(self.run.spark):
+            row_counts = work() if unfinished else {}
         for step in unfinished:
             self.row_counts[step] = row_counts.get(step, 0)
             self.files.touch(f"{self.folder}/{step}={self.row_counts[step]}")

@@ -39,8 +39,8 @@ class Report:
             rows = findings.withColumn("section", folder_name)
             if input_bytes(findings) > REBALANCE_ABOVE_BYTES:
                 rows = rows.hint("rebalance", "section")
-            staged, sections = self.table.stage(rows, "section")
-            batch = self.table.adopt(staged, label) if sections else None
+            with self.table.staged(rows, "section") as (folder, sections):
+                batch = self.table.adopt(folder, label) if sections else None
         return self.table.read([batch] if batch else [], findings.schema).drop("section")
 
     def overview(self) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,15 +74,22 @@ class SavedTable:
         batch = self.commit(label, lambda path: frame.write.parquet(path, partitionBy=list(partition_by)))
         return self.spark.read.schema(frame.schema).parquet(batch.path)
 
-    def stage(self, frame: DataFrame, partition_by: str) -> tuple[str, list[str]]:
-        """Writes the frame beside the table, for `adopt`. Returns the folder and its partitions."""
+    @contextmanager
+    def staged(self, frame: DataFrame, partition_by: str) -> Iterator[tuple[str, list[str]]]:
+        """Writes the frame to a new folder beside the table, for `adopt`, and yields it with its partitions.
+
+        What is not adopted within the block is removed again.
+        """
         parent, _, name = self.path.rpartition("/")
         folder = f"{parent or '.'}/_staging/{name}-{uuid.uuid4().hex}"
         frame.write.option(WRITE_MARKER_OPTION, False).parquet(folder, partitionBy=partition_by)
-        return folder, self.files.names(folder, f"{partition_by}=")
+        try:
+            yield folder, self.files.names(folder, f"{partition_by}=")
+        finally:
+            self.files.remove(folder)
 
     def adopt(self, staged: str, label: str) -> Batch:
-        """Turns a folder that `stage` wrote into a batch."""
+        """Turns a folder that is `staged` into a batch."""
         return self.commit(label, lambda path: self.files.move(staged, path))
 
     def read(self, batches: Sequence[Batch] | None = None, schema: StructType | str | None = None) -> DataFrame:

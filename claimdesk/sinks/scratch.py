@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimdesk.files import Files
+
+_to_remove: ContextVar[list[str]] = ContextVar("intermediate_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without it."""
@@ -29,4 +36,21 @@ def stored(frame: DataFrame) -> DataFrame:
     """Computes the frame once and reads it back, which cuts its lineage and makes its size known."""
     path = new_folder(frame.sparkSession, "scratch")
     frame.write.parquet(path)
+    _to_remove.get([]).append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def tidying_up(spark: SparkSession) -> Iterator[None]:
+    """Removes, at the end of the block, the intermediate tables that `stored` made inside it.
+
+    A job's result may still read such tables, so it has to be used or saved within the block.
+    """
+    made: list[str] = []
+    token = _to_remove.set(made)
+    try:
+        yield
+    finally:
+        _to_remove.reset(token)
+        for path in made:
+            Files(spark, path).remove(path)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimdesk.jobs.run import Run
 from claimdesk.sinks.keyed import KeyedTable
+from claimdesk.sinks.scratch import tidying_up
 
 # A batch is bounded so that a backlog is worked off, and checkpointed, in pieces.
 FILES_PER_BATCH = 10_000
@@ -18,6 +19,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -28,9 +30,14 @@ def follow(
 
     After a stop, Spark repeats the last unfinished batch with the same number and the same files.
     """
+
+    def save_batch(rows: DataFrame, batch_no: int) -> None:
+        with tidying_up(run.spark):
+            save(rows, batch_no)
+
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(save)
+        .foreachBatch(save_batch)
         .option("checkpointLocation", f"{run.output_dir}/streams/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from claimdesk.jobs.network.bills import current_spelling, pay_key
 from claimdesk.jobs.run import Run
 from claimdesk.operators.combine import stack
-from claimdesk.operators.joins import measured
+from claimdesk.operators.joins import is_small, lookup, measured
+from claimdesk.sinks.keyed import KeyedTable
+from claimdesk.sinks.scratch import stored
 from claimdesk.sources.tables import stream_table
-from claimdesk.streaming.follow import FILES_PER_BATCH, keep_up_to_date
+from claimdesk.streaming.follow import FILES_PER_BATCH, follow
 
 
 def stream_network_repeats(
@@ -41,10 +43,23 @@ def stream_network_repeats(
             F.max("row_no").alias("last_row_no"),
         )
     )
-    alerts = (
-        seen.join(paid, "pay_key", "left")
-        .fillna({"paid_before": 0})
-        .where(F.col("proposed") + F.col("paid_before") > 1)
-        .select("pay_key", "proposed", "files", "paid_before", "first_row_no", "last_row_no")
+    table = KeyedTable(run.table("repeated_bills"), ["pay_key"])
+
+    def save(changed: DataFrame, batch_no: int) -> None:
+        relevant = paid
+        if not is_small(paid):
+            # A large history is filtered by the batch's keys in its scan, not shuffled for every batch.
+            changed = stored(changed)
+            relevant = lookup(paid, changed.select("pay_key"), "pay_key", "semi", spread_by="pay_key", measure=False)
+        table.upsert(_alerts(changed, relevant), batch_no)
+
+    follow(run, "repeated_bills", seen, save, interval)
+    return table.read(_alerts(seen, paid).schema)
+
+
+def _alerts(seen: DataFrame, paid: DataFrame) -> DataFrame:
+    """The bills that count more than once. An alert is never withdrawn."""
+    counted = seen.join(paid, "pay_key", "left").fillna({"paid_before": 0})
+    return counted.where(F.col("proposed") + F.col("paid_before") > 1).select(
+        "pay_key", "proposed", "files", "paid_before", "first_row_no", "last_row_no", F.lit(False).alias("removed")
     )
-    return keep_up_to_date(run, "repeated_bills", alerts.withColumn("removed", F.lit(False)), ["pay_key"], interval)

@@ -47,7 +47,8 @@ def test_components_follow_long_chains_and_large_stars(request, session):
     assert bag(roots) == bag([(node, root) for node, root in lowest_connected(links).items() if node != root])
 
 
-def test_near_pairs_miss_nothing(spark):
+@pytest.mark.parametrize("crowded_above", [200, 2])
+def test_near_pairs_miss_nothing(spark, crowded_above):
     rng = random.Random(5)
     alphabet = "ABÑ \N{GRINNING FACE}"
 
@@ -58,11 +59,13 @@ def test_near_pairs_miss_nothing(spark):
         return text
 
     known = {"".join(rng.choices(alphabet, k=rng.choice([rng.randrange(8), rng.randrange(30)]))) for _ in range(120)}
+    known |= {f"BANCO {rng.randrange(30):02d} DEL SUR {rng.randrange(99):02d}" for _ in range(30)}
     probes = {mistyped(text) for text in sorted(known) * 8}
     found = near_pairs(
         literal_rows(spark, [(text,) for text in probes], "probe string"),
         literal_rows(spark, [(text,) for text in known], "known string"),
-    )
+        crowded_above,
+    ).distinct()
     distances = ((a, b, edit_distance(a, b)) for a in probes for b in known if abs(len(a) - len(b)) <= 2)
     assert set(bag(found)) == {pair for pair in distances if pair[2] <= 2}
 

@@ -6,12 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from claimdesk.session import literal_rows
+from claimdesk.session import literal_rows, side_by_side
 from claimdesk.sinks.delimited import read_delimited, write_delimited
 from claimdesk.sinks.keyed import KeyedTable
 from claimdesk.sinks.report import Report, without_empty_columns
 from claimdesk.sinks.saved import SavedTable
-from claimdesk.sinks.scratch import shared_folder, stored
+from claimdesk.sinks.scratch import shared_folder, stored, tidying_up
 from tests.awkward import HARD_TO_QUOTE
 from tests.tables import bag, files_under
 
@@ -93,3 +93,21 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark)
     assert folder == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).rstrip("/")
     assert all(folder.removeprefix("file:") in path for path in stored(spark.range(3)).inputFiles())
+
+
+def test_tidying_up_removes_only_the_tables_made_in_its_block(spark):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    earlier = stored(spark.range(3))
+    with tidying_up(spark):
+        made = [stored(earlier), *side_by_side(spark, [lambda: stored(earlier)])]
+        assert all(map(exists, made))
+    assert exists(earlier) and not any(map(exists, made))
+
+
+def test_findings_of_a_large_input_are_regrouped_by_section(spark, output_dir, monkeypatch):
+    monkeypatch.setattr("claimdesk.sinks.report.REBALANCE_ABOVE_BYTES", 0)
+    findings = spark.range(0, 1000, numPartitions=10).select((F.col("id") % 3).cast("string").alias("rule"))
+    assert Report(spark, f"{output_dir}/report").append(findings, "one").count() == 1000
+    assert len(list(Path(output_dir).rglob("*.parquet"))) == 3

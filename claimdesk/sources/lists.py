@@ -21,14 +21,16 @@ def entries(lists: DataFrame, *names: str, column: str = "entry", keep_null: boo
 def short_lists(lists: DataFrame, names: Collection[str]) -> dict[str, list[str]]:
     """The whole content of those named lists that are short. Longer ones are left out, to be joined.
 
-    No task passes on more entries of a list than are needed to tell that it is long.
+    No more entries of a list are fetched than are needed to tell that it is long.
     """
     too_many = int(lists.sparkSession.conf.get(SHORT_LIST_ENTRIES, str(DEFAULT_SHORT_LIST_ENTRIES)))
-    chosen = lists.where(F.col("list_name").isin(*names)).select("list_name", "entry").dropna().distinct()
-    place = F.row_number().over(Window.partitionBy("list_name").orderBy("entry"))
-    leading = chosen.withColumn("place", place).where(F.col("place") <= too_many)
-    found = dict(leading.groupBy("list_name").agg(F.collect_list("entry")).collect())
-    return {name: found.get(name, []) for name in names if len(found.get(name, [])) < too_many}
+    chosen = lists.where(F.col("list_name").isin(*names)).select("list_name", "entry").dropna()
+    rows = chosen.take(too_many)
+    if len(rows) == too_many:
+        place = F.row_number().over(Window.partitionBy("list_name").orderBy("entry"))
+        rows = chosen.distinct().withColumn("place", place).where(F.col("place") <= too_many).collect()
+    found = {name: sorted({row.entry for row in rows if row.list_name == name}) for name in names}
+    return {name: content for name, content in found.items() if len(content) < too_many}
 
 
 def memberships(lists: DataFrame, flags: Mapping[str, Collection[str]]) -> DataFrame:

@@ -20,7 +20,7 @@ class InputError(ValueError):
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where a table lies: ``<name>.parquet``, which is one file or a folder of files."""
-    path = f"{folder.rstrip('/')}/{name}.parquet"
+    path = f"{str(folder).rstrip('/')}/{name}.parquet"
     if not Files(spark, path).exists(path):
         raise InputError(f"input table {name} is missing: there is no {path}")
     return path

@@ -33,6 +33,15 @@ def is_true(test: Column) -> Column:
     return F.coalesce(test, F.lit(False))
 
 
+def is_among(name: str, texts: Sequence[str]) -> Column:
+    """Whether the named column's text is one of many; never null.
+
+    ``isin`` would make several calls to the JVM for each text. Hex literals need no escaping.
+    """
+    literals = ", ".join(f"CAST(X'{text.encode().hex()}' AS STRING)" for text in texts)
+    return F.expr(f"coalesce(string({quoted(name)}) IN ({literals}), false)" if texts else "false")
+
+
 def matches(cell: Cell, pattern: str) -> Column:
     """Whether the whole text matches. Unlike ``$``, this allows no trailing line break."""
     return F.rlike(cell, F.lit(rf"\A(?:{pattern})\z"))

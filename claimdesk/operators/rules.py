@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimdesk.functions.cells import addresses
-from claimdesk.functions.text import as_text, is_true
+from claimdesk.functions.text import as_text, is_among, is_true
 from claimdesk.layout import BASE_CELLS, sheet_cells
 from claimdesk.operators.findings import source_row
 from claimdesk.operators.joins import lookup
@@ -147,7 +147,7 @@ def _short_list_answers(needs: frozenset[Membership], lists: DataFrame | None) -
         raise ValueError("these rules look up lists, but no table of lists was given")
     short = short_lists(lists, {name for need in needs for name in need.lists})
     return {
-        need: is_true(as_text(need.column).isin([entry for name in need.lists for entry in short[name]]))
+        need: is_among(need.column, [entry for name in need.lists for entry in short[name]])
         for need in needs
         if short.keys() >= set(need.lists)
     }

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,26 +26,11 @@ def stream_network_repeats(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keeps a table of the bills that were proposed more than once or had been paid before.
-
-    A bill's files are counted by remembering each pair of bill and file, so no state row grows.
-    """
+    """Keeps a table of the bills that were proposed more than once or had been paid before."""
     run = Run(spark, input_dir, output_dir)
     history = run.read("network_history").groupBy(current_spelling("pay_key").alias("pay_key"))
     paid = measured(history.agg(F.count("*").alias("paid_before")))
-    proposals = stream_table(spark, input_dir, "network_proposals", files_per_batch)
-    bills = proposals.select(pay_key().alias("pay_key"), "file_name", "row_no").dropna(subset="pay_key")
-    new_files = bills.select("pay_key", "file_name").dropDuplicates()
-    seen = (
-        stack(bills.drop("file_name"), new_files)
-        .groupBy("pay_key")
-        .agg(
-            F.count("row_no").alias("proposed"),
-            F.count("file_name").alias("files"),
-            F.min("row_no").alias("first_row_no"),
-            F.max("row_no").alias("last_row_no"),
-        )
-    )
+    seen = _running_counts(stream_table(spark, input_dir, "network_proposals", files_per_batch))
     table = KeyedTable(run.table("repeated_bills"), ["pay_key"])
 
     def save(changed: DataFrame, batch_no: int) -> None:
@@ -57,6 +45,31 @@ def stream_network_repeats(
     return table.read(_alerts(seen, paid).schema)
 
 
+def _running_counts(proposals: DataFrame) -> DataFrame:
+    """The rows and files of each bill so far.
+
+    Files are counted by remembering each pair of bill and file, so no row of the state ever grows.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Unlike an aggregation, a stream's dropDuplicates would shuffle every copy of a pair to one task.
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    bills = proposals.select(pay_key().alias("pay_key"), "file_name", "row_no").dropna(subset="pay_key")
+    new_files = bills.drop("row_no").mapInArrow(thin_out, "pay_key string, file_name string").dropDuplicates()
+    return (
+        stack(bills.drop("file_name"), new_files)
+        .groupBy("pay_key")
+        .agg(
+            F.count("row_no").alias("proposed"),
+            F.count("file_name").alias("files"),
+            F.min("row_no").alias("first_row_no"),
+            F.max("row_no").alias("last_row_no"),
+        )
+    )
+
+
 def _alerts(seen: DataFrame, paid: DataFrame) -> DataFrame:
     """The bills that count more than once. An alert is never withdrawn."""
     counted = seen.join(paid, "pay_key", "left").fillna({"paid_before": 0})

@@ -64,6 +64,13 @@ def test_examples(spark, reader, examples):
     assert evaluate(spark, reader("text"), examples) == list(examples.values())
 
 
+def test_any_text_can_be_a_list_entry(spark):
+    entries = ["", "it's", "a\\", "${env:HOME}", "Ñ\N{GRINNING FACE}", *map(str, range(20))]
+    others = [None, " ", "a", "020"]
+    assert evaluate(spark, text.is_among("text", entries), entries + others) == [True] * 25 + [False] * 4
+    assert evaluate(spark, text.is_among("text", []), others) == [False] * 4
+
+
 def test_an_unreadable_date_has_no_month_name(spark):
     name = dates.month_name(F.month(dates.day("text")))
     assert evaluate(spark, name, ["2024-09-01", "PENDIENTE", None]) == ["SEPTIEMBRE", None, None]

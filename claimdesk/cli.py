@@ -20,6 +20,9 @@ from claimdesk.sinks.scratch import tidying_up
 from claimdesk.sources.exports import import_sheets
 from claimdesk.sources.tables import read_table
 
+# Parameters that say which period is meant. A scheduled command must not fall back on their defaults.
+_DATED = ("start", "cutoff", "bank_cutoff", "year", "month", "first_month", "last_month", "book", "split_day")
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's keyword parameters."""
@@ -34,7 +37,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(argument, help=meaning)
         for parameter in keyword_parameters(function):
             option = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(option, default=argparse.SUPPRESS, help=f"default: {parameter.default}")
+            required = parameter.name in _DATED and parameter.default is not None
+            meaning = f"{'such as' if required else 'default:'} {parameter.default}"
+            command.add_argument(option, required=required, default=argparse.SUPPRESS, help=meaning)
 
     inputs, outputs = "folder of the input tables", "folder for the report and the saved tables"
     add_command("import", import_sheets, run_import, table="table to make", path="CSV folder", input_dir=inputs)

@@ -7,7 +7,7 @@ spellings that share a key are joined into persons as connected components. Two
 - the name is equal and the documents are equal but for one wrong, extra or swapped digit; or
 - they are on the same claim and agree in the document or in the name.
 
-A document alone or a name alone never links, so namesakes and shared placeholders stay apart.
+A document alone or a name alone never links, so namesakes with unlike documents stay apart.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from claimdesk.functions.text import keep_digits, squeeze_space
 from claimdesk.operators.combine import stack, stack_labelled
 from claimdesk.operators.components import component_roots, shared_key_edges
+from claimdesk.operators.conditions import same
 from claimdesk.operators.joins import lookup
 from claimdesk.sinks.scratch import stored
 from claimdesk.sources.tables import read_tables
@@ -100,18 +101,16 @@ def insured_identity_linkage(spark: SparkSession, input_dir: str) -> DataFrame:
     ``differs`` marks the rows that are not written that way, which exact duplicate checks would miss.
     """
     sheets = read_tables(spark, input_dir, *BASES)
+    # The two lowest bits of a node tell the base, and the others its row number.
+    node = F.shiftleft("row_no", 2)
     cells = {
-        base: sheet.select(
-            "row_no", "claim_no", "insured_doc", "insured_name", (F.col("row_no") * len(BASES) + index).alias("node")
-        )
+        base: sheet.select("row_no", "claim_no", "insured_doc", "insured_name", (node + index).alias("node"))
         for index, (base, sheet) in enumerate(zip(BASES, sheets))
     }
     standard = {"document": standard_document("insured_doc"), "name": standard_name("insured_name")}
     rows = stored(link_persons(stored(stack_labelled("base", **cells).withColumns(standard))))
     persons = _persons(rows)
-    as_usual = F.col("insured_doc").eqNullSafe(F.col("person_document")) & F.col("insured_name").eqNullSafe(
-        F.col("person_name")
-    )
+    as_usual = same("insured_doc", "person_document") & same("insured_name", "person_name")
     return lookup(rows, persons, "person_id", spread_by="node").select(
         "base",
         "row_no",

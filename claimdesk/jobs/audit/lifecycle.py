@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimdesk.functions.numbers import money, total
 from claimdesk.functions.text import is_true
+from claimdesk.jobs.intake.checks import notice_rule, reserve_rule
 from claimdesk.jobs.objections.checks import refused_too_early
 from claimdesk.jobs.payments.checks import LIMITATION_YEARS
 from claimdesk.layout import RECORD
@@ -64,10 +65,7 @@ def claim_lifecycle_reconcile(spark: SparkSession, input_dir: str, *, book: str
 def findings_carryover(spark: SparkSession, input_dir: str, *, book: str = "intake_2024_11") -> DataFrame:
     """Tells which date and reserve faults are new since the copy ``book``, still open, fixed or gone."""
     intake, archive = read_tables(spark, input_dir, "claim_intake", "claim_archive")
-    rules = {
-        "Fechas": cell.date_order("notice_date", "assigned_date", order="<="),
-        "ValidacionesTipoNumero": cell.digits("reserve", ignoring=",."),
-    }
+    rules = {rule.name: rule.passes for rule in (notice_rule(), reserve_rule())}
 
     def faults(sheet: DataFrame) -> DataFrame:
         broken = ((~is_true(passes)).alias(rule) for rule, passes in rules.items())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimdesk.functions.cells import addresses
 from claimdesk.jobs.run import Run
 from claimdesk.operators.combine import stack
+from claimdesk.session import literal_rows
 from claimdesk.sinks.report import without_empty_columns
 
 log = logging.getLogger(__name__)
@@ -27,11 +28,11 @@ DESK_COLUMNS = {
 def report_append_aligned(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Appends each desk's rows with a closing note to one section, and returns it as a single table.
 
-    The desks bring different columns, which are aligned by name. The section is also saved without
-    the columns that nobody filled, for reading.
+    The desks bring different columns, which are aligned by name. The size of each append is saved,
+    and so is a view of the section without the columns that nobody filled.
     """
     run = Run(spark, input_dir, output_dir)
-    appended = []
+    appended, counts = [], []
     for run_no, (desk, sheet) in enumerate(zip(DESK_COLUMNS, run.read_all(*DESK_COLUMNS)), start=1):
         findings = sheet.where(F.col("closing_note").isNotNull()).select(
             F.lit(SECTION).alias("rule"),
@@ -40,11 +41,14 @@ def report_append_aligned(spark: SparkSession, input_dir: str, output_dir: str |
             addresses("closing_note").alias("cell"),
         )
         appended.append(run.append(f"closing_notes-{desk}", findings))
-        log.info("%s appended %d rows to section %s", desk, appended[-1].count(), SECTION)
+        counts.append((run_no, desk, appended[-1].count()))
+        log.info("append %d, from %s, added %d rows", *counts[-1])
 
     # A desk without findings wrote nothing, so its columns come from its empty frame.
     section = stack(run.report.section(SECTION), stack(*appended).where(F.lit(False)))
     columns = dict.fromkeys(name for names in DESK_COLUMNS.values() for name in names)
     aligned = section.select("run_no", *columns, "cell")
-    run.save("closing_notes_view", without_empty_columns(aligned, keep=["run_no", "row_no", "cell"]))
+    view = without_empty_columns(aligned, keep=["run_no", "row_no", "cell"])
+    appends = literal_rows(spark, counts, "run_no int, desk string, appended_rows bigint")
+    run.save_all(closing_notes_view=view, closing_notes_appends=appends)
     return aligned

@@ -10,7 +10,6 @@ from claimdesk.functions.numbers import RATIO, TOTAL, hundredths, money, ratio,
 from claimdesk.functions.text import without
 from claimdesk.jobs.run import Run
 from claimdesk.operators.joins import lookup
-from claimdesk.session import side_by_side
 from claimdesk.sources.tables import read_tables
 
 _STATEMENT_CELLS = ("row_no", "claim_no", "policy_no", "finance_date", "amount", "coinsurer", "coinsurer_share")
@@ -52,14 +51,8 @@ def coinsurer_statement(spark: SparkSession, input_dir: str, output_dir: str | N
     statement = pieces.groupBy(F.trim("company").alias("company"), "finance_month").agg(
         F.count("*").alias("pieces"), total(to_cents(F.col("amount") * _one_share(F.col("share")))).alias("owed")
     )
-    saved, _ = side_by_side(
-        spark,
-        [
-            lambda: run.save("coinsurer_statement", statement),
-            lambda: run.save("coinsurer_statement_rejected", judged.where(F.col("reason").isNotNull())),
-        ],
-    )
-    return saved
+    rejected = judged.where(F.col("reason").isNotNull())
+    return run.save_all(coinsurer_statement=statement, coinsurer_statement_rejected=rejected)[0]
 
 
 def policy_share_reconcile(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from claimdesk.jobs.network.bills import current_spelling
 from claimdesk.jobs.run import Run
 from claimdesk.operators import conditions as cell
 from claimdesk.operators.combine import stack
-from claimdesk.session import side_by_side
 from claimdesk.sources.sheets import header_positions, promote_header
 from claimdesk.sources.tables import read_table, read_tables
 
@@ -40,14 +39,7 @@ def incomplete_files(exports: DataFrame) -> DataFrame:
 
 
 def save_invoices(run: Run, exports: DataFrame) -> DataFrame:
-    invoices, _ = side_by_side(
-        run.spark,
-        [
-            lambda: run.save("invoices", invoice_lines(exports)),
-            lambda: run.save("invoice_files_incomplete", incomplete_files(exports)),
-        ],
-    )
-    return invoices
+    return run.save_all(invoices=invoice_lines(exports), invoice_files_incomplete=incomplete_files(exports))[0]
 
 
 def earliest_case_years(proposals: DataFrame) -> DataFrame:

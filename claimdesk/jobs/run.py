@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdesk.operators.rules import Rule, as_condition, check
+from claimdesk.session import side_by_side
 from claimdesk.sinks.report import Report
 from claimdesk.sinks.saved import SavedTable, checked_label
 from claimdesk.sinks.scratch import new_folder
@@ -51,6 +53,10 @@ class Run:
         """Replaces an output table and returns it as read back."""
         return self.table(name).write(frame, self.run_id, partition_by)
 
+    def save_all(self, **frames: DataFrame) -> list[DataFrame]:
+        """Replaces several output tables at the same time."""
+        return side_by_side(self.spark, (partial(self.save, name, frame) for name, frame in frames.items()))
+
     def append(self, step: str, findings: DataFrame) -> DataFrame:
         """Appends a step's findings to the inconsistency report and returns them as read back."""
         return self.report.append(findings, f"{self.run_id}-{step}")

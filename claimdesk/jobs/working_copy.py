@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +32,12 @@ def working_copy(rows: DataFrame, sheets: Sequence[Column], date_cell: str, peri
     cells = F.expr(f"struct({', '.join(copied)})").alias("cells")
     taken = rows.select("row_no", part.alias("part"), date.alias("day"), cells).where(F.col("part").isNotNull())
 
-    sizes = dict(taken.groupBy("part").count().collect()) if len(sheets) > 1 else {}
-    starts = accumulate((sizes.get(number, 0) for number in range(len(sheets))), initial=FIRST_DATA_ROW)
+    rows_above = F.lit(0)
+    if len(sheets) > 1:
+        earlier_sheets = F.array(*(F.count_if(F.col("part") < number) for number in range(len(sheets))))
+        rows_above = F.get(taken.agg(earlier_sheets).scalar(), "part")
     kept = F.col("part") < len(sheets)
-    sheet_row = F.when(kept, F.lit(list(starts))[F.col("part")] + F.col("position")).otherwise(F.col("row_no"))
+    sheet_row = F.when(kept, FIRST_DATA_ROW + rows_above + F.col("position")).otherwise(F.col("row_no"))
     numbered = with_position(taken, ["part"]).select(
         sheet_row.alias("row_no"),
         "cells.*",

@@ -1,6 +1,6 @@
 """Connected components: which rows belong together through any number of shared keys.
 
-Each pass contracts the edges inside every partition and then lets each node jump to its
+Each pass merges the edges inside every partition and then lets each node jump to its
 grandparent. These are the small-star and large-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014), so the passes grow with the logarithm of the longest chain.
 Edges always point from a node to a lower one and are partitioned by the higher end. A node has at
@@ -57,7 +57,7 @@ def _contraction() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
     It is a closure so that it is shipped by value and executors need not import this package.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if not pairs:
             return
@@ -73,4 +73,4 @@ def _contraction() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
         attached = root != np.arange(len(nodes))
         yield from pa.table({"node": nodes[attached], "parent": nodes[root[attached]]}).to_batches(65_536)
 
-    return contract
+    return to_stars

@@ -85,7 +85,7 @@ def lookup(
 def pair_with(rows: DataFrame, table: DataFrame, on: str, *, null_safe: bool = False) -> DataFrame:
     """Pairs each row with every table row of the same text key, or once with nulls.
 
-    Equal table rows are paired once, with their number in ``copies``. Callers judge the pairs first
+    Equal table rows are paired once, with their number in ``copies``. Callers test the pairs first
     and then `unfold` only those they keep. A key may be very frequent on either side.
     """
     table = table if null_safe else table.where(F.col(on).isNotNull())

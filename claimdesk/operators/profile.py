@@ -26,13 +26,12 @@ def profile_columns(sheet: DataFrame, cells: Sequence[str]) -> DataFrame:
         [(name, position, column_letters(position)) for position, name in enumerate(cells)],
         "column_name string, position int, letters string",
     )
-    slices = (
-        sheet.select(F.posexplode(cell_texts(cells[start : start + _CELLS_PER_SCAN])).alias("offset", "text")).select(
-            (F.col("offset") + start).alias("position"), "text"
-        )
-        for start in range(0, len(cells), _CELLS_PER_SCAN)
-    )
-    texts = stack(*slices).groupBy("position", "text").count()
+
+    def cells_from(start: int) -> DataFrame:
+        some = sheet.select(F.posexplode(cell_texts(cells[start : start + _CELLS_PER_SCAN])).alias("position", "text"))
+        return some.where(F.col("text").isNotNull()).withColumn("position", F.col("position") + start)
+
+    texts = stack(*map(cells_from, range(0, len(cells), _CELLS_PER_SCAN))).groupBy("position", "text").count()
 
     def rows_where(test: Column) -> Column:
         return F.coalesce(F.sum(F.when(test, F.col("count"))), F.lit(0))
@@ -42,7 +41,7 @@ def profile_columns(sheet: DataFrame, cells: Sequence[str]) -> DataFrame:
         stack(texts, columns.select("position"))
         .groupBy("position")
         .agg(
-            rows_where(F.col("text").isNull()).alias("null_rows"),
+            rows_where(F.col("text").isNotNull()).alias("filled_rows"),
             F.count("text").alias("distinct_values"),
             rows_where(matches("text", "[0-9]+")).alias("digit_rows"),
             rows_where(is_untidy("text")).alias("untidy_rows"),
@@ -50,4 +49,5 @@ def profile_columns(sheet: DataFrame, cells: Sequence[str]) -> DataFrame:
             F.max(F.length("text")).alias("max_length"),
         )
     )
-    return profile.join(F.broadcast(columns), "position").select(*columns.columns, *profile.columns[1:])
+    null_rows = (sheet.agg(F.count("*")).scalar() - F.col("filled_rows")).alias("null_rows")
+    return profile.join(F.broadcast(columns), "position").select(*columns.columns, null_rows, *profile.columns[2:])

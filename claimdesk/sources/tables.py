@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,8 +54,13 @@ def conform(table: DataFrame, schema: StructType, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
-    """A table's files as a stream with the declared schema."""
+    """A table's files as a stream with the declared schema. Its folder may still be empty."""
     path = table_path(spark, folder, name)
+    try:
+        conform(spark.read.parquet(path), SCHEMAS[name], name)
+    except AnalysisException as problem:
+        if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     if not Files(spark, path).is_folder(path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -22,8 +22,11 @@ def test_a_result_that_the_job_does_not_save_is_saved_under_its_name(spark, tmp_
     assert "days_since" in capsys.readouterr().out
 
 
-def test_a_bad_parameter_ends_with_a_message(spark, empty_dir, output_dir, capsys):
+@pytest.mark.parametrize(
+    "options, message", [(["--cutoff", "2024-11-29"], "cutoff must be given as dd/MM/yyyy"), ([], "required: --cutoff")]
+)
+def test_a_bad_or_missing_period_ends_with_a_message(spark, empty_dir, output_dir, capsys, options, message):
     with pytest.raises(SystemExit) as stop:
-        main(["payments_month_close", empty_dir, output_dir, "--cutoff", "2024-11-29"])
+        main(["payments_month_close", empty_dir, output_dir, "--start", "01/01/2024", *options])
     assert stop.value.code == 2
-    assert "cutoff must be given as dd/MM/yyyy" in capsys.readouterr().err
+    assert message in capsys.readouterr().err

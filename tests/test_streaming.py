@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -9,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from claimdesk.plain_sql import statement
 from claimdesk.sinks.saved import SavedTable
+from claimdesk.sources.tables import InputError
 from claimdesk.streaming.network import stream_network_repeats
 from claimdesk.streaming.payments import stream_ledger_matching, stream_month_totals, stream_payment_findings
-from tests.tables import add_file, bag, read_rows, sql_views
+from tests.tables import add_file, bag, read_rows, sheet, sql_views
 
 # Each job with the tables that it streams and those that it reads whole.
 STREAMS = [
@@ -56,3 +59,27 @@ def test_stream(large_spark, sample_dir, tmp_path, output_dir, monkeypatch, job,
     assert bag(job(large_spark, folder, output_dir)) == expected
     assert bag(job(large_spark, folder, output_dir)) == expected
     assert large_spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_with_an_interval_a_stream_keeps_following_its_folder(spark, tmp_path, output_dir):
+    folder = tmp_path / "input"
+    (folder / "claim_payments.parquet").mkdir(parents=True)
+    add_file(tmp_path, "claim_payments", sheet({"line_name": "VIDA", "finance_date": "2024-01-05"}))
+    with ThreadPoolExecutor(1) as pool:
+        totals = pool.submit(stream_month_totals, spark, str(folder), output_dir, interval="200 milliseconds")
+        while not (spark.streams.active or totals.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            (folder / "claim_payments.parquet/new.parquet").hardlink_to(next(tmp_path.glob("*/part-000.parquet")))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert bag(totals.result().select("line_name", "finance_month", "row_count")) == bag([("VIDA", "2024-01", 1)])
+
+
+def test_a_stream_does_not_start_on_files_that_lack_a_column(spark, tmp_path, output_dir):
+    spark.range(1).toDF("row_no").write.parquet(str(tmp_path / "claim_payments.parquet"))
+    with pytest.raises(InputError, match="lacks the columns"):
+        stream_month_totals(spark, str(tmp_path), output_dir)
+    assert not Path(output_dir).exists()

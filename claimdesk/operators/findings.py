@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from claimdesk.functions.cells import addresses
 from claimdesk.functions.text import quoted
+from claimdesk.operators.joins import is_small
+
+_BROADCAST_FINDINGS = 500_000
 
 
 def source_row(sheet: DataFrame) -> Column:
@@ -27,6 +30,15 @@ def packed_after_join(rows: DataFrame, sheet: DataFrame, *columns: str | Column)
     return rows.select("row_no", *columns, *rows.columns[len(sheet.columns) :], source_row(sheet))
 
 
+def attach_source(findings: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Gives stored findings the ``source`` row that their ``row_no`` has in the sheet."""
+    packed = findings.select("row_no", F.struct(*findings.drop("row_no").columns).alias("finding"))
+    # Repeated findings take almost no room on disk, so their number is checked as well.
+    fits = is_small(findings) and findings.count() <= _BROADCAST_FINDINGS
+    joined = sheet.join(packed.hint("broadcast" if fits else "merge"), "row_no")
+    return joined.select("row_no", "finding.*", source_row(sheet))
+
+
 def as_findings(rows: DataFrame, rule: str | Column, *cells: str) -> DataFrame:
     """Marks offending rows with their rule and the addresses of the cells at fault."""
     return rows.withColumns({"rule": F.lit(rule), "cells": addresses(*cells)})

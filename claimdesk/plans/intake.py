@@ -45,12 +45,15 @@ def intake_month_close(
             intake_cross_field_checks=cross_field_rules(),
             intake_credit_number_check=credit_number_rules(),
         ),
+        steps.comparing(
+            intake,
+            intake_duplicate_registers=lambda: duplicate_findings(intake, lists),
+            intake_prior_year_repeats=lambda: prior_year_findings(intake, archive, lists, year),
+            intake_holder_name_check=lambda: holder_name_findings(intake, master, lists),
+            intake_conflicting_claim_rows=lambda: conflicting_claim_findings(intake, lists),
+        ),
         steps.saving("intake_totals_gate", lambda: gate_reserve_pivots(run, intake, archive, period)),
-        steps.reporting("intake_duplicate_registers", lambda: duplicate_findings(intake, lists)),
-        steps.reporting("intake_prior_year_repeats", lambda: prior_year_findings(intake, archive, lists, year)),
         steps.reporting("intake_snapshot_diff", lambda: snapshot_diff_findings(intake, archive, period)),
-        steps.reporting("intake_holder_name_check", lambda: holder_name_findings(intake, master, lists)),
-        steps.reporting("intake_conflicting_claim_rows", lambda: conflicting_claim_findings(intake, lists)),
         steps.reporting("bank_claims_reconcile", lambda: bank_claim_findings(banks, intake, bank_period)),
         steps.saving("intake_snapshot", lambda: intake),
     )

@@ -38,14 +38,13 @@ def network_proposal_run(
     invoices = save_invoices(run, exports)
     steps = Steps(run)
     steps.do(
-        steps.reporting(
-            "network_duplicate_payments", lambda: duplicate_payment_findings(proposals, invoices, history, lists, year)
-        ),
         steps.checking(proposals, lists, network_cell_checks=cell_rules(), network_key_checks=key_rules()),
-        steps.reporting("network_policy_checks", lambda: policy_findings(proposals, master)),
-        steps.reporting("network_value_findings", lambda: value_findings(proposals, invoices, lists)),
-        steps.reporting(
-            "network_invoice_reference_check", lambda: invoice_reference_findings(proposals, invoices, lists)
+        steps.comparing(
+            proposals,
+            network_duplicate_payments=lambda: duplicate_payment_findings(proposals, invoices, history, lists, year),
+            network_policy_checks=lambda: policy_findings(proposals, master),
+            network_value_findings=lambda: value_findings(proposals, invoices, lists),
+            network_invoice_reference_check=lambda: invoice_reference_findings(proposals, invoices, lists),
         ),
         steps.saving(
             "network_value_reconcile",

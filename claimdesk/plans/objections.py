@@ -41,9 +41,12 @@ def objections_month_close(
             objections_prescription_check=[prescription_rule()],
             coinsurance_value_checks=value_rules(),
         ),
+        steps.comparing(
+            copy,
+            coinsurance_terms_check=lambda: terms_findings(copy, master, lists),
+            payments_bank_check=lambda: bank_findings(copy, lists),
+        ),
         steps.saving("objections_count_gate", lambda: gate_count_pivot(run, copy, archive, period)),
-        steps.reporting("coinsurance_terms_check", lambda: terms_findings(copy, master, lists)),
-        steps.reporting("payments_bank_check", lambda: bank_findings(copy, lists)),
         steps.saving("payments_control_totals", lambda: prove_control_totals(run, "objections_control_totals", copy)),
         steps.saving("objections_snapshot", lambda: copy),
     )

@@ -35,9 +35,12 @@ def payments_month_close(
     steps = Steps(run)
     steps.do(
         steps.checking(base, lists, **payment_rules(), coinsurance_value_checks=value_rules()),
+        steps.comparing(
+            base,
+            coinsurance_terms_check=lambda: terms_findings(base, master, lists),
+            payments_bank_check=lambda: bank_findings(base, lists),
+        ),
         steps.saving("payments_sequence_gaps", lambda: advance_payment_checkpoint(run, base, ledger, lists, month)),
-        steps.reporting("coinsurance_terms_check", lambda: terms_findings(base, master, lists)),
-        steps.reporting("payments_bank_check", lambda: bank_findings(base, lists)),
         steps.saving("payments_month_pivots", lambda: save_month_pivots(run, base)),
         steps.saving("payments_control_totals", lambda: prove_control_totals(run, "payment_control_totals", base)),
         steps.saving("payments_share_totals", lambda: save_share_totals(run, base)),

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from claimdesk.files import Files
 from claimdesk.jobs.run import Run
+from claimdesk.operators.combine import stack
+from claimdesk.operators.findings import attach_source
 from claimdesk.operators.rules import Rule, check
 from claimdesk.session import literal_rows, side_by_side
-from claimdesk.sinks.scratch import tidying_up
+from claimdesk.sinks.scratch import stored, tidying_up
 
 Action = Callable[[], None]
 
@@ -39,14 +41,28 @@ class Steps:
     def checking(self, sheet: DataFrame, lists: DataFrame, **steps: Sequence[Rule]) -> Action:
         """Steps made of row rules. They share one scan of the sheet and one append to the report."""
 
-        def check_all() -> dict[str, int]:
+        def find_all() -> DataFrame:
             rules = [
                 replace(rule, details={"step": F.lit(step), **rule.details}) for step in steps for rule in steps[step]
             ]
-            findings = self.run.append("row_rules", check(sheet, rules, lists))
-            return dict(findings.groupBy("step").count().collect())
+            return check(sheet, rules, lists)
 
-        return partial(self._once, list(steps), check_all)
+        return self._reporting_together("row_rules", list(steps), find_all)
+
+    def comparing(self, sheet: DataFrame, **steps: Callable[[], DataFrame]) -> Action:
+        """Steps that hold the sheet's rows against other rows or tables.
+
+        Without its source rows, each step reads and shuffles only the few cells that it compares.
+        One join then fetches the source rows for all of them.
+        """
+
+        def find(step: str) -> DataFrame:
+            return stored(steps[step]().drop("source").withColumn("step", F.lit(step)))
+
+        def find_all() -> DataFrame:
+            return attach_source(stack(*side_by_side(self.run.spark, (partial(find, step) for step in steps))), sheet)
+
+        return self._reporting_together("comparisons", list(steps), find_all)
 
     def do(self, *actions: Action) -> None:
         """Carries out steps that do not depend on each other."""
@@ -56,6 +72,14 @@ class Steps:
         """One row per finished step."""
         return literal_rows(self.run.spark, sorted(self.row_counts.items()), "step string, row_count bigint")
 
+    def _reporting_together(self, label: str, steps: Sequence[str], find: Callable[[], DataFrame]) -> Action:
+        """Steps whose findings, told apart by their ``step`` column, are appended in one write."""
+
+        def report() -> dict[str, int]:
+            return dict(self.run.append(label, find()).groupBy("step").count().collect())
+
+        return partial(self._once, steps, report)
+
     def _once(self, steps: Sequence[str], work: Callable[[], Mapping[str, int]]) -> None:
         unfinished = [step for step in steps if step not in self.row_counts]
         with tidying_up(self.run.spark):

@@ -52,6 +52,11 @@ def test_reconciliations_need_one_shuffle_and_no_join(spark, sample_dir, plan_of
     assert "partial_" in plan and "Join" not in plan
 
 
+def test_without_source_rows_a_comparison_reads_only_its_own_cells(spark, sample_dir, plan_of):
+    findings = checks.bank_findings(*read_tables(spark, sample_dir, "claim_payments", "rule_lists"))
+    assert "ReadSchema: struct<row_no:bigint,bank_code:string,bank_name:string>" in plan_of(findings.drop("source"))
+
+
 def test_numbering_has_no_single_partition(spark, sample_dir, plan_of):
     assert "SinglePartition" not in plan_of(with_position(read_table(spark, sample_dir, "claim_payments"), ["sheet"]))
 

@@ -61,6 +61,16 @@ def test_restart(spark, awkward_dir, tmp_path, monkeypatch, plan, markers):
     assert files_under(restarted) == finished
 
 
+def test_a_month_end_reports_each_finding_with_the_row_of_its_working_copy(spark, awkward_dir, output_dir):
+    objections_month_close(spark, awkward_dir, output_dir)
+    saved = Run(spark, awkward_dir, output_dir)
+    copy = saved.table("objections_copy").latest().where("status = 'kept'").drop("status")
+    rows = {row.row_no: row for row in copy.collect()}
+    for rule in ("ValidacionBancos", "ValidacionPorcentajePropio", "DatoTipoNumero"):
+        findings = saved.report.section(rule).collect()
+        assert findings and all(finding.source == rows[finding.row_no] for finding in findings)
+
+
 def test_a_batch_is_a_duplicate_of_earlier_batches_but_never_of_itself(spark, tmp_path, output_dir):
     def duplicates(file_name, run_id=None):
         proposals = sheet({"case_no": "2024001", "amount": "5"}, file_name=file_name)

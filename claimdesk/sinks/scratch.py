@@ -2,29 +2,40 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdesk.files import Files
 
 _to_remove: ContextVar[list[str]] = ContextVar("intermediate_tables")
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may do without it."""
+    """The folder that ``spark.checkpoint.dir`` names. Only a single-process session may do without it."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimdesk-"))
-    return context.getCheckpointDir()
+    return f"file:{_own_folder().name}"
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    """A new folder that lasts as long as this process."""
+    folder = tempfile.TemporaryDirectory(prefix="claimdesk-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,12 +43,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/claimdesk/{purpose}-{uuid.uuid4().hex}"
 
 
-def stored(frame: DataFrame) -> DataFrame:
+def stored(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Computes the frame once and reads it back, which cuts its lineage and makes its size known."""
     path = new_folder(frame.sparkSession, "scratch")
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     _to_remove.get([]).append(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Removes tables that `stored` returned and that nothing will read again."""
+    for table in tables:
+        path = _paths.pop(table)
+        Files(table.sparkSession, path).remove(path)
 
 
 @contextmanager

@@ -90,8 +90,9 @@ def test_delimited_text_comes_back_unchanged(spark, output_dir):
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
-    folder = shared_folder(spark)
-    assert folder == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).rstrip("/")
+    checkpoints, folder = spark.sparkContext.getCheckpointDir(), shared_folder(spark)
+    assert folder == spark.conf.get("spark.checkpoint.dir", folder).rstrip("/")
+    assert spark.sparkContext.getCheckpointDir() == checkpoints
     assert all(folder.removeprefix("file:") in path for path in stored(spark.range(3)).inputFiles())
 
 

@@ -4,11 +4,13 @@ Each pass merges the edges inside every partition and then lets each node jump t
 grandparent. These are the small-star and large-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014), so the passes grow with the logarithm of the longest chain.
 Edges always point from a node to a lower one and are partitioned by the higher end. A node has at
-most one parent per partition, so the centre of a huge component burdens no single task.
+most one parent per partition, so the centre of a huge component burdens no single task. The number
+of partitions follows the number of edges, and a task holds a bounded number of them at a time.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,7 +20,11 @@ from pyspark.sql import functions as F
 
 from claimdesk.operators.combine import count_by_source
 from claimdesk.operators.joins import lookup
-from claimdesk.sinks.scratch import stored
+from claimdesk.sinks.scratch import discard, stored
+
+# Session setting: the edges that one task contracts. A million take about 100 MB.
+EDGES_PER_TASK = "spark.claimdesk.edgesPerTask"
+DEFAULT_EDGES_PER_TASK = 1_000_000
 
 
 def shared_key_edges(keys: DataFrame) -> DataFrame:
@@ -34,15 +40,20 @@ def shared_key_edges(keys: DataFrame) -> DataFrame:
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node that is connected to a lower one; ``root`` is the lowest."""
+    per_task = int(edges.sparkSession.conf.get(EDGES_PER_TASK, str(DEFAULT_EDGES_PER_TASK)))
     edges = stored(edges)
     while True:
+        tasks = math.ceil(edges.count() / per_task)
         # Linked rows tend to be entered at about the same time, so ranges keep most links local.
-        stars = stored(edges.repartitionByRange("node").mapInArrow(_contraction(), "node long, parent long"))
-        if _is_flat(stars):
+        dealt = edges.repartitionByRange(tasks, "node") if tasks > 1 else edges.coalesce(1)
+        stars = stored(dealt.mapInArrow(contraction(2 * per_task), "node long, parent long"))
+        discard(edges)
+        if tasks <= 1 or _is_flat(stars):
             return stars.withColumnRenamed("parent", "root")
-        lowest = stars.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        jumped = lookup(stars, lowest, "parent", spread_by="node")
+        lowest = stored(stars.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent"))
+        jumped = lookup(stars, lowest, "parent", spread_by="node", measure=False)
         edges = stored(jumped.select("node", F.coalesce("grandparent", "parent").alias("parent")))
+        discard(stars, lowest)
 
 
 def _is_flat(edges: DataFrame) -> bool:
@@ -51,16 +62,13 @@ def _is_flat(edges: DataFrame) -> bool:
     return roles.where(F.col("parents") + F.least("children", F.lit(1)) > 1).isEmpty()
 
 
-def _contraction() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that replaces a partition's edges by stars around the lowest nodes they reach.
+def contraction(at_once: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task that replaces edges, ``at_once`` at a time, by stars around the lowest nodes they reach.
 
     It is a closure so that it is shipped by value and executors need not import this package.
     """
 
-    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
-            return
+    def to_stars(pairs: list[np.ndarray]) -> list[pa.RecordBatch]:
         nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
         ends = ends.reshape(2, -1)
         root = np.arange(len(nodes))
@@ -71,6 +79,17 @@ def _contraction() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
         attached = root != np.arange(len(nodes))
-        yield from pa.table({"node": nodes[attached], "parent": nodes[root[attached]]}).to_batches(65_536)
-
-    return to_stars
+        return pa.table({"node": nodes[attached], "parent": nodes[root[attached]]}).to_batches(65_536)
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, held = [], 0
+        for batch in batches:
+            pairs.append(np.stack([column.to_numpy() for column in batch.columns]))
+            held += batch.num_rows
+            if held >= at_once:
+                yield from to_stars(pairs)
+                pairs, held = [], 0
+        if pairs:
+            yield from to_stars(pairs)
+
+    return contract

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from claimdesk.operators.components import EDGES_PER_TASK
 from claimdesk.operators.joins import HOT_KEY_ROWS
 from claimdesk.session import build_session
 from claimdesk.sources.lists import SHORT_LIST_ENTRIES
@@ -35,6 +36,7 @@ def large_spark(spark):
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set(HOT_KEY_ROWS, "10")
     session.conf.set(SHORT_LIST_ENTRIES, "1")
+    session.conf.set(EDGES_PER_TASK, "100")
     session.conf.set("spark.sql.ansi.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/Bogota")
     return session

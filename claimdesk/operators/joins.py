@@ -26,6 +26,7 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 _HEAVIEST_KEYS = 1_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
 _PIECES_PER_PARTITION = 8
+_PIECES_OF_A_BARELY_HOT_KEY = 4
 _COPIES_PER_ROW = 10_000
 
 
@@ -95,7 +96,7 @@ def pair_with(rows: DataFrame, table: DataFrame, on: str, *, null_safe: bool = F
     else:
         key = F.coalesce(F.concat(F.lit("="), on), F.lit(""))
         hot = _frequent(rows, key)
-        crowded = {value: count for value, count in _frequent(table, key).items() if value not in hot}
+        crowded = {value: count for value, count in _frequent(folded, key).items() if value not in hot}
         is_crowded, pieces = key.isin(list(crowded)), _pieces(key, hot | crowded)
         row_salts = F.when(is_crowded, _all_salts(pieces)).otherwise(F.array(_one_salt(pieces, ["row_no"])))
         table_salts = F.when(is_crowded, F.array(_one_salt(pieces, folded.columns))).otherwise(_all_salts(pieces))
@@ -129,7 +130,9 @@ def _frequent(frame: DataFrame, key: Column) -> dict[object, int]:
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / hot_rows)
     seen = frame.select(key.alias("key")).sample(fraction, seed=0).groupBy("key").count()
     heaviest = dict(seen.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count")).take(_HEAVIEST_KEYS))
-    piece = sum(heaviest.values()) / (_PIECES_PER_PARTITION * shuffle_partitions(frame))
+    even_share = sum(heaviest.values()) / (_PIECES_PER_PARTITION * shuffle_partitions(frame))
+    # Every piece costs a copy of the key's partners, so none is made smaller than is worth a task.
+    piece = max(even_share, hot_rows * fraction / _PIECES_OF_A_BARELY_HOT_KEY)
     return {value: math.ceil(count / piece) for value, count in heaviest.items() if count > piece}
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimdesk.operators.joins import HOT_KEY_ROWS, is_small, lookup, measured, pair_with, unfold
 from claimdesk.session import literal_rows
 from claimdesk.sinks.scratch import stored
+from tests.plans import shuffled_rows
 from tests.tables import bag
 
 
@@ -81,6 +82,16 @@ def test_a_key_with_a_third_of_the_table_is_spread(cluster):
     assert largest_share(pair_with(rows, table, "key")) < 0.12
 
 
+def test_a_hot_key_is_cut_by_its_rows_and_not_by_the_size_of_the_cluster(cluster):
+    session = cluster.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    rows = session.range(2_000).select(F.col("id").alias("row_no"), F.lit("hot").alias("key"))
+    for value, most in ((F.lit(0), 3_000), (F.col("id"), 40_000)):
+        table = session.range(15_000).select(F.lit("hot").alias("key"), value.alias("value"))
+        assert shuffled_rows(pair_with(rows, table, "key").where(F.col("value") + F.col("row_no") < 0)) < most
+
+
 def test_many_copies_of_a_table_row_are_all_unfolded(cluster):
     table = cluster.range(25_001).select(F.lit("hot").alias("key"))
     pairs = pair_with(third_hot(cluster, 2), table, "key")

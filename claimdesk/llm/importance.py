@@ -1,12 +1,13 @@
 """Selects documents by importance resampling (Xie et al., "Data Selection for Language Models", 2023).
 
-Target and raw text are each modelled as a bag of hashed words and word pairs. A document's weight is
+Target and raw text are each modelled as a bag of hashed tokens and token pairs. A document's weight is
 the ratio of its probabilities under the two, and the ``k`` largest log weights plus Gumbel noise are
 a sample without replacement in proportion to the weights. The texts are scanned twice and never shuffled.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimdesk.llm.batches import in_portions, ngram_hashes, split_words
+from claimdesk.llm.batches import Words, in_portions, ngram_hashes, raw_bytes
 from claimdesk.llm.expressions import uniform, valid_text
 from claimdesk.llm.tables import materialised, spread
 
@@ -24,6 +25,7 @@ MAX_TARGET_DOCUMENTS = 1_000_000
 
 _PORTION_BYTES = 4 << 20
 _BINS = 4096
+_BLANK, _WORD, _PUNCTUATION = range(3)
 
 
 def resample_by_importance(
@@ -39,7 +41,7 @@ def resample_by_importance(
 
     ``targets`` lists the ``doc_id`` of exemplary documents. The target model is fitted on a hash
     sample of at most ``max_target_documents`` of them, and the raw model on all documents. Without
-    targets all weights are equal. A text without words has weight 1. Rows equal in id and text tie,
+    targets all weights are equal. A null or blank text has weight 1. Rows equal in id and text tie,
     and all rows that tie with the last one kept are kept too.
     """
     if not 0 <= share <= 1:
@@ -81,7 +83,7 @@ def _log_ratios(texts: DataFrame, target_ids: pa.Array, buckets: int) -> np.ndar
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros((2, buckets), np.int64)
         for batch in in_portions(batches, _PORTION_BYTES):
-            features, owners = _features(batch["text"], buckets)
+            features, owners = hashed_features(batch["text"], buckets)
             is_target = pc.is_in(batch["doc_id"], shared.value).to_numpy(zero_copy_only=False)
             raw += np.bincount(features, minlength=buckets)
             target += np.bincount(features[is_target[owners]], minlength=buckets)
@@ -100,7 +102,7 @@ def _log_ratios(texts: DataFrame, target_ids: pa.Array, buckets: int) -> np.ndar
 def _weigh(texts: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, _PORTION_BYTES):
-            features, owners = _features(batch["text"], len(log_ratios))
+            features, owners = hashed_features(batch["text"], len(log_ratios))
             counts = pa.array(np.bincount(owners, minlength=len(batch)))
             weights = pa.array(np.bincount(owners, log_ratios[features], len(batch)), pa.float64())
             yield batch.drop_columns("text").append_column("n_features", counts).append_column("log_weight", weights)
@@ -108,10 +110,25 @@ def _weigh(texts: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     return texts.mapInArrow(weigh, f"{texts.drop('text').schema.toDDL()}, n_features long, log_weight double")
 
 
-def _features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of every word and pair of neighbouring words, and the text of each. Case is a signal and is kept."""
-    words = split_words(texts)
-    hashes, owners = words.hashes(), words.owners
+def hashed_features(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of every token and every pair of neighbouring tokens, and the text that each is in."""
+    tokens = _split_tokens(texts)
+    hashes, owners = tokens.hashes(), tokens.owners
     paired = owners[1:] == owners[:-1]
     features = np.concatenate((hashes, ngram_hashes(hashes, 2)[paired])) >> np.uint64(32)
     return features.astype(np.int64) * buckets >> 32, np.concatenate((owners, owners[1:][paired]))
+
+
+def _split_tokens(texts: pa.Array) -> Words:
+    """The runs of ASCII punctuation and the runs of other characters but white space. Case is a signal and stays."""
+    kind_of = np.full(256, _WORD, np.uint8)
+    kind_of[list(string.whitespace.encode())], kind_of[list(string.punctuation.encode())] = _BLANK, _PUNCTUATION
+    data, bounds = raw_bytes(texts)
+    kinds = kind_of[data]
+    is_edge = np.ones(len(data) + 1, bool)
+    is_edge[1:-1] = kinds[1:] != kinds[:-1]
+    is_edge[bounds] = True
+    edges = np.flatnonzero(is_edge)
+    runs = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    is_token = kinds[edges[:-1]] != _BLANK
+    return Words(runs.filter(is_token), np.searchsorted(edges[:-1][is_token], bounds))

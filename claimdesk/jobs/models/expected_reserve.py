@@ -24,8 +24,8 @@ def expected_reserve_model(
 ) -> DataFrame:
     """Predicts the reserves assigned from ``split_day`` on and flags those that are off by a factor of ten.
 
-    A ridge regression of the logarithm on cover and line is learned from the earlier rows. The model,
-    the predictions and their held-out error are saved. Without earlier rows one peso is expected.
+    A ridge regression of the logarithm on the effects of cover and line is learned from the earlier rows.
+    The model, the predictions and their held-out error are saved. Without earlier rows one peso is expected.
     """
     is_earlier = F.col("assigned_on") < parse_day("split_day", split_day)
     run = Run(spark, input_dir, output_dir)
@@ -33,16 +33,17 @@ def expected_reserve_model(
         "row_no",
         money("reserve").alias("reserve"),
         day("assigned_date").alias("assigned_on"),
-        traits(cover=F.col("cover"), line=F.col("line_name")),
+        *traits(cover=F.col("cover"), line=F.col("line_name")),
     )
     rows = stored(described.where(F.col("reserve") > 0))
     training, later = rows.where(is_earlier), rows.where(~is_earlier)
     if training.isEmpty():
         predicted = later.withColumn("prediction", F.lit(0.0))
     else:
-        regression = LinearRegression(featuresCol="encoded", solver="normal", regParam=0.01)
-        model = fit_and_save(run, "expected_reserve_model", training.withColumn("label", F.log("reserve")), regression)
-        predicted = model.transform(later)
+        labelled = training.withColumn("label", F.log("reserve"))
+        regression = LinearRegression(solver="normal", regParam=0.01)
+        predict = fit_and_save(run, "expected_reserve_model", labelled, regression, ["cover", "line"], prior_rows=0.25)
+        predicted = predict(later)
 
     reserve, expected = F.col("reserve"), F.exp("prediction")
     suspect = (reserve > expected * SUSPECT_FACTOR) | (reserve < expected / SUSPECT_FACTOR)

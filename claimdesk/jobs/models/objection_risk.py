@@ -5,22 +5,20 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.functions.dates import day, days_between, parse_day
 from claimdesk.jobs.models.training import SPLIT_DAY, fit_and_save, traits
 from claimdesk.jobs.run import Run
 from claimdesk.operators.combine import stack
+from claimdesk.session import literal_rows
 from claimdesk.sinks.scratch import stored
 
 log = logging.getLogger(__name__)
 
-# The area under the curve is computed over risks rounded to this many decimals.
-_RISK_DECIMALS = 4
-
 
 def described_claims(intake: DataFrame, objections: DataFrame) -> DataFrame:
     """Each registered claim with the features of its first row and whether it was ``objected``."""
@@ -38,22 +36,18 @@ def described_claims(intake: DataFrame, objections: DataFrame) -> DataFrame:
         "claim_no",
         "objected",
         day("assigned_date").alias("assigned_on"),
-        traits(cover=F.col("cover"), line=F.col("line_name"), notice=notice),
+        *traits(cover=F.col("cover"), line=F.col("line_name"), notice=notice),
         F.log1p(F.greatest(delay, F.lit(0))).alias("delay"),
     ).where(F.col("assigned_on").isNotNull())
 
 
 def area_under_curve(scored: DataFrame) -> DataFrame:
     """One row: the chance that an objected claim has a higher risk than another; null without both kinds."""
-    steps = scored.groupBy(F.round("risk", _RISK_DECIMALS).alias("risk")).agg(
-        F.count_if("objected").cast("double").alias("refused"), F.count_if(~F.col("objected")).alias("accepted")
-    )
-    # The rounding leaves the window ten thousand rows at most.
-    outranked = F.sum("accepted").over(Window.orderBy("risk")) - F.col("accepted") / 2
-    return steps.withColumn("outranked", outranked).agg(
-        F.coalesce(F.sum(F.col("refused") + F.col("accepted")), F.lit(0)).cast("bigint").alias("claims"),
-        F.try_divide(F.sum(F.col("refused") * F.col("outranked")), F.sum("refused") * F.sum("accepted")).alias("auc"),
-    )
+    claims, refused = scored.agg(F.count("*"), F.count_if("objected")).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
+    labelled = scored.withColumn("label", F.col("objected").cast("double"))
+    area = evaluator.evaluate(labelled) if 0 < refused < claims else None
+    return literal_rows(scored.sparkSession, [(claims, area)], "claims bigint, auc double")
 
 
 def objection_risk_model(
@@ -71,14 +65,16 @@ def objection_risk_model(
     if training.isEmpty():
         scored = later.withColumn("risk", F.lit(0.5))
     else:
-        model = fit_and_save(
+        predict = fit_and_save(
             run,
             "objection_risk_model",
             training.withColumn("label", F.col("objected").cast("double")),
-            VectorAssembler(inputCols=["encoded", "delay"], outputCol="features"),
             LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4),
+            ["cover", "line", "notice"],
+            ["delay"],
+            prior_rows=20,
         )
-        scored = model.transform(later).withColumn("risk", 1 - vector_to_array(F.col("probability"))[0])
+        scored = predict(later).withColumn("risk", 1 - vector_to_array(F.col("probability"))[0])
     saved = run.save("objection_risks", scored.select("claim_no", "objected", "risk"))
     quality = run.save("objection_risk_quality", area_under_curve(saved)).first()
     log.info("held-out area under the ROC curve over %d claims: %s", quality.claims, quality.auc)

@@ -2,33 +2,64 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimdesk.functions.text import squeeze_space
 from claimdesk.jobs.run import Run
+from claimdesk.operators.joins import lookup
 
 # Claims assigned before this day are learned from; the others are scored.
 SPLIT_DAY = "01/08/2024"
 
-# The most frequent traits get a weight, which bounds a model however many misspellings there are.
-VOCABULARY_SIZE = 512
 
+def traits(**cells: Column) -> list[Column]:
+    """The cells under their keywords, evened out for case, white space and a closing full stop."""
+    evened = {name: F.rtrim(F.upper(squeeze_space(cell.cast("string"))), F.lit(".")) for name, cell in cells.items()}
+    return [F.coalesce(value, F.lit("")).alias(name) for name, value in evened.items()]
+
+
+def trait_effects(training: DataFrame, names: Sequence[str], prior_rows: float) -> DataFrame:
+    """``(trait, value, effect)``: how far the mean ``label`` of each value lies from that of all rows.
 
-def traits(**cells: Column) -> Column:
-    """A row's ``name=value`` traits, evened out for case, white space and a closing full stop."""
-    values = {name: F.rtrim(F.upper(squeeze_space(cell.cast("string"))), F.lit(".")) for name, cell in cells.items()}
-    return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items())).alias("traits")
+    ``prior_rows`` imagined rows at the overall mean damp the effect of a rare value.
+    """
+    overall = training.agg(F.avg("label")).first()[0]
+    effect = F.sum(F.col("label") - overall) / (F.count("*") + prior_rows)
+    values = training.unpivot("label", list(names), "trait", "value")
+    return values.groupBy("trait", "value").agg(effect.alias("effect"))
 
 
-def fit_and_save(run: Run, name: str, training: DataFrame, *stages: Estimator) -> PipelineModel:
-    """Fits the stages on the encoded ``traits``, saves the model and returns the saved copy.
+def fit_and_save(
+    run: Run,
+    name: str,
+    training: DataFrame,
+    estimator: Estimator,
+    trait_names: Sequence[str],
+    numbers: Sequence[str] = (),
+    *,
+    prior_rows: float,
+) -> Callable[[DataFrame], DataFrame]:
+    """Fits the estimator on the traits' effects and the numbers, saves both, and scores with the saved copies.
 
-    A trait that training never saw is ignored when scoring.
+    The effects are a table that is joined to the rows, so a trait may have any number of values. A
+    value that training never saw has no effect.
     """
-    encoder = CountVectorizer(inputCol="traits", outputCol="encoded", vocabSize=VOCABULARY_SIZE, binary=True)
-    pipeline = Pipeline(stages=[encoder, *stages])
-    saved = run.table(name).commit(run.run_id, lambda path: pipeline.fit(training).save(path))
-    return PipelineModel.load(saved.path)
+    effects = run.save(f"{name}_effects", trait_effects(training, trait_names, prior_rows))
+
+    def encoded(rows: DataFrame) -> DataFrame:
+        joined = rows
+        for trait in trait_names:
+            table = effects.where(F.col("trait") == trait).select("value", "effect").toDF(trait, f"{trait}_effect")
+            joined = lookup(joined, table, trait, spread_by=rows.columns[0], measure=False, skewed_like=rows)
+        return joined.fillna(0.0, features)
+
+    features = [*(f"{trait}_effect" for trait in trait_names), *numbers]
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), estimator])
+    saved = run.table(name).commit(run.run_id, lambda path: pipeline.fit(encoded(training)).save(path))
+    model = PipelineModel.load(saved.path)
+    return lambda rows: model.transform(encoded(rows))

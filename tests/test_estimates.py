@@ -80,7 +80,7 @@ def test_objection_risks_rank_held_out_claims_without_seeing_their_labels(spark,
     area = statistics.fmean((high > low) + (high == low) / 2 for high in refused for low in accepted)
     assert len(scored) >= 500 and area >= 0.70
     reported = Run(spark, sample_dir, output_dir).table("objection_risk_quality").latest().first()
-    assert (reported.claims, reported.auc) == (len(scored), pytest.approx(area, abs=0.002))
+    assert (reported.claims, reported.auc) == (len(scored), pytest.approx(area, abs=1e-9))
 
     returned = {row.claim_no for row in scored}
     earlier_labels = [row for row in read_rows(sample_dir, "claim_objections") if row["claim_no"] not in returned]
@@ -106,6 +106,13 @@ def test_expected_reserves_beat_the_median_without_seeing_later_reserves(spark,
     assert blind_predictions == pytest.approx({row.row_no: row.expected for row in predicted})
 
 
+def test_every_one_of_many_covers_is_learned(spark, tmp_path):
+    covers = [{"cover": f"COVER {number}", "reserve": str(10 ** (2 + number % 7))} for number in range(700)]
+    later = ({**cover, "assigned_date": "2024-09-01"} for cover in covers)
+    folder = write_tables(tmp_path, claim_intake=sheet(*covers * 20, *later, assigned_date="2024-01-05"))
+    assert bag(expected_reserve_model(spark, folder).select("suspect")) == {(False,): 700}
+
+
 @pytest.mark.parametrize("earlier_rows", [0, 1])
 def test_models_score_unseen_and_unreadable_cells_with_little_to_learn_from(spark, tmp_path, earlier_rows):
     rows = [

@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimdesk.functions.dates import MONTH_NAMES
-from claimdesk.functions.numbers import read_as
 from claimdesk.functions.text import Cell, as_column, squeeze_space
 
 ENGLISH_MONTHS = (
@@ -27,9 +26,21 @@ ENGLISH_MONTHS = (
 # Spreadsheets count days from this date; five-digit serial numbers cover 1927 to 2173.
 SERIAL_EPOCH = "1899-12-30"
 
+# Days of the week in Spanish and English, from Monday.
+WEEKDAYS = (
+    *("LUNES", "MARTES", "MIERCOLES", "JUEVES", "VIERNES", "SABADO", "DOMINGO"),
+    *("MONDAY", "TUESDAY", "WEDNESDAY", "THURSDAY", "FRIDAY", "SATURDAY", "SUNDAY"),
+)
+
+_HOUR, _SIXTY = "(?:[01]?[0-9]|2[0-3])", "[0-5][0-9]"
 _TIME_OF_DAY = (
-    r"[ T](?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9](?:\.[0-9]+)?)?"
-    r"(?: ?[AP]\.? ?M\.?)?(?: ?(?:Z|UTC|[+-][0-9]{2}:?[0-9]{2}))?\z"
+    rf"(?:(?:,? (?:- |A LAS? |AT )?|T){_HOUR}(?::{_SIXTY}){{1,2}}|(?<=[0-9]{{8}})[T ]{_HOUR}(?:{_SIXTY}){{1,2}})"
+    r"(?:[.,][0-9]+)?(?: ?[AP]\.? ?M\.?)?(?: ?(?:Z|UTC|GMT))?(?: ?[+-][0-9]{2}(?::?[0-9]{2})?)?(?= [0-9]{4}\z|\z)"
+)
+# A whole date must follow, since MAR is short for both a weekday and a month.
+_WEEKDAY = (
+    rf"\A(?:{'|'.join(name[:length] for length in (9, 5, 4, 3) for name in WEEKDAYS)})\.?(?:, ?| )"
+    r"(?=\w+[ ,./-]+\w+[ ,./-]+[0-9])"
 )
 
 # Notations in order of preference, each with its rewriting as year-month-day. They apply to the
@@ -45,13 +56,19 @@ _NOTATIONS = (
     (r"((?:19|20)[0-9]{2})([0-9]{2})([0-9]{2})", "$1-$2-$3"),
     (r"([0-9]{2})([0-9]{2})((?:19|20)[0-9]{2})", "$3-$2-$1"),
 )
-_SERIAL = r"[1-9][0-9]{4}(?: [0-9]+)?"
+_SERIAL = r"\A([1-9][0-9]{4})(?:[.,][0-9]+)?\z"
+# In lower case, which no other output of `date_parts` has.
+_SERIAL_MARK = "serial "
+_FILLERS = r"(?<=[0-9])(?:(?:ST|ND|RD|TH|E?RO|ER|DO|TO|MO|VO|NO)\b|\.?[º°])| (?:DEL?|OF)(?= )"
 
 
 def date_parts(cell: Cell) -> Column:
-    """The cell reduced to blank-separated parts: ``5 de marzo de 2024 10:30`` is ``5 M3 2024``."""
-    text = F.regexp_replace(F.upper(squeeze_space(cell)), _TIME_OF_DAY, "")
-    text = F.regexp_replace(text, r"(?<=[0-9])(?:ST|ND|RD|TH)\b| (?:DEL?|OF)(?= )", "")
+    """The cell reduced to blank-separated parts: ``martes, 5 de marzo de 2024 10:30`` is ``5 M3 2024``."""
+    text = F.translate(F.upper(squeeze_space(cell)), "ÁÉ", "AE")
+    text = F.regexp_replace(text, _SERIAL, f"{_SERIAL_MARK}$1")
+    for needless in (_TIME_OF_DAY, _FILLERS, _WEEKDAY):
+        text = F.regexp_replace(text, needless, "")
+    text = F.regexp_replace(text, r"\APRIMERO\b", "1")
     text = F.regexp_replace(text, r"\bSE(?:PT|TIEMBRE)\b", "SEP")
     for number, names in enumerate(zip(MONTH_NAMES, ENGLISH_MONTHS), start=1):
         spellings = "|".join([*names, *(name[:3] for name in names)])
@@ -67,7 +84,7 @@ def free_day(parts: Cell) -> Column:
         readings.append(
             F.when(as_column(parts).rlike(whole), F.regexp_replace(parts, whole, rewriting).try_cast("date"))
         )
-    serial = F.substring(read_as(parts, _SERIAL, "string"), 1, 5).try_cast("int")
+    serial = F.regexp_extract(parts, rf"\A{_SERIAL_MARK}([0-9]+)\z", 1).try_cast("int")
     return F.coalesce(*readings, F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial))
 
 

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from claimdesk.functions.cells import addresses
 from claimdesk.functions.dates import day
 from claimdesk.functions.free_dates import date_parts, free_day, looks_like_day
-from claimdesk.jobs.network.bills import bills
+from claimdesk.functions.text import trim_space
+from claimdesk.jobs.network.bills import is_bill
 from claimdesk.jobs.run import Run
 from claimdesk.operators.combine import stack_labelled
 from claimdesk.sources.tables import read_tables
 
-_CLAIM_DATES = ("loss_date", "notice_date", "filed_date", "assigned_date", "movement_date")
+DATE_CELLS = ("loss_date", "notice_date", "filed_date", "assigned_date", "movement_date", "finance_date")
 
-# The date cells that each desk fills in.
-DATE_CELLS = {
-    "claim_payments": (*_CLAIM_DATES, "finance_date"),
-    "claim_objections": _CLAIM_DATES,
+# The date cells that each desk must fill in. The others are judged only where they are filled.
+REQUIRED_DATES = {
+    "claim_payments": DATE_CELLS,
+    "claim_objections": DATE_CELLS[:-1],
     "network_proposals": ("loss_date", "movement_date"),
 }
 
@@ -32,9 +33,13 @@ def irregular_dates(**sheets: DataFrame) -> DataFrame:
     def date_cells(base: str, sheet: DataFrame) -> DataFrame:
         cells = (
             F.struct(F.lit(name).alias("column_name"), addresses(name).alias("cell"), F.col(name).alias("cell_text"))
-            for name in DATE_CELLS[base]
+            for name in DATE_CELLS
         )
-        return sheet.select("row_no", "claim_no", "case_no", F.inline(F.array(*cells)))
+        required = F.col("column_name").isin(*REQUIRED_DATES[base])
+        if base == "network_proposals":
+            required &= is_bill()
+        every_cell = sheet.select("row_no", "claim_no", "case_no", F.inline(F.array(*cells)))
+        return every_cell.where(required | (trim_space("cell_text") != ""))
 
     cells = stack_labelled("base", **{base: date_cells(base, sheet) for base, sheet in sheets.items()})
     # Exploding keeps the optimizer from repeating the long normalisation in every later use of it.
@@ -44,8 +49,7 @@ def irregular_dates(**sheets: DataFrame) -> DataFrame:
 
 
 def _irregular_input_dates(spark: SparkSession, input_dir: str) -> DataFrame:
-    sheets = dict(zip(DATE_CELLS, read_tables(spark, input_dir, *DATE_CELLS)))
-    return irregular_dates(**sheets | {"network_proposals": bills(sheets["network_proposals"])})
+    return irregular_dates(**dict(zip(REQUIRED_DATES, read_tables(spark, input_dir, *REQUIRED_DATES))))
 
 
 def free_form_date_check(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

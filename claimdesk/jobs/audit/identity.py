@@ -1,10 +1,12 @@
 """Links the rows of one insured person across the claim bases, despite typing errors.
 
-Rows are never compared in pairs. Each distinct spelling of a person yields a few match keys, and
-spellings that share a key are joined into persons as connected components. Two spellings match if
+Each distinct spelling of a person yields a few keys, which only nearly equal spellings can share.
+The keys propose pairs, `_is_same_person` decides each of them, and the accepted pairs are joined
+into persons as connected components. Two spellings match if
 
-- the document is equal and the names are equal but for one word, or for the order of the words;
-- the name is equal and the documents are equal but for one wrong, extra or swapped digit; or
+- the document is equal and the names differ only in blanks, in the order of their words, by one
+  left-out word, or by a wrong, extra or swapped letter;
+- the name is equal and the documents differ by one wrong or extra digit or two swapped neighbours; or
 - they are on the same claim and agree in the document or in the name.
 
 A document alone or a name alone never links, so namesakes with unlike documents stay apart.
@@ -12,6 +14,8 @@ A document alone or a name alone never links, so namesakes with unlike documents
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +29,8 @@ from claimdesk.sources.tables import read_tables
 
 BASES = ("claim_intake", "claim_payments", "claim_objections")
 
-# The lengths of a real document. Shorter numbers are too dense for one differing digit to be a typo.
-DOCUMENT_DIGITS = (6, 20)
+# Swapping two letters counts as two edits.
+NAME_EDITS = 2
 
 
 def standard_document(cell: str) -> Column:
@@ -41,31 +45,67 @@ def standard_name(cell: str) -> Column:
     return F.nullif(squeeze_space(F.regexp_replace(plain, r"\([^()]*\)|\P{L}", " ")), F.lit(""))
 
 
-def _spelling_keys(rows: DataFrame) -> DataFrame:
-    """``(node, key)`` for the lowest node of each spelling that has both a document and a name."""
-    word_hashes = F.transform(F.split("name", " "), lambda word: F.shiftright(F.xxhash64(word), 20))
-    spellings = (
-        rows.dropna(subset=["document", "name"])
-        .groupBy("document", "name")
-        .agg(F.min("node").alias("node"))
-        .withColumn("words", word_hashes)
-        .withColumn("all_words", F.aggregate("words", F.lit(0).cast("bigint"), lambda total, word: total + word))
-    )
-    document, nothing = F.col("document"), F.array(F.lit(0))
+def _candidate_keys(document: Column, name: Column) -> Column:
+    """``(key, shortened)`` for a spelling as it is, and without each one of its digits, letters and words.
+
+    A name counts as the sum of its letters' hashes, which ignores their order and lets any be taken out.
+    """
+
+    def weight(text: Column) -> Column:
+        letters = F.array_remove(F.split(text, ""), " ")
+        return F.aggregate(letters, F.lit(0).cast("bigint"), lambda total, letter: total + F.hash(letter))
+
+    def key(*parts: Column, shortened: bool = False) -> Column:
+        return F.struct(F.xxhash64(*parts).alias("key"), F.lit(shortened).alias("shortened"))
+
+    def name_keys(whole: Column) -> Column:
+        letters = F.array_distinct(F.split(F.concat(name, F.lit(" ")), ""))
+        return F.concat(
+            F.transform(letters, lambda letter: key(document, whole - weight(letter))),
+            F.transform(F.split(name, " "), lambda word: key(document, whole - weight(word), shortened=True)),
+        )
 
-    # A sum of word hashes ignores the order of the words, and subtracting one drops that word.
-    def without_word(word: Column) -> Column:
-        return F.concat_ws(" ", F.lit("document"), document, F.col("all_words") - word)
+    # The place after the last digit takes none out.
+    places = F.sequence(F.lit(1), F.length(document) + 1)
+    document_keys = F.transform(places, lambda place: key(name, F.overlay(document, F.lit(""), place, F.lit(1))))
+    return F.array_distinct(F.concat(F.flatten(F.transform(F.array(weight(name)), name_keys)), document_keys))
+
+
+def _is_same_person(one: Column, other: Column) -> Column:
+    def within(edits: int, form: Callable[[Column], Column]) -> Column:
+        return F.levenshtein(form(one), form(other), edits) >= 0
+
+    def words(spelling: Column) -> Column:
+        return F.sort_array(F.split(spelling["name"], " "))
+
+    def swapped_at(place: Column) -> Column:
+        pair = F.reverse(F.substring(one["document"], place, 2))
+        return F.overlay(one["document"], pair, place) == other["document"]
+
+    similar_names = (
+        within(NAME_EDITS, lambda spelling: F.replace(spelling["name"], F.lit(" ")))
+        | within(NAME_EDITS, lambda spelling: F.array_join(words(spelling), " "))
+        | (F.size(F.array_except(words(one), words(other))) == 0)
+        | (F.size(F.array_except(words(other), words(one))) == 0)
+    )
+    swapped = F.exists(F.sequence(F.lit(1), F.length(one["document"])), swapped_at)
+    similar_documents = within(1, lambda spelling: spelling["document"]) | swapped
+    return F.when(one["document"] == other["document"], similar_names).otherwise(
+        (one["name"] == other["name"]) & similar_documents
+    )
 
-    def without_digit(place: Column) -> Column:
-        rest = F.when(place > 0, F.overlay(document, F.lit(""), place, F.lit(1))).otherwise(document)
-        return F.concat_ws(" ", F.lit("name"), rest, F.col("name"))
 
-    words = F.when(F.size("words") > 2, F.concat(nothing, "words")).otherwise(nothing)
-    digits = F.length(document)
-    places = F.when(digits.between(*DOCUMENT_DIGITS), F.sequence(F.lit(0), digits)).otherwise(nothing)
-    keys = F.concat(F.transform(words, without_word), F.transform(places, without_digit))
-    return spellings.select("node", F.explode(keys).alias("key"))
+def _typo_edges(rows: DataFrame) -> DataFrame:
+    """``(node, parent)`` between the lowest nodes of complete spellings that differ by a typing error."""
+    spellings = stored(rows.groupBy("document", "name").agg(F.min("node").alias("node")).dropna())
+    keys = stored(spellings.select("node", F.inline(_candidate_keys(F.col("document"), F.col("name")))))
+    # A shortened name meets only whole ones, or all who share a placeholder document and a surname would pair up.
+    holders = keys.where(~F.col("shortened")).select("key", F.col("node").alias("other"))
+    met = keys.join(holders, "key").where(F.col("node") != F.col("other"))
+    pairs = met.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent")).distinct()
+    spelled = spellings.select("node", F.struct("document", "name"))
+    pairs = pairs.join(spelled.toDF("node", "one"), "node").join(spelled.toDF("parent", "other"), "parent")
+    return pairs.where(_is_same_person(F.col("one"), F.col("other"))).select("node", "parent")
 
 
 def link_persons(rows: DataFrame) -> DataFrame:
@@ -79,8 +119,8 @@ def link_persons(rows: DataFrame) -> DataFrame:
         F.concat(F.lit("claim and document "), "document", F.lit(":"), claim),
         F.concat(F.lit("claim and name "), "name", F.lit(":"), claim),
     )
-    keys = stack(rows.select("node", F.explode(exact_keys).alias("key")).dropna(), _spelling_keys(rows))
-    linked = lookup(rows, component_roots(shared_key_edges(keys)), "node", spread_by="node", measure=False)
+    edges = stack(shared_key_edges(rows.select("node", F.explode(exact_keys).alias("key")).dropna()), _typo_edges(rows))
+    linked = lookup(rows, component_roots(edges), "node", spread_by="node", measure=False)
     return linked.withColumn("person_id", F.coalesce("root", "node")).drop("root")
 
 

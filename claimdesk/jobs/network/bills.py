@@ -11,9 +11,13 @@ from claimdesk.functions.text import bracketed, without
 YEAR = 2025
 
 
+def is_bill() -> Column:
+    """Whether a proposal row is a bill. A row without a case number is blank."""
+    return F.col("case_no").isNotNull()
+
+
 def bills(proposals: DataFrame) -> DataFrame:
-    """The proposal rows that are bills. A row without a case number is blank."""
-    return proposals.where(F.col("case_no").isNotNull())
+    return proposals.where(is_bill())
 
 
 def pay_key() -> Column:

@@ -99,6 +99,27 @@ def test_lenient_dates(spark):
     assert read == expected + [None] * len(unreadable)
 
 
+def test_long_dates_with_weekdays_ordinals_and_times_are_read(spark):
+    fifth_of_march = [
+        "martes, 5 de marzo de 2024",
+        "Tuesday, March 5, 2024",
+        "Tue, 05 Mar 2024",
+        "Tue, 05 Mar 2024 10:30:00 GMT",
+        "Tue Mar 5 10:30:00 2024",
+        "mar., 5 mar. 2024",
+        "Mar 5, 2024",
+        "mar 05/03/2024",
+        "05/03/2024, 10:30",
+        "20240305T103000",
+        "5to de marzo del 2024 a las 10:30 a. m.",
+        "45356,4375",
+    ]
+    first_of_march = ["1ro de marzo de 2024", "1.º de marzo de 2024", "viernes primero de marzo de 2024"]
+    no_dates = ["12345-6", "45356 1", "45356/2", "serial 45356", "martes", "miércoles 5", "20240305T256000"]
+    read = evaluate(spark, free_day(date_parts("text")), [*fifth_of_march, *first_of_march, *no_dates])
+    assert read == [dt.date(2024, 3, 5)] * len(fifth_of_march) + [dt.date(2024, 3, 1)] * 3 + [None] * len(no_dates)
+
+
 @given(st.integers(0, 20_000))
 def test_column_letters_count_like_a_spreadsheet(position):
     letters = column_letters(position)

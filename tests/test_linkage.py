@@ -64,8 +64,12 @@ def test_identity_rules(spark, tmp_path):
             ("7001234567", None, "3"),
         ],
         [("7009999000", "ANA MARIA PEÑA", "6")],
-        [("7001234567", "LUIS PAZ SOTO", "7")],
-        [("7005555555", "EVA RUIZ", "1")],
+        [("7001234567", "LUIS PAZ SOTO", "7"), ("7001234567", "LUISPAZ SOTO", None), ("7001234567", "LUIS PAZ", None)],
+        [("7005555555", "EVA RUIZ", "1"), ("7005555555", "EVA RUIS", None)],
+        [("7005555555", "ZAIR VUE", None)],
+        [("1234567", "JUAN GIL", None)],
+        [("2345678", "JUAN GIL", None)],
+        [("4321", "JUAN GIL", None), ("4312", "JUAN GIL", None)],
         [(None, "ANA MARIA PEÑA", "8")],
         [(None, None, "1")],
         [("0", "...", None)],
@@ -118,7 +122,12 @@ def test_unreadable_dates_are_reported_and_unusual_ones_repaired(spark, tmp_path
     folder = write_tables(
         tmp_path,
         claim_objections=sheet(*({"loss_date": text} for text in texts), **usual),
-        network_proposals=sheet({}, {"case_no": "1", "loss_date": "45356"}, file_name="P1"),
+        network_proposals=sheet(
+            {},
+            {"case_no": "1", "loss_date": "45356", "finance_date": "12345-6"},
+            {"movement_date": "2025-01-07 aprox"},
+            file_name="P1",
+        ),
     )
     assert bag(free_form_date_check(spark, folder).select("base", "cell", "reason")) == bag(
         [
@@ -127,6 +136,8 @@ def test_unreadable_dates_are_reported_and_unusual_ones_repaired(spark, tmp_path
             ("claim_objections", "AB6", "missing"),
             ("claim_objections", "AB7", "missing"),
             ("network_proposals", "AS3", "missing"),
+            ("network_proposals", "BU3", "not_a_date"),
+            ("network_proposals", "AS4", "not_a_date"),
         ]
     )
     repairs = date_repair_suggestions(spark, folder).selectExpr("base", "cell", "string(suggestion)")

@@ -25,6 +25,14 @@ class Files:
         found = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return sorted(name for name in found if name.startswith(prefix))
 
+    def listing(self, path: str) -> list[tuple[str, int, int]]:
+        """The name, size and time of last change of every file at or under a path."""
+        files, found = self._system.listFiles(self._path(path), True), []
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
     def touch(self, path: str) -> None:
         """Creates an empty file, which every store does in one step."""
         self._system.create(self._path(path)).close()

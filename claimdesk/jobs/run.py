@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimdesk.files import Files
+from claimdesk.layout import DESK_TABLES
 from claimdesk.operators.rules import Rule, as_condition, check
 from claimdesk.session import side_by_side
 from claimdesk.sinks.report import Report
 from claimdesk.sinks.saved import SavedTable, checked_label
 from claimdesk.sinks.scratch import new_folder
-from claimdesk.sources.tables import read_table, read_tables
+from claimdesk.sources.tables import InputError, read_table, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -23,11 +27,17 @@ class Run:
     """Reads from ``input_dir`` and writes under ``output_dir``.
 
     Everything saved is labelled with ``run_id``. Running again under the same id completes what is
-    missing and writes nothing twice; without an id, each run is a new one.
+    missing and writes nothing twice; without an id, each run is a new one. Findings also name their
+    desk by its table, ``base``, which by default is the first desk's table that the run reads.
     """
 
     def __init__(
-        self, spark: SparkSession, input_dir: str, output_dir: str | None = None, run_id: str | None = None
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str | None = None,
+        run_id: str | None = None,
+        base: str | None = None,
     ) -> None:
         if not input_dir or output_dir == "":
             raise ValueError("the input and output folders must not be empty")
@@ -35,16 +45,32 @@ class Run:
         self.input_dir = str(input_dir)
         self.output_dir = str(output_dir or new_folder(spark, "output")).rstrip("/")
         self.run_id = checked_label(run_id or uuid.uuid4().hex[:16])
+        self.base = base
         self.report = Report(spark, f"{self.output_dir}/report")
         log.info("run %s writes to %s", self.run_id, self.output_dir)
 
     def read(self, name: str) -> DataFrame:
         """An input table, checked against its declared schema."""
+        self._note_desk([name])
         return read_table(self.spark, self.input_dir, name)
 
     def read_all(self, *names: str) -> list[DataFrame]:
+        self._note_desk(names)
         return read_tables(self.spark, self.input_dir, *names)
 
+    def read_pinned(self, *names: str) -> list[DataFrame]:
+        """Like `read_all`, for a run that can be resumed. Fails if it was started on other files."""
+        tables = self.read_all(*names)
+        paths = [table_path(self.spark, self.input_dir, name) for name in names]
+        listing = repr([Files(self.spark, path).listing(path) for path in paths])
+        digest, folder = hashlib.sha256(listing.encode()).hexdigest(), f"{self.output_dir}/run_inputs/{self.run_id}"
+        files = Files(self.spark, folder)
+        if not (pinned := files.names(folder)):
+            files.touch(f"{folder}/{digest}")
+        elif digest not in pinned:
+            raise InputError(f"the input files changed since run {self.run_id} began; give a new run id to run anew")
+        return tables
+
     def table(self, name: str) -> SavedTable:
         """An output table."""
         return SavedTable(self.spark, f"{self.output_dir}/{name}")
@@ -59,10 +85,15 @@ class Run:
 
     def append(self, step: str, findings: DataFrame) -> DataFrame:
         """Appends a step's findings to the inconsistency report and returns them as read back."""
-        return self.report.append(findings, f"{self.run_id}-{step}")
+        desk = F.col("base") if "base" in findings.columns else F.lit(self.base).cast("string")
+        labelled = findings.withColumns({"base": desk, "run_id": F.lit(self.run_id)})
+        return self.report.append(labelled, f"{self.run_id}-{step}")
 
     def check(self, step: str, table: str, rules: Sequence[Rule]) -> DataFrame:
         """Applies row rules to an input table and appends the findings to the report."""
         needs_lists = any(as_condition(rule.passes).needs for rule in rules)
         sheet, lists = self.read_all(table, "rule_lists") if needs_lists else (self.read(table), None)
         return self.append(step, check(sheet, rules, lists))
+
+    def _note_desk(self, names: Sequence[str]) -> None:
+        self.base = self.base or next((name for name in names if name in DESK_TABLES), None)

@@ -62,6 +62,9 @@ BASE_CELLS = tuple(NAMED_CELLS.get(position, f"c{position:03d}") for position in
 # The cells that identify one entry of the intake register from one month to the next.
 RECORD = ("claim_no", "case_no", "cover")
 
+# The sheets that the four desks keep.
+DESK_TABLES = ("claim_intake", "claim_payments", "claim_objections", "network_proposals")
+
 # Columns that are not text, in whichever table they occur.
 _TYPES: dict[str, DataType] = {
     "row_no": LongType(),

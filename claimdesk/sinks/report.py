@@ -16,6 +16,8 @@ from claimdesk.sinks.saved import SavedTable
 _NOT_PLAIN = "[^A-Za-z0-9]+|^$"
 _FOLDER_NAME_LENGTH = 100
 
+_LABELS = "base string, run_id string, rule string"
+
 # Beyond this much input, regrouping the findings costs less than a tiny file per task and section.
 REBALANCE_ABOVE_BYTES = 16 * 2**30
 
@@ -44,16 +46,27 @@ class Report:
         return self.table.read([batch] if batch else [], findings.schema).drop("section")
 
     def overview(self) -> DataFrame:
-        """The number of findings of each rule."""
-        return self.table.read(schema="rule string").groupBy("rule").agg(F.count("*").alias("findings"))
+        """The number of findings of each desk, run and rule."""
+        return self.table.read(schema=_LABELS).groupBy("base", "run_id", "rule").agg(F.count("*").alias("findings"))
+
+    def findings(self, columns: str, base: str | None = None, run_id: str | None = None) -> DataFrame:
+        """Desk, run, rule and the ``columns``, given with their types, of all findings or of one desk or run."""
+        return _only(self.table.read(schema=f"{_LABELS}, {columns}").drop("section"), base=base, run_id=run_id)
 
-    def section(self, rule: str) -> DataFrame:
-        """All findings of a rule. Columns align by name and are null where an append lacked them."""
+    def section(self, rule: str, base: str | None = None, run_id: str | None = None) -> DataFrame:
+        """A rule's findings, or one desk's or run's. Columns align by name and are null where an append lacked them."""
         folder_name = re.sub(_NOT_PLAIN, "_", rule)[:_FOLDER_NAME_LENGTH]
         folders = [f"{batch.path}/section={folder_name}" for batch in self.table.batches()]
         folders = [folder for folder in folders if self.table.files.exists(folder)]
-        reader = self.spark.read.option("mergeSchema", True) if folders else self.spark.read.schema("rule string")
-        return reader.parquet(*folders).where(F.col("rule") == rule)
+        reader = self.spark.read.option("mergeSchema", True) if folders else self.spark.read.schema(_LABELS)
+        return _only(reader.parquet(*folders), rule=rule, base=base, run_id=run_id)
+
+
+def _only(findings: DataFrame, **labels: str | None) -> DataFrame:
+    """Each file has one desk and run, so these filters skip the other files by their statistics."""
+    for name, value in labels.items():
+        findings = findings if value is None else findings.where(F.col(name) == value)
+    return findings
 
 
 def without_empty_columns(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

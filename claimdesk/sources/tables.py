@@ -28,8 +28,8 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table in its declared schema, followed by any stray columns that it has."""
-    return conform(spark.read.parquet(table_path(spark, folder, name)), SCHEMAS[name], name)
+    """A table in its declared schema, followed by any stray columns that it has; an undeclared one as it is."""
+    return conform(spark.read.parquet(table_path(spark, folder, name)), SCHEMAS.get(name, StructType()), name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -29,7 +29,7 @@ def stream_payment_findings(
     interval: str | None = None,
 ) -> DataFrame:
     """Checks case number, concept and age of arriving payments, and returns all findings so far."""
-    run = Run(spark, input_dir, output_dir, run_id="payment-stream")
+    run = Run(spark, input_dir, output_dir, run_id="payment-stream", base="claim_payments")
     lists = run.read("rule_lists")
     rules = [case_number_rule(), concept_rule(), overdue_rule()]
 

@@ -50,7 +50,7 @@ def test_appends_align_by_name_and_leave_the_rest_of_the_report_alone(spark, out
     section = report.section("A")
     assert bag(section.select("row_no", "note", "extra")) == bag([(1, None, None), (3, None, "x")])
     assert sorted(without_empty_columns(section).columns) == ["extra", "row_no", "rule"]
-    assert bag(report.overview()) == bag([("A", 2), ("B", 1)])
+    assert bag(report.overview().select("rule", "findings")) == bag([("A", 2), ("B", 1)])
     assert report.section("C").count() == 0
 
 

@@ -10,7 +10,7 @@ from claimdesk.functions.text import is_true
 from claimdesk.jobs.run import Run
 from claimdesk.operators import conditions as cell
 from claimdesk.operators.combine import stack
-from claimdesk.operators.findings import as_findings, with_source
+from claimdesk.operators.findings import as_findings, sourced_last, with_source
 from claimdesk.operators.joins import pair_with, unfold
 from claimdesk.operators.rules import Rule, check, depending_on, listed
 
@@ -49,8 +49,8 @@ def terms_findings(payments: DataFrame, master: DataFrame, lists: DataFrame) ->
 def coinsurance_terms_check(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reports payments whose co-insurer is not allowed or whose own share is not the policy's."""
     run = Run(spark, input_dir, output_dir)
-    findings = terms_findings(*run.read_all("claim_payments", "policy_master", "rule_lists"))
-    saved = run.append("coinsurance_terms_check", findings)
+    payments, master, lists = run.read_all("claim_payments", "policy_master", "rule_lists")
+    saved = run.append("coinsurance_terms_check", sourced_last(terms_findings(payments, master, lists), payments))
     return saved.select("rule", "row_no", F.col("cells").alias("cell"), "own_ratio", "listed_ratio")
 
 

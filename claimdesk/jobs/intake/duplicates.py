@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from claimdesk.functions.text import joined_key
 from claimdesk.jobs.intake.snapshot import archived_intake
 from claimdesk.jobs.run import Run
-from claimdesk.operators.combine import count_by_source
+from claimdesk.operators.combine import count_by_source, stack
 from claimdesk.operators.duplicates import conflicting_groups, numbered_exceptions, numbered_keys
-from claimdesk.operators.findings import as_findings, packed_after_join
-from claimdesk.operators.joins import lookup
+from claimdesk.operators.findings import as_findings, packed_after_join, sourced_last
+from claimdesk.operators.joins import is_small, lookup
+from claimdesk.sinks.scratch import stored
 from claimdesk.sources.lists import entries
 
 # The cells of the seven keys by which two register rows count as the same claim.
@@ -38,21 +39,40 @@ def _exceptions(lists: DataFrame, prefix: str) -> DataFrame:
     return numbered_exceptions(lists, [f"{prefix}{number}" for number in range(1, len(KEY_CELLS) + 1)])
 
 
-def _rows_with_every_key(intake: DataFrame, suspect_keys: DataFrame, *aggregates: Column) -> DataFrame:
-    """The rows whose seven keys are all among the suspect ones, with aggregates over those seven."""
-    hits = lookup(numbered_keys(intake, _keys()), suspect_keys, _KEY, "inner")
+def _rows_with_every_key(
+    intake: DataFrame, candidates: DataFrame, suspect_keys: DataFrame, *aggregates: Column
+) -> DataFrame:
+    """The candidate rows whose seven keys are all among the suspect ones, with aggregates over those seven."""
+    hits = lookup(numbered_keys(candidates, _keys()), suspect_keys, _KEY, "inner")
     per_row = hits.groupBy("row_no").agg(F.count("*").alias("_keys"), *aggregates)
     complete = per_row.where(F.col("_keys") == len(KEY_CELLS)).drop("_keys")
     shown_key = _keys()[_SHOWN_KEY - 1].alias(f"key_{_SHOWN_KEY}")
     return packed_after_join(lookup(intake, complete, "row_no", "inner"), intake, "claim_no", "case_no", shown_key)
 
 
+def _rows_with_a_twin(intake: DataFrame) -> DataFrame:
+    """The key cells of the rows whose shown key may be repeated, which are few. Only hashes are counted."""
+    cells = dict.fromkeys(name for key in KEY_CELLS for name in key)
+    hashed = intake.select("row_no", *cells, F.xxhash64(_keys()[_SHOWN_KEY - 1]).alias("_hash"))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    return stored(lookup(hashed, repeated, "_hash", "semi").drop("_hash"))
+
+
 def duplicate_findings(intake: DataFrame, lists: DataFrame) -> DataFrame:
-    """Every copy of a row that shares each of its keys with some other row, none being excepted."""
-    counts = count_by_source(_KEY, holders=numbered_keys(intake, _keys()), excepted=_exceptions(lists, "x_dup"))
-    repeated = counts.where((F.col("holders") > 1) & (F.col("excepted") == 0)).drop("excepted")
+    """Every copy of a row that shares each of its keys with some other row, none being excepted.
+
+    Of a large register, only the rows with a twin by one key are counted by all seven.
+    """
+    candidates = intake if is_small(intake) else _rows_with_a_twin(intake)
+    counts = count_by_source(_KEY, holders=numbered_keys(candidates, _keys()), excepted=_exceptions(lists, "x_dup"))
+    counts = counts.where(F.col("excepted") == 0).drop("excepted")
+    if candidates is not intake:
+        # A key that no other candidate has may still be shared with one of the other rows.
+        lone = lookup(numbered_keys(intake, _keys()), counts.where(F.col("holders") == 1), _KEY, "semi")
+        counts = stack(counts, lone.groupBy(_KEY).agg(F.count("*").alias("holders")))
     copies = F.max(F.when(F.col("key_no") == _SHOWN_KEY, F.col("holders"))).alias("copies")
-    return as_findings(_rows_with_every_key(intake, repeated, copies), "RegistrosDuplicados", "claim_no", "case_no")
+    found = _rows_with_every_key(intake, candidates, counts.where(F.col("holders") > 1), copies)
+    return as_findings(found, "RegistrosDuplicados", "claim_no", "case_no")
 
 
 def prior_year_findings(intake: DataFrame, archive: DataFrame, lists: DataFrame, year: int) -> DataFrame:
@@ -65,7 +85,7 @@ def prior_year_findings(intake: DataFrame, archive: DataFrame, lists: DataFrame,
         excepted=_exceptions(lists, "x_year"),
     )
     carried = counts.where((F.col("holders") > 0) & (F.col("archived") > 0)).select(*_KEY, "excepted")
-    repeats = _rows_with_every_key(candidates, carried, F.min("excepted").alias("excepted"))
+    repeats = _rows_with_every_key(candidates, candidates, carried, F.min("excepted").alias("excepted"))
     reported = repeats.where(F.col("excepted") == 0).drop("excepted")
     return as_findings(reported, "RepetidosAnioAnterior", "claim_no", "case_no")
 
@@ -80,7 +100,8 @@ def conflicting_claim_findings(intake: DataFrame, lists: DataFrame) -> DataFrame
 def intake_duplicate_registers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reports rows that were registered more than once, so that no reserve is counted twice."""
     run = Run(spark, input_dir, output_dir)
-    findings = duplicate_findings(*run.read_all("claim_intake", "rule_lists"))
+    intake, lists = run.read_all("claim_intake", "rule_lists")
+    findings = sourced_last(duplicate_findings(intake, lists), intake)
     return run.append("intake_duplicate_registers", findings).select("row_no", "key_3", "copies", "cells")
 
 
@@ -89,13 +110,15 @@ def intake_prior_year_repeats(
 ) -> DataFrame:
     """Reports cases of the year before ``year`` that were typed into the new year's register again."""
     run = Run(spark, input_dir, output_dir)
-    findings = prior_year_findings(*run.read_all("claim_intake", "claim_archive", "rule_lists"), year)
+    intake, archive, lists = run.read_all("claim_intake", "claim_archive", "rule_lists")
+    findings = sourced_last(prior_year_findings(intake, archive, lists, year), intake)
     return run.append("intake_prior_year_repeats", findings).select("row_no", "claim_no", "case_no", "key_3")
 
 
 def intake_conflicting_claim_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reports every row of the claims that are recorded under more than one insured person."""
     run = Run(spark, input_dir, output_dir)
-    findings = conflicting_claim_findings(*run.read_all("claim_intake", "rule_lists"))
+    intake, lists = run.read_all("claim_intake", "rule_lists")
+    findings = sourced_last(conflicting_claim_findings(intake, lists), intake)
     saved = run.append("intake_conflicting_claim_rows", findings)
     return saved.select("row_no", "claim_no", "insured_doc", "first_doc", "differs", "cells")

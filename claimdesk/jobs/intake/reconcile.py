@@ -12,10 +12,11 @@ from claimdesk.jobs.intake.snapshot import CUTOFF, START, archived_intake
 from claimdesk.jobs.run import Run
 from claimdesk.layout import BASE_CELLS, BASE_WIDTH, RECORD
 from claimdesk.operators import conditions as cell
-from claimdesk.operators.combine import count_by_source
+from claimdesk.operators.combine import count_by_source, stack
 from claimdesk.operators.differences import changed_cells, one_sided_rows
-from claimdesk.operators.findings import as_findings, with_source
-from claimdesk.operators.joins import lookup
+from claimdesk.operators.findings import as_findings, attach_source, with_source
+from claimdesk.operators.joins import is_small, lookup
+from claimdesk.sinks.scratch import stored
 from claimdesk.sources.tables import read_tables
 
 DIFF_CELLS = (*RECORD, "reserve")
@@ -30,9 +31,12 @@ def snapshot_diff_findings(intake: DataFrame, archive: DataFrame, period: Period
         closed = sheet.where(period.already_closed(day("assigned_date")))
         return with_source(closed, F.lit(side).alias("side"), joined_key(DIFF_CELLS).alias("diff_key"))
 
-    current = closed_rows(intake, "ARCHIVO ACTUAL")
-    previous = closed_rows(archived_intake(archive, period.previous_cutoff), "ARCHIVO ANTERIOR")
-    return as_findings(one_sided_rows(current, previous, "diff_key"), "CambiosMesesCerrados", *DIFF_CELLS)
+    sheets = {"ARCHIVO ACTUAL": intake, "ARCHIVO ANTERIOR": archived_intake(archive, period.previous_cutoff)}
+    changed = one_sided_rows(*(closed_rows(sheet, side) for side, sheet in sheets.items()), "diff_key")
+    if not all(map(is_small, sheets.values())):
+        narrow = stored(changed.drop("source"))
+        changed = stack(*(attach_source(narrow.where(F.col("side") == side), sheet) for side, sheet in sheets.items()))
+    return as_findings(changed, "CambiosMesesCerrados", *DIFF_CELLS)
 
 
 def bank_claim_findings(bank_claims: DataFrame, intake: DataFrame, period: Period) -> DataFrame:

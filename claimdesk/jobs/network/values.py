@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from claimdesk.jobs.network.invoices import invoice_lines
 from claimdesk.jobs.run import Run
 from claimdesk.operators import conditions as cell
 from claimdesk.operators.combine import stack
-from claimdesk.operators.findings import packed_after_join, with_source
+from claimdesk.operators.findings import packed_after_join, sourced_last, with_source
 from claimdesk.operators.joins import lookup, measured, pair_with, unfold
 from claimdesk.operators.numbering import repeat_rows
 from claimdesk.operators.rules import Rule, any_of, check, listed
@@ -39,40 +41,62 @@ def _identifiers(case_no: Column, key: Column) -> Column:
     return F.explode(F.map_from_arrays(F.lit(list(REPEATS)), F.array(case_no, key))).alias("identifier", "checked")
 
 
-def repeated_identifiers(pairs: DataFrame, history: DataFrame, year: int) -> DataFrame:
-    """``(identifier, checked, in_batch, in_history)`` of the pairs' cases and pay keys seen twice or more.
+def proposed_identifiers(pairs: DataFrame, *keep: str) -> DataFrame:
+    """``(identifier, checked, copies)`` for the case and the pay key of each pair."""
+    return pairs.select(_identifiers(F.col("case_no"), F.col("pay_key")), "copies", *keep).dropna()
+
+
+def paid_identifiers(history: DataFrame, year: int, *keep: str | Column) -> DataFrame:
+    """``(identifier, checked, paid_year)`` for the cases and pay keys of the history that count as repeats.
 
     The history counts from the year that a case number starts with, and not at all for a case of
     the run's year. A pay key starts with its case, so each history row can tell on its own whether
     it counts, and one aggregation replaces a join on a range of years.
     """
-    proposed = pairs.select(_identifiers(F.col("case_no"), F.col("pay_key")), "copies")
     case_year = leading_year("checked")
-    paid = (
+    return (
         history.where(F.col("paid_year") <= year)
-        .select("paid_year", _identifiers(current_spelling("case_no"), current_spelling("pay_key")))
+        .select("paid_year", _identifiers(current_spelling("case_no"), current_spelling("pay_key")), *keep)
         .where((case_year < year) & (case_year <= F.col("paid_year")))
     )
+
+
+def repeated_identifiers(pairs: DataFrame, history: DataFrame, year: int) -> DataFrame:
+    """``(identifier, checked, in_batch, in_history)`` of the pairs' cases and pay keys seen twice or more."""
     counts = (
-        stack(proposed.dropna(), paid)
+        stack(proposed_identifiers(pairs), paid_identifiers(history, year))
         .groupBy("identifier", "checked")
         .agg(F.sum("copies").alias("in_batch"), F.count("paid_year").alias("in_history"))
     )
     return counts.where(F.col("in_batch") + F.col("in_history") > 1)
 
 
+def audited_bills(proposals: DataFrame, invoices: DataFrame, *keep: str) -> DataFrame:
+    """The pairs of bill and invoice line that the validation table is made of."""
+    rows = bills(proposals).select("row_no", "file_name", "case_no", "amount", pay_key().alias("pay_key"), *keep)
+    return measured(_with_audit(rows, invoices, "approved", "settled"))
+
+
 def reconciled_values(proposals: DataFrame, invoices: DataFrame, history: DataFrame, year: int) -> DataFrame:
     """The validation table: one row per bill and invoice line of its case."""
-    rows = bills(proposals).select("row_no", "file_name", "case_no", "amount", pay_key().alias("pay_key"))
-    pairs = measured(_with_audit(rows, invoices, "approved", "settled"))
-    repeats = measured(repeated_identifiers(pairs, history, year))
+    pairs = audited_bills(proposals, invoices)
+    return validation_rows(pairs, repeated_identifiers(pairs, history, year), year)
+
+
+def validation_rows(
+    pairs: DataFrame, repeats: DataFrame, year: int, per: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
+    """`audited_bills` with all check columns, given their ``repeats``, counted apart ``per`` some columns."""
+    counted, repeats = pairs, measured(repeats)
     for identifier, name in (("case_no", "case_count"), ("pay_key", "key_count")):
         counts = repeats.where(F.col("identifier") == identifier).select(
-            F.col("checked").alias(identifier), (F.col("in_batch") + F.col("in_history")).alias(name)
+            *per, F.col("checked").alias(identifier), (F.col("in_batch") + F.col("in_history")).alias(name)
         )
-        pairs = lookup(pairs, counts, identifier, measure=False)
+        counted = lookup(counted, counts, [identifier, *per], measure=False, skewed_like=pairs)
     amount = whole_pesos("amount")
-    return unfold(pairs).select(
+    return unfold(counted).select(
+        *per,
+        *keep,
         "row_no",
         F.lit(year).alias("run_year"),
         "case_no",
@@ -145,7 +169,8 @@ def network_value_findings(spark: SparkSession, input_dir: str, output_dir: str
     """Reports proposals whose amount is not the audited one, or whose amount or case number is malformed."""
     run = Run(spark, input_dir, output_dir)
     proposals, exports, lists = run.read_all("network_proposals", "invoice_report", "rule_lists")
-    saved = run.append("network_value_findings", value_findings(proposals, invoice_lines(exports), lists))
+    findings = value_findings(proposals, invoice_lines(exports), lists)
+    saved = run.append("network_value_findings", sourced_last(findings, proposals))
     return saved.select("rule", "row_no", "pay_key", "amount", "approved")
 
 
@@ -158,5 +183,5 @@ def network_duplicate_payments(
         "network_proposals", "invoice_report", "network_history", "rule_lists"
     )
     findings = duplicate_payment_findings(proposals, invoice_lines(exports), history, lists, checked_year(year))
-    saved = run.append("network_duplicate_payments", findings)
+    saved = run.append("network_duplicate_payments", sourced_last(findings, proposals))
     return saved.select("rule", "row_no", "checked", "in_batch", "in_history")

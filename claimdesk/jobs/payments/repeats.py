@@ -10,15 +10,15 @@ from claimdesk.functions.numbers import money
 from claimdesk.functions.text import is_true
 from claimdesk.jobs.run import Run
 from claimdesk.operators.duplicates import conflicting_groups
-from claimdesk.operators.findings import as_findings, packed_after_join
-from claimdesk.operators.joins import lookup
-from claimdesk.operators.numbering import with_position
-from claimdesk.sinks.scratch import stored
+from claimdesk.operators.findings import as_findings, packed_after_join, sourced_last
 from claimdesk.sources.lists import entries
 from claimdesk.sources.tables import read_table
 
 ALIKE = ["insured_doc", "cover", "amount"]
 
+# Row numbers are unique, so a block of neighbouring ones has at most 2**BLOCK_BITS rows.
+BLOCK_BITS = 20
+
 
 def policy_first_seen_conflicts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Reports payments whose holder document is not the one first recorded for their policy."""
@@ -28,50 +28,51 @@ def policy_first_seen_conflicts(spark: SparkSession, input_dir: str, output_dir:
     differing = packed_after_join(conflicts.where("differs"), payments, "policy_no", "holder_doc")
     named = differing.drop("differs").withColumnRenamed("first_value", "first_doc")
     findings = as_findings(named, "PolizaVariosDocumentos", "policy_no", "holder_doc")
-    saved = run.append("policy_first_seen_conflicts", findings)
+    saved = run.append("policy_first_seen_conflicts", sourced_last(findings, payments))
     return saved.select("row_no", "policy_no", "holder_doc", "first_doc", "first_row_no", "cells")
 
 
-def repeated_payments(payments: DataFrame, days: int) -> DataFrame:
+def repeated_payments(payments: DataFrame, days: int, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Each payment with an earlier one of the same person, cover and amount at most ``days`` before.
 
-    The window over time runs on one row per day, and rows are ranked only within their day, so a
-    placeholder document on a third of all payments is never sorted by one task.
+    Rows are ranked only within their day and block of row numbers, and the window over time runs on
+    one row per such block, so a placeholder document on a third of all payments is never sorted by one task.
     """
-    same_day = [*ALIKE, "day"]
+    block = [*ALIKE, "day", "block"]
     typed = payments.select(
         "row_no",
         "insured_doc",
         "cover",
         money("amount").alias("amount"),
         F.unix_date(day("finance_date")).alias("day"),
+        F.shiftright("row_no", block_bits).alias("block"),
         "payment_no",
     )
-    usable = typed.where(F.col("amount") > 0).dropna(subset=same_day)
+    usable = typed.where(F.col("amount") > 0).dropna(subset=block)
     payment = F.struct("row_no", "day", "payment_no")
 
-    over_days = Window.partitionBy(*ALIKE).orderBy("day")
-    busy_days = (
-        usable.groupBy(*same_day)
+    by_day, by_block = (Window.partitionBy(*ALIKE).orderBy(*order) for order in (["day"], ["day", "block"]))
+    too_old = F.coalesce(F.sum("rows").over(by_day.rangeBetween(Window.unboundedPreceding, -days - 1)), F.lit(0))
+    carries = (
+        usable.groupBy(*block)
         .agg(F.count("*").alias("rows"), F.max(payment).alias("last"))
-        .withColumn("on_earlier_days", F.sum("rows").over(over_days.rangeBetween(-days, 0)) - F.col("rows"))
-        .withColumn("last_before", F.lag("last").over(over_days))
-        .where(F.col("rows") + F.col("on_earlier_days") > 1)
-        .drop("rows", "last")
+        .withColumn("rows_before", F.sum("rows").over(by_block) - F.col("rows") - too_old)
+        .withColumn("last_before", F.lag("last").over(by_block))
+        .where(F.col("rows") + F.col("rows_before") > 1)
+    )
+    in_block = Window.partitionBy(*block).orderBy("row_no")
+    ranked = usable.join(carries.hint("merge"), block).withColumns(
+        {
+            "previous": F.coalesce(F.lag(payment).over(in_block), "last_before"),
+            "earlier_rows": F.col("rows_before") + F.row_number().over(in_block) - 1,
+        }
     )
-    ranked = stored(with_position(stored(lookup(usable, busy_days, same_day, "inner")), same_day))
-    successors = ranked.select(*same_day, (F.col("position") + 1).alias("position"), payment.alias("just_before"))
-    previous = F.coalesce("just_before", "last_before")
-    return (
-        ranked.join(successors, [*same_day, "position"], "left")
-        .select(
-            "row_no",
-            previous["row_no"].alias("previous_row_no"),
-            (F.col("day") - previous["day"]).alias("days_since"),
-            (F.col("on_earlier_days") + F.col("position")).alias("earlier_rows"),
-            is_true(F.col("payment_no") == previous["payment_no"]).alias("same_voucher"),
-        )
-        .where(F.col("earlier_rows") > 0)
+    return ranked.where(F.col("earlier_rows") > 0).select(
+        "row_no",
+        F.col("previous.row_no").alias("previous_row_no"),
+        (F.col("day") - F.col("previous.day")).alias("days_since"),
+        "earlier_rows",
+        is_true(F.col("payment_no") == F.col("previous.payment_no")).alias("same_voucher"),
     )
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from claimdesk.functions.cells import addresses
 from claimdesk.functions.text import quoted
 from claimdesk.operators.joins import is_small
+from claimdesk.sinks.scratch import stored
 
 _BROADCAST_FINDINGS = 500_000
+_BITMAP_WORDS = 2**23
 
 
 def source_row(sheet: DataFrame) -> Column:
@@ -34,11 +36,31 @@ def attach_source(findings: DataFrame, sheet: DataFrame) -> DataFrame:
     """Gives stored findings the ``source`` row that their ``row_no`` has in the sheet."""
     packed = findings.select("row_no", F.struct(*findings.drop("row_no").columns).alias("finding"))
     # Repeated findings take almost no room on disk, so their number is checked as well.
-    fits = is_small(findings) and findings.count() <= _BROADCAST_FINDINGS
-    joined = sheet.join(packed.hint("broadcast" if fits else "merge"), "row_no")
+    if is_small(findings) and findings.count() <= _BROADCAST_FINDINGS:
+        joined = sheet.join(F.broadcast(packed), "row_no")
+    else:
+        joined = _possibly_found(sheet, findings).join(packed.hint("merge"), "row_no")
     return joined.select("row_no", "finding.*", source_row(sheet))
 
 
+def sourced_last(findings: DataFrame, sheet: DataFrame) -> DataFrame:
+    """The same findings, with ``source`` fetched after the comparison unless the sheet is small."""
+    return findings if is_small(sheet) else attach_source(stored(findings.drop("source")), sheet)
+
+
+def _possibly_found(sheet: DataFrame, findings: DataFrame) -> DataFrame:
+    """Thins the sheet out in its scan, by a broadcast bitmap of the findings' row numbers.
+
+    The bitmap has `_BITMAP_WORDS` rows at most. Beyond 64 times as many row numbers it wraps around
+    and lets further rows through, which the exact join then drops.
+    """
+    word = F.pmod(F.shiftright("row_no", 6), F.lit(_BITMAP_WORDS))
+    place = F.col("row_no").bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    bitmap = findings.groupBy(word.alias("_word")).agg(bits.alias("_bits"))
+    return sheet.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.bit_get("_bits", place) == 1), "semi")
+
+
 def as_findings(rows: DataFrame, rule: str | Column, *cells: str) -> DataFrame:
     """Marks offending rows with their rule and the addresses of the cells at fault."""
     return rows.withColumns({"rule": F.lit(rule), "cells": addresses(*cells)})

@@ -28,6 +28,7 @@ _SIGHTINGS_OF_A_HOT_KEY = 100
 _PIECES_PER_PARTITION = 8
 _PIECES_OF_A_BARELY_HOT_KEY = 4
 _COPIES_PER_ROW = 10_000
+_BROADCAST_ROWS = 5_000_000
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -71,7 +72,7 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     table = measured(table) if measure else table
-    if is_small(table):
+    if _fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     fingerprint = F.xxhash64(*keys)
@@ -91,7 +92,7 @@ def pair_with(rows: DataFrame, table: DataFrame, on: str, *, null_safe: bool = F
     """
     table = table if null_safe else table.where(F.col(on).isNotNull())
     folded = measured(_fold(table))
-    if is_small(folded):
+    if _fits_broadcast(folded):
         paired = _join(rows, F.broadcast(folded), [on], "left", null_safe)
     else:
         key = F.coalesce(F.concat(F.lit("="), on), F.lit(""))
@@ -113,6 +114,11 @@ def unfold(pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Keys may compress to about a byte each, so rows are counted if there are bytes enough for too many."""
+    return is_small(table) and (input_bytes(table) <= _BROADCAST_ROWS or table.count() <= _BROADCAST_ROWS)
+
+
 def _fold(table: DataFrame) -> DataFrame:
     """Distinct rows with their number of ``copies``; a very common row is split into several."""
     counted = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))

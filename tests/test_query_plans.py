@@ -6,13 +6,19 @@ import pytest
 
 from claimdesk.functions.dates import Period
 from claimdesk.jobs.audit.lifecycle import claim_lifecycle_reconcile, exception_usage_audit, findings_carryover
-from claimdesk.jobs.intake.reconcile import snapshot_cell_changes
+from claimdesk.jobs.intake.checks import intake_holder_name_check
+from claimdesk.jobs.intake.duplicates import intake_duplicate_registers
+from claimdesk.jobs.intake.reconcile import intake_snapshot_diff, snapshot_cell_changes
 from claimdesk.jobs.network.history import history_value_frequency
 from claimdesk.jobs.payments import checks
+from claimdesk.jobs.payments.repeats import policy_first_seen_conflicts, repeated_payments
+from claimdesk.jobs.run import Run
 from claimdesk.jobs.sequence.numbers import activity
 from claimdesk.operators.numbering import with_position
 from claimdesk.operators.rules import check
 from claimdesk.sources.tables import read_table, read_tables
+from tests.plans import exchanges
+from tests.tables import bag
 
 
 @pytest.fixture
@@ -66,3 +72,19 @@ def test_a_month_of_numbers_is_cut_in_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(activity(payments, ledger, Period.of_months("2024-11")))
     assert "GreaterThanOrEqual(issued_on,2024-11-01), LessThanOrEqual(issued_on,2024-11-30)" in plan
     assert "ReadSchema: struct<row_no:bigint,finance_date:string,payment_no:bigint>" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [intake_holder_name_check, intake_duplicate_registers, intake_snapshot_diff, policy_first_seen_conflicts]
+)
+def test_only_the_rows_found_are_shuffled_with_all_their_cells(large_spark, sample_dir, monkeypatch, job):
+    appended = []
+    monkeypatch.setattr(Run, "append", lambda run, step, findings: appended.append(findings) or findings)
+    found = job(large_spark, sample_dir).count()
+    assert 0 < sum(rows for columns, rows in exchanges(appended[0]) if columns > 100) <= found
+
+
+def test_repeated_payments_do_not_depend_on_their_blocks(spark, awkward_dir, plan_of):
+    payments = read_table(spark, awkward_dir, "claim_payments")
+    assert bag(repeated_payments(payments, 30, block_bits=2)) == bag(repeated_payments(payments, 30))
+    assert "HashJoin" not in plan_of(repeated_payments(payments, 30))

@@ -51,9 +51,12 @@ class KeyedTable:
 
     def _live_batches(self) -> list[Batch]:
         """The last full copy and the changes since."""
-        batches = self.table.batches()
-        start = max((index for index, batch in enumerate(batches) if batch.label.startswith(_FULL)), default=0)
-        return batches[start:]
+        live = []
+        for batch in self.table.newest_first():
+            live.insert(0, batch)
+            if batch.label.startswith(_FULL):
+                break
+        return live
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.key))

@@ -51,11 +51,14 @@ class SavedTable:
         """The complete batch with this label, if there is one."""
         return next((batch for batch in self._started() if batch.label == label and self._is_complete(batch)), None)
 
+    def newest_first(self) -> Iterator[Batch]:
+        """The complete batches from the last one back, each tested only when it is asked for."""
+        return filter(self._is_complete, reversed(self._started()))
+
     def newest(self) -> Batch:
         """The complete batch that was written last."""
-        for batch in reversed(self._started()):
-            if self._is_complete(batch):
-                return batch
+        for batch in self.newest_first():
+            return batch
         raise FileNotFoundError(f"nothing has been saved in {self.path}")
 
     def commit(self, label: str, write: Callable[[str], None]) -> Batch:

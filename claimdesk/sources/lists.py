@@ -23,7 +23,10 @@ def short_lists(lists: DataFrame, names: Collection[str]) -> dict[str, list[str]
 
     No more entries of a list are fetched than are needed to tell that it is long.
     """
-    too_many = int(lists.sparkSession.conf.get(SHORT_LIST_ENTRIES, str(DEFAULT_SHORT_LIST_ENTRIES)))
+    settings = lists.sparkSession.conf
+    # Only up to this limit does Spark cut each list short before the shuffle, instead of in one task.
+    cut_early = max(int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")), 1)
+    too_many = min(int(settings.get(SHORT_LIST_ENTRIES, str(DEFAULT_SHORT_LIST_ENTRIES))), cut_early)
     chosen = lists.where(F.col("list_name").isin(*names)).select("list_name", "entry").dropna()
     rows = chosen.take(too_many)
     if len(rows) == too_many:

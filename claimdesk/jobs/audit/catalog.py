@@ -1,11 +1,13 @@
-"""Runs a catalog of rules over several claim bases."""
+"""Runs a catalog of row rules, or of comparisons, over several claim bases."""
 
 from __future__ import annotations
 
 import json
+import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
 from importlib import resources
 
 from pyspark.errors import (
@@ -21,8 +23,13 @@ from pyspark.sql import functions as F
 from claimdesk.jobs.run import Run
 from claimdesk.operators.catalog import RuleError, compile_rule
 from claimdesk.operators.combine import stack
+from claimdesk.operators.comparisons import compare, compile_comparison
+from claimdesk.operators.findings import attach_source
 from claimdesk.operators.rules import Rule, check
 from claimdesk.session import literal_rows, side_by_side
+from claimdesk.sinks.scratch import stored
+
+log = logging.getLogger(__name__)
 
 BASES = ("claim_intake", "claim_payments", "claim_objections")
 
@@ -36,16 +43,30 @@ _ROW_ERRORS = (
 )
 
 
-def load_catalog(spark: SparkSession, path: str | None) -> dict[int, Mapping[str, str]]:
-    """The entries of a JSON catalog by rule number; without a path, the rules that every base must meet."""
+def load_catalog(spark: SparkSession, path: str | None, default: str) -> dict[int, object]:
+    """The entries of a JSON catalog by rule number; without a path, those of the packaged ``default``.
+
+    An entry's number is its ``rule_no`` or else its place, from 1. If that is unusable or taken, the
+    entry is replaced by a `RuleError`, filed under the negative of its place.
+    """
     if path is None:
-        text = resources.files(__package__).joinpath("base_rules.json").read_text(encoding="utf-8")
+        text = resources.files(__package__).joinpath(default).read_text(encoding="utf-8")
     else:
         text = spark.read.text(path, wholetext=True).first().value
     entries = json.loads(text)
-    catalog = {int(entry.get("rule_no", place)): entry for place, entry in enumerate(entries, start=1)}
-    if len(catalog) < len(entries):
-        raise ValueError("the catalog uses a rule number twice")
+    if not isinstance(entries, list):
+        raise ValueError("a catalog must be a JSON array of rules")
+    catalog: dict[int, object] = {}
+    for place, entry in enumerate(entries, start=1):
+        number = str(entry.get("rule_no", place) if isinstance(entry, Mapping) else place)
+        if not re.fullmatch("[0-9]{1,9}", number):
+            catalog[-place] = RuleError(f"entry {place} has the rule number {number!r}, which is no whole number")
+        elif int(number) in catalog:
+            catalog[-place] = RuleError(f"entry {place} repeats the rule number {number}")
+        elif isinstance(entry, Mapping):
+            catalog[int(number)] = entry
+        else:
+            catalog[-place] = entry
     return catalog
 
 
@@ -90,9 +111,11 @@ def rule_catalog_run(
     that the rule was rejected; the saved status table has the reason, and the other rules still ran.
     """
     run = Run(spark, input_dir, output_dir)
-    entries = load_catalog(spark, catalog)
+    entries = load_catalog(spark, catalog, "base_rules.json")
     sheets = run.read_all(*bases)
-    needs_lists = any("lists" in entry or "or_listed" in entry for entry in entries.values())
+    needs_lists = any(
+        isinstance(entry, Mapping) and entry.keys() & {"lists", "or_listed"} for entry in entries.values()
+    )
     lists = run.read("rule_lists") if needs_lists else None
     outcomes = side_by_side(spark, (partial(_apply, run, *base, lists, entries) for base in zip(bases, sheets)))
 
@@ -108,3 +131,39 @@ def rule_catalog_run(
         )
     )
     return run.save("catalog_status", statuses).drop("message")
+
+
+def comparison_catalog_run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    catalog: str | None = None,
+    bases: Sequence[str] = BASES,
+) -> DataFrame:
+    """Applies a JSON catalog of first-seen and master-lookup comparisons to each base and returns the findings.
+
+    A rule that cannot be applied stops no other. It is logged and saved with the reason.
+    """
+    run = Run(spark, input_dir, output_dir)
+    entries = load_catalog(spark, catalog, "base_comparisons.json")
+    lists, *sheets = run.read_all("rule_lists", *bases)
+    read_master, rejections = cache(run.read), []
+
+    def report(base: str, sheet: DataFrame) -> list[DataFrame]:
+        comparisons = []
+        for number, entry in entries.items():
+            try:
+                comparisons.append(compile_comparison(number, entry, sheet, read_master))
+            except RuleError as problem:
+                log.warning("rule %d is rejected for %s: %s", number, base, problem)
+                rejections.append((base, number, str(problem)))
+        if not comparisons:
+            return []
+        findings = stored(compare(sheet, comparisons, lists).withColumn("base", F.lit(base)))
+        return [run.append(f"comparisons-{base}", attach_source(findings, sheet))]
+
+    reported = side_by_side(spark, (partial(report, *base) for base in zip(bases, sheets)))
+    run.save("comparison_rejections", literal_rows(spark, rejections, "base string, rule_no int, message string"))
+    nothing = literal_rows(spark, [], "base string, rule_no int, row_no bigint, expected string, cells string")
+    return stack(nothing, *(findings.select(nothing.columns) for own in reported for findings in own))

@@ -35,6 +35,7 @@ from claimdesk.functions.cells import resolve_column
 from claimdesk.functions.text import as_text, quoted
 from claimdesk.layout import sheet_cells
 from claimdesk.operators import conditions
+from claimdesk.operators.patterns import refuse_deep_recursion
 from claimdesk.operators.rules import Rule, Test, any_of, as_condition, depending_on, listed
 from claimdesk.parameters import parse_flag, parse_list, typed_arguments
 
@@ -51,10 +52,19 @@ class RuleError(ValueError):
     """A catalog entry cannot be applied to a sheet."""
 
 
-def compile_rule(entry: Mapping[str, str], sheet: DataFrame) -> Rule:
+def entry_texts(entry: object) -> dict[str, str]:
+    """A catalog entry with all its values as text. One that was rejected on loading is that error."""
+    if isinstance(entry, RuleError):
+        raise entry
+    if not isinstance(entry, Mapping):
+        raise RuleError(f"a rule must be an object, not {entry!r}")
+    return {key: str(value) for key, value in entry.items()}
+
+
+def compile_rule(entry: object, sheet: DataFrame) -> Rule:
     """The rule that an entry describes for this sheet. Raises `RuleError` with the reason if there is none."""
     try:
-        rule = _build({key: str(value) for key, value in entry.items()}, sheet_cells(sheet.columns))
+        rule = _build(entry_texts(entry), sheet_cells(sheet.columns))
         condition = as_condition(rule.passes)
         # Analysing the condition on its own finds bad SQL now, before it can fail the other rules.
         sheet.where(condition.given(dict.fromkeys(condition.needs, F.lit(False))))
@@ -86,6 +96,7 @@ def _test(kind: str, columns: list[str], parameters: Mapping[str, str]) -> Test:
     def sql(*, condition: str) -> Test:
         return _predicate(condition, columns)
 
+    refuse_deep_recursion(parameters.get("regex", ""))
     if kind in KINDS:
         return KINDS[kind](*map(as_text, columns), **typed_arguments(KINDS[kind], parameters))
     if kind in ("listed", "sql"):
@@ -95,5 +106,8 @@ def _test(kind: str, columns: list[str], parameters: Mapping[str, str]) -> Test:
 
 def _predicate(text: str, columns: list[str]) -> Column:
     """Spark SQL with ``{n}`` outside string literals replaced by the rule's nth column."""
+    if re.search("rlike|regexp|split|str_to_map", text, re.IGNORECASE):
+        for raw, _, literal in re.findall(r"""(\b[rR])?(['"])((?:\\.|[^\\])*?)\2""", text, re.DOTALL):
+            refuse_deep_recursion(literal if raw else re.sub(r"\\(.)", r"\1", literal))
     literal_or_slot = r"""'[^']*'|"[^"]*"|\{([0-9]+)\}"""
     return F.expr(re.sub(literal_or_slot, lambda found: quoted(columns[int(found[1])]) if found[1] else found[0], text))

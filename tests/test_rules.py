@@ -5,10 +5,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from claimdesk.jobs.audit.catalog import rule_catalog_run
+from claimdesk.jobs.audit.catalog import comparison_catalog_run, rule_catalog_run
 from claimdesk.jobs.run import Run
 from claimdesk.operators import conditions as cell
 from claimdesk.operators.catalog import KINDS, RuleError, compile_rule
+from claimdesk.operators.patterns import refuse_deep_recursion
 from claimdesk.operators.rules import Rule, any_of, check, depending_on, listed
 from claimdesk.session import literal_rows
 from tests.awkward import NBSP
@@ -157,4 +158,66 @@ def test_a_rule_that_fails_on_a_row_stops_no_other(spark, tmp_path, output_dir):
     )
     run = Run(spark, folder, output_dir)
     assert "CAST_INVALID_INPUT" in run.table("catalog_status").latest().where("rule_no = 2").first().message
-    assert bag(run.report.overview()) == bag([("Claim", 1)])
+    assert bag(run.report.overview().drop("run_id")) == bag([("claim_payments", "Claim", 1)])
+
+
+def test_malformed_entries_and_stack_hungry_patterns_stop_no_other_rule(spark, tmp_path):
+    folder = write_tables(tmp_path / "input", claim_payments=sheet({"remarks": "long " * 20_000}))
+    filled = {"kind": "filled", "columns": "claim_no"}
+    entries = [
+        filled,
+        {**filled, "rule_no": "2a"},
+        {**filled, "rule_no": 1},
+        "not an object",
+        {"kind": "pattern", "columns": "remarks", "regex": r"(.|\s)*"},
+        {"kind": "sql", "columns": "remarks", "condition": r"{0} RLIKE '(.|\\s)*'"},
+        {"kind": "pattern", "columns": "remarks", "regex": r"(.|\s)*+"},
+    ]
+    (tmp_path / "catalog.json").write_text(json.dumps(entries))
+    statuses = rule_catalog_run(spark, folder, catalog=str(tmp_path / "catalog.json"), bases=["claim_payments"])
+    rejected = dict.fromkeys([-2, -3, -4, 5, 6], "ERROR")
+    assert dict(statuses.select("rule_no", "status").collect()) == {1: "SUCCESS", 7: "INFO", **rejected}
+
+
+def test_only_patterns_that_recurse_are_refused():
+    for safe in (r"[(|)]*", r"(ab)+", r"(a|b)?", r"(?:a|b){2,9}", r"\(a|b\)*", r"([0-9]{3}\p{L})*", r"(?i)(a+)*+"):
+        refuse_deep_recursion(safe)
+    for deep in (r"(?:a|b)+", r"(\w+ )*", r"((a|b)c){2,}", r"(ab?)*?", r"(a|b){1,5000}"):
+        with pytest.raises(ValueError, match="overflows"):
+            refuse_deep_recursion(deep)
+
+
+def test_comparisons_run_on_any_columns_and_a_bad_one_stops_no_other(spark, tmp_path, output_dir):
+    cells = [("A", "1"), ("A", "2"), ("A", "1"), (None, "1"), (None, None), ("B", "1"), ("C", "1"), ("X", "9")]
+    master = [("A", "1"), ("B", "1"), ("B", "3"), ("B", "2"), ("C", "1"), ("C", None)]
+    folder = write_tables(
+        tmp_path / "input",
+        claim_intake=sheet(*({"cover": cover, "phone": phone} for cover, phone in cells)),
+        network_history=[{"paid_year": 2024, "case_no": key, "amount": value} for key, value in master],
+        rule_lists=lists(excused=["X", None]),
+    )
+    columns = {"key": "cover", "value": "58", "except": "excused"}
+    entries = [
+        {"kind": "first_seen", **columns},
+        {"kind": "first_seen", **columns, "all_rows": True},
+        {"kind": "lookup", **columns, "master": "network_history", "master_key": 1, "master_value": "amount"},
+        {"kind": "lookup", **columns, "master": "nowhere"},
+        {"kind": "first_seen", "key": "cover"},
+    ]
+    (tmp_path / "catalog.json").write_text(json.dumps(entries))
+    found = comparison_catalog_run(
+        spark, folder, output_dir, catalog=str(tmp_path / "catalog.json"), bases=["claim_intake"]
+    )
+    assert bag(found.select("rule_no", "row_no", "expected")) == bag(
+        [
+            (1, 3, "1"),
+            (1, 6, "1"),
+            *((2, row_no, "1") for row_no in range(2, 7)),
+            (3, 3, "1"),
+            (3, 7, "2"),
+            (3, 8, None),
+        ]
+    )
+    run = Run(spark, folder, output_dir)
+    assert ("AG7,BG7", "B") in bag(run.report.section("lookup").select("cells", "source.cover"))
+    assert bag(run.table("comparison_rejections").latest().select("rule_no")) == bag([(4,), (5,)])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.jobs.run import Run
+from claimdesk.jobs.workbook import import_workbook
 from claimdesk.layout import SCHEMAS
 from claimdesk.parameters import keyword_parameters, typed_arguments
 from claimdesk.registry import all_jobs
@@ -21,7 +22,9 @@ from claimdesk.sources.exports import import_sheets
 from claimdesk.sources.tables import read_table
 
 # Parameters that say which period is meant. A scheduled command must not fall back on their defaults.
-_DATED = ("start", "cutoff", "bank_cutoff", "year", "month", "first_month", "last_month", "book", "split_day")
+_DATED = ("start", "cutoff", "cutoffs", "year", "month", "first_month", "last_month", "book", "split_day")
+# Here a period is a filter that may be left off.
+_UNDATED_JOBS = ("intake_reserve_pivots",)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -37,12 +40,14 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(argument, help=meaning)
         for parameter in keyword_parameters(function):
             option = f"--{parameter.name.replace('_', '-')}"
-            required = parameter.name in _DATED and parameter.default is not None
-            meaning = f"{'such as' if required else 'default:'} {parameter.default}"
+            required = parameter.name in _DATED and name not in _UNDATED_JOBS
+            example = ",".join(parameter.default) if isinstance(parameter.default, tuple) else parameter.default
+            meaning = f"such as {example or '31/12/2024'}" if required else f"default: {example}"
             command.add_argument(option, required=required, default=argparse.SUPPRESS, help=meaning)
 
     inputs, outputs = "folder of the input tables", "folder for the report and the saved tables"
     add_command("import", import_sheets, run_import, table="table to make", path="CSV folder", input_dir=inputs)
+    add_command("import_workbook", import_workbook, run_workbook_import, path="CSV folders", output_dir=outputs)
     for name, job in all_jobs().items():
         add_command(name, job, partial(run_job, job=job), input_dir=inputs, output_dir=outputs)
     return parser
@@ -56,6 +61,10 @@ def run_import(spark: SparkSession, table: str, path: str, input_dir: str, **opt
     return read_table(spark, input_dir, table).agg(F.count("*").alias("imported_rows"))
 
 
+def run_workbook_import(spark: SparkSession, path: str, output_dir: str, **texts: str) -> DataFrame:
+    return import_workbook(spark, path, output_dir, **typed_arguments(import_workbook, texts)).groupBy("sheet").count()
+
+
 def run_job(
     spark: SparkSession, job: Callable[..., DataFrame], input_dir: str, output_dir: str, **texts: str
 ) -> DataFrame:

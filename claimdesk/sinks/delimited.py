@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,9 +22,10 @@ _DIALECT = {
 }
 
 
-def write_delimited(frame: DataFrame, path: str, delimiter: str) -> None:
+def write_delimited(frame: DataFrame, path: str, delimiter: str, partition_by: Sequence[str] = ()) -> None:
     """Writes UTF-8 text with a header. Null and empty text both become an empty field."""
-    frame.write.options(**_DIALECT, sep=delimiter, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    writer = frame.write.options(**_DIALECT, sep=delimiter, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
+    writer.partitionBy(*partition_by).csv(path)
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, delimiter: str) -> DataFrame:

@@ -1,16 +1,16 @@
-"""Makes an input table from sheets that were saved as CSV, one file per sheet."""
+"""Makes tables from sheets that were saved as CSV."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from claimdesk.functions.dates import day
 from claimdesk.layout import SCHEMAS
-from claimdesk.operators.numbering import with_position
+from claimdesk.operators.joins import lookup
 from claimdesk.sinks.scratch import stored
 from claimdesk.sources.tables import conform
 
@@ -23,16 +23,39 @@ def read_lines(spark: SparkSession, path: str, cells: Sequence[str], delimiter:
     """Every line of the CSV files under a path, with its ``file_path`` and its ``line_no`` from 1.
 
     Cells are named by position, whatever a sheet's own header says, and stay text, so that leading
-    zeros survive. Cells beyond the named ones are cut off and missing ones are null.
+    zeros survive. Cells beyond the named ones are cut off and missing ones are null. ``rows_before``
+    and ``rows_before_in_folder`` count the lines of the earlier files, less one header each.
     """
     reader = spark.read.schema(StructType([StructField(name, StringType()) for name in cells]))
     lines = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").csv(
         path, sep=delimiter, encoding=encoding, escape='"', multiLine=True
     )
-    # One task reads a file from top to bottom, so the ids rise with the lines. Storing fixes them.
+    # One task reads a file from top to bottom, so the ids count its lines. Storing fixes them.
     ordered = stored(lines.select("*", "_metadata.file_path", F.monotonically_increasing_id().alias("read_order")))
-    numbered = with_position(ordered, ["file_path"], "read_order")
-    return numbered.withColumn("line_no", F.col("position") + 1).drop("read_order", "position")
+    files = ordered.groupBy("file_path").agg(F.min("read_order").alias("first_read"), F.count("*").alias("lines"))
+    numbers = F.regexp_extract_all(_path_part(-1), F.lit("[0-9]+"), 0).cast("array<double>")
+    # These windows see one row per file.
+    in_folder = Window.partitionBy(_path_part(-2)).orderBy(numbers, "file_path")
+    rows = F.col("lines") - 1
+    files = files.select(
+        "file_path",
+        "first_read",
+        (F.sum(rows).over(Window.orderBy("file_path")) - rows).alias("rows_before"),
+        (F.sum(rows).over(in_folder) - rows).alias("rows_before_in_folder"),
+    )
+    placed = lookup(ordered, files, "file_path", spread_by="read_order")
+    return placed.withColumn("line_no", F.col("read_order") - F.col("first_read") + 1).drop("read_order", "first_read")
+
+
+def read_workbook(spark: SparkSession, path: str, cells: Sequence[str], delimiter: str, encoding: str) -> DataFrame:
+    """``sheet``, ``sheet_row`` and the cells, from one folder of numbered files for each sheet.
+
+    Every file starts with a header. Rows count from 2 and run on through a sheet's files in the order
+    of the numbers in their names, so a large sheet can be cut into files that many tasks read.
+    """
+    rows = read_lines(spark, path, cells, delimiter, encoding).where(F.col("line_no") > 1)
+    sheet_row = F.col("rows_before_in_folder") + F.col("line_no")
+    return rows.select(_path_part(-2).alias("sheet"), sheet_row.alias("sheet_row"), *cells)
 
 
 def import_sheets(
@@ -49,14 +72,15 @@ def import_sheets(
     if "line_no" not in schema.names:
         lines = lines.where(F.col("line_no") > 1)
     if "row_no" in schema.names:
-        sizes = lines.groupBy("file_path").count()
-        earlier_rows = F.sum("count").over(Window.orderBy("file_path")) - F.col("count")
-        starts = sizes.select("file_path", earlier_rows.alias("earlier_rows"))
-        lines = lines.join(starts, "file_path").withColumn("row_no", F.col("earlier_rows") + F.col("line_no"))
-
-    parts = F.split(F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))), "/")
-    file_name = F.element_at(parts, -1)
-    origin = {"file_name": file_name, "bank": F.element_at(parts, -2)}
+        lines = lines.withColumn("row_no", F.col("rows_before") + F.col("line_no"))
+
+    file_name = _path_part(-1)
+    origin = {"file_name": file_name, "bank": _path_part(-2)}
     origin |= dict.fromkeys(_NAMED_BY_FILE, F.regexp_replace(file_name, r"\.csv\z", ""))
     days = {field.name: day(field.name) for field in schema if field.dataType == DateType()}
     return conform(lines.withColumns(origin | days).select(*schema.names), schema, table)
+
+
+def _path_part(place: int) -> Column:
+    """The file's own name for -1, and its folder's for -2."""
+    return F.url_decode(F.replace(F.split_part("file_path", F.lit("/"), F.lit(place)), F.lit("+"), F.lit("%2B")))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from claimdesk.cli import main
+from claimdesk.jobs.run import Run
 from claimdesk.layout import BASE_CELLS
 from claimdesk.sources.exports import import_sheets
 from claimdesk.sources.tables import read_table
@@ -41,6 +42,18 @@ def test_folder_and_file_name_the_bank_and_the_sheet(spark, tmp_path):
     )
 
 
+def test_a_workbooks_rows_are_numbered_through_the_files_of_each_sheet(spark, tmp_path, output_dir):
+    header, awkward = ["any", "header"], ' 007, "quoted" \\\nsecond line ñ '
+    save_sheet(tmp_path / "csv" / "CASOS NUEVOS" / "part 10.csv", [header, ["last", "x"]])
+    save_sheet(tmp_path / "csv" / "CASOS NUEVOS" / "part 9.csv", [header])
+    save_sheet(tmp_path / "csv" / "CASOS NUEVOS" / "part 2.csv", [header, [awkward, ""], ["", ""], header])
+    save_sheet(tmp_path / "csv" / "OGDS" / "1.csv", [header, ["#1", "2", "stray"]])
+    main(["import_workbook", str(tmp_path / "csv"), output_dir, "--width", "2"])
+    first_sheet = [(2, awkward, None), (3, None, None), (4, *header), (5, "last", "x")]
+    saved = Run(spark, str(tmp_path), output_dir).table("workbook").latest()
+    assert bag(saved) == bag([*(("CASOS NUEVOS", *row) for row in first_sheet), ("OGDS", 2, "#1", "2")])
+
+
 def test_raw_exports_keep_every_line(spark, tmp_path):
     save_sheet(tmp_path / "audit.csv", [["", "title"], ["", ""], ["", "two\nlines"], ["", "last"]])
     lines = import_sheets(spark, str(tmp_path), "invoice_report").select("file_name", "line_no", "col_b")

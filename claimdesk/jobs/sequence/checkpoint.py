@@ -45,6 +45,11 @@ class Checkpoints:
             return self.table.read(done, CHECKPOINT_SCHEMA)
         if batches and batches[-1].label > month:
             raise ValueError(f"the checkpoint stands at {batches[-1].label} and cannot go back to {month}")
+        if batches and len(Period.of_months(batches[-1].label, month).months) > 2:
+            raise ValueError(
+                f"the checkpoint stands at {batches[-1].label}, so numbers paid since would count as missing in"
+                f" {month}; check the months in between first, as sequence_catch_up does"
+            )
         return self.table.write(step(self.before(month), uses.where(F.col("month") == month)), month)
 
 

@@ -84,7 +84,9 @@ def advance_by_count(checkpoint: DataFrame, month: DataFrame) -> DataFrame:
         F.min_by("payment_no", fresh_row).alias("first"),
         F.max_by("payment_no", fresh_row).alias("last"),
     ).withColumns({"end": F.col("previous") + F.col("expected"), "last": F.coalesce("last", "previous")})
-    return _next_checkpoint(numbers, bounds)
+    # Where a count runs into the next series, both may miss the same number. It stays with the later one.
+    once = _next_checkpoint(numbers, bounds).groupBy("kind", "payment_no").agg(F.max("series").alias("series"))
+    return once.select("series", "kind", "payment_no")
 
 
 def _numbers(checkpoint: DataFrame, month: DataFrame) -> DataFrame:

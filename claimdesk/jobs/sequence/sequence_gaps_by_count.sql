@@ -28,5 +28,6 @@ SELECT series, 'first', first_no FROM bounds WHERE numbers > 0
 UNION ALL
 SELECT series, 'carried', payment_no FROM pending ANTI JOIN paid USING (payment_no)
 UNION ALL
-SELECT series, 'missing', payment_no
+SELECT max(series), 'missing', payment_no
 FROM expected ANTI JOIN fresh USING (series, payment_no) ANTI JOIN for_providers USING (payment_no)
+GROUP BY payment_no

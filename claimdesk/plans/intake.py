@@ -19,19 +19,22 @@ def intake_month_close(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    start: str = START,
-    cutoff: str = CUTOFF,
-    bank_cutoff: str = BANK_CUTOFF,
+    start: str | None = None,
+    cutoff: str | None = None,
+    bank_cutoff: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Closes the intake register: working copy, all checks and reconciliations, and the gated tables.
 
-    The banks' lists lag behind the register, so they are reconciled only up to ``bank_cutoff``.
-    Returns the number of rows that each step saved.
+    The banks' lists are reconciled up to the cutoff, or up to ``bank_cutoff`` if they lag behind.
+    Without a period, this is the close of 2024, whose lists end in June. Returns the number of rows
+    that each step saved.
     """
-    period, bank_period = Period.parse(start, cutoff), Period.parse(start, bank_cutoff)
+    if start is None and cutoff is None:
+        start, cutoff, bank_cutoff = START, CUTOFF, bank_cutoff or BANK_CUTOFF
+    period, bank_period = Period.parse(start, cutoff), Period.parse(start, bank_cutoff or cutoff)
     run = Run(spark, input_dir, output_dir, f"intake-{run_id or period.label}")
-    sheets, archive, banks, master, lists = run.read_all(
+    sheets, archive, banks, master, lists = run.read_pinned(
         "claim_intake", "claim_archive", "bank_claims", "policy_master", "rule_lists"
     )
     intake = save_intake_copy(run, sheets, period)

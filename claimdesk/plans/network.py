@@ -12,7 +12,7 @@ from claimdesk.jobs.network.invoices import earliest_case_years, save_invoices
 from claimdesk.jobs.network.values import duplicate_payment_findings, reconciled_values, value_findings
 from claimdesk.jobs.run import Run
 from claimdesk.plans.steps import Steps
-from claimdesk.sources.tables import read_tables
+from claimdesk.sources.tables import read_table
 
 
 def network_proposal_run(
@@ -29,11 +29,11 @@ def network_proposal_run(
     never its own duplicate. Returns the number of rows that each step saved.
     """
     year = checked_year(year)
-    proposals, exports, opening, master, lists = read_tables(
-        spark, input_dir, "network_proposals", "invoice_report", "network_history", "policy_master", "rule_lists"
-    )
-    batch = batch_label(proposals)
+    batch = batch_label(read_table(spark, input_dir, "network_proposals"))
     run = Run(spark, input_dir, output_dir, f"network-{year}-{run_id or batch}")
+    proposals, exports, opening, master, lists = run.read_pinned(
+        "network_proposals", "invoice_report", "network_history", "policy_master", "rule_lists"
+    )
     history = history_before(run, opening, batch)
     invoices = save_invoices(run, exports)
     steps = Steps(run)

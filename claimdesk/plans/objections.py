@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimdesk.functions.dates import Period
 from claimdesk.jobs.coinsurance.checks import terms_findings, value_rules
-from claimdesk.jobs.objections.checks import cell_rules, conditional_rules, prescription_rule
+from claimdesk.jobs.objections.checks import cell_rules, conditional_rules, prescription_rule, shared_rules
 from claimdesk.jobs.objections.tables import CUTOFF, START, gate_count_pivot, save_objections_copy
 from claimdesk.jobs.payments.checks import bank_findings
 from claimdesk.jobs.payments.totals import prove_control_totals
 from claimdesk.jobs.run import Run
+from claimdesk.operators.rules import check
 from claimdesk.plans.steps import Steps
 
 
@@ -21,15 +22,17 @@ def objections_month_close(
     *,
     start: str = START,
     cutoff: str = CUTOFF,
+    with_shared_rules: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
     """Closes the refusals: working copy, the desk's checks, the payment checks they share, and the table.
 
+    ``with_shared_rules`` adds the payments desk's rules on formats, lists and dates as a further step.
     Returns the number of rows that each step saved.
     """
     period = Period.parse(start, cutoff)
     run = Run(spark, input_dir, output_dir, f"objections-{run_id or period.label}")
-    sheet, archive, master, lists = run.read_all("claim_objections", "claim_archive", "policy_master", "rule_lists")
+    sheet, archive, master, lists = run.read_pinned("claim_objections", "claim_archive", "policy_master", "rule_lists")
     copy = save_objections_copy(run, sheet, period)
     steps = Steps(run)
     steps.do(
@@ -50,4 +53,6 @@ def objections_month_close(
         steps.saving("payments_control_totals", lambda: prove_control_totals(run, "objections_control_totals", copy)),
         steps.saving("objections_snapshot", lambda: copy),
     )
+    if with_shared_rules:
+        steps.do(steps.reporting("objections_shared_checks", lambda: check(copy, shared_rules(), lists)))
     return steps.summary()

@@ -29,7 +29,7 @@ def payments_month_close(
     """
     period = Period.parse(start, cutoff)
     run = Run(spark, input_dir, output_dir, f"payments-{run_id or period.label}")
-    sheets, ledger, master, lists = run.read_all("claim_payments", "payment_ledger", "policy_master", "rule_lists")
+    sheets, ledger, master, lists = run.read_pinned("claim_payments", "payment_ledger", "policy_master", "rule_lists")
     base = save_payment_base(run, sheets, period)
     month = period.months[-1]
     steps = Steps(run)

@@ -1,5 +1,6 @@
 """A run that is stopped and started again ends exactly like an unbroken one."""
 
+import datetime as dt
 import itertools
 import re
 from pathlib import Path
@@ -83,6 +84,27 @@ def test_a_batch_is_a_duplicate_of_earlier_batches_but_never_of_itself(spark, tm
     assert Run(spark, str(tmp_path), output_dir).table("network_history").read().count() == 2
 
 
+def test_a_close_of_any_period_needs_no_bank_cutoff_and_notices_changed_sheets(spark, tmp_path, output_dir):
+    listed = ({"claim_no": str(month), "assigned_on": dt.date(2025, month, 9)} for month in (1, 2))
+    folder = write_tables(tmp_path / "input", bank_claims=sheet(*listed, bank="UNO", sheet="DEUDORES"))
+
+    def close(**options):
+        summary = intake_month_close(spark, folder, output_dir, start="01/01/2025", cutoff="31/01/2025", **options)
+        return dict(summary.collect())["bank_claims_reconcile"]
+
+    assert close() == 1
+    add_file(folder, "claim_intake", sheet({"claim_no": "1", "assigned_date": "2025-01-09"}))
+    with pytest.raises(InputError, match="new run id"):
+        close()
+    assert close(run_id="corrected") == 0
+
+
+def test_the_objections_close_can_add_the_shared_rules(spark, tmp_path):
+    folder = write_tables(tmp_path, claim_objections=sheet({"movement_date": "2024-03-01"}))
+    steps = dict(objections_month_close(spark, folder, with_shared_rules=True).collect())
+    assert len(steps) == 10 and steps["objections_shared_checks"] > 0
+
+
 def test_nothing_is_written_when_a_parameter_table_or_column_is_missing(spark, empty_dir, tmp_path, output_dir):
     with pytest.raises(ValueError, match="cutoff"):
         payments_month_close(spark, empty_dir, output_dir, cutoff=None)

@@ -14,52 +14,61 @@ from pyspark.sql import functions as F
 from claimdesk.functions.dates import day_first
 from claimdesk.functions.numbers import whole_pesos
 from claimdesk.functions.text import bracketed
-from claimdesk.jobs.network.bills import bills
+from claimdesk.jobs.network.bills import bills, pay_key
 from claimdesk.jobs.run import Run
-from claimdesk.operators.combine import stack
 from claimdesk.operators.joins import lookup
-from claimdesk.session import side_by_side
 from claimdesk.sinks.saved import SavedTable
 
 CUMULATIVE = "network_cumulative"
-_OPENING = "opening"
+OPENING = "opening"
 _SCHEMA = "paid_year int, case_no string, amount string, pay_key string, file_name string, file_date date"
 
 
-def read_version(table: SavedTable, day: dt.date) -> DataFrame:
-    """The cumulative table as it was published on a day."""
+def read_version(table: SavedTable, day: dt.date, schema: str = _SCHEMA) -> DataFrame:
+    """A table of daily versions as it was published on a day."""
     version = table.find(day.isoformat())
     if version is None:
         raise FileNotFoundError(f"no version of {table.path} was published for {day}")
-    return table.read([batch for batch in table.batches() if batch.number <= version.number], _SCHEMA)
+    return table.read([batch for batch in table.batches() if batch.number <= version.number], schema)
 
 
-def publish_versions(run: Run, opening: DataFrame, proposals: DataFrame) -> DataFrame:
-    """Publishes each proposal day after the last complete version, and returns the size of every version.
+def due_bills(run: Run, name: str, proposals: DataFrame) -> DataFrame:
+    """The bills of the days after a table's last version, each with its ``version_date`` and identity, ``bill``.
 
-    Bills are set aside if their file has no date, or came too late for its day's version.
+    Any other bill that no version holds is added, once, to the table of bills set aside: its file has
+    no date, or it came too late for its day. Versions must keep ``bill`` for this.
     """
+    versions, set_aside = run.table(name), run.table(f"{name}_set_aside")
+    identity = F.unhex(F.md5(F.to_json(F.struct("file_name", "row_no", "case_no", "amount"))))
+    dated = bills(proposals).withColumns({"version_date": day_first(bracketed("file_name"), "-"), "bill": identity})
+    published = [batch for batch in versions.batches() if batch.label != OPENING]
+    has_date = F.col("version_date").isNotNull()
+    is_due = has_date & (F.col("version_date") > F.lit(published[-1].label).cast("date")) if published else has_date
+
+    reason = F.when(has_date, "a version of this or a later day is published").otherwise("no date in the file name")
+    unplaced = dated.where(~is_due).withColumn("reason", reason)
+    for table, batches in ((versions, published), (set_aside, set_aside.batches())):
+        if batches:
+            new = unplaced.select("row_no", "bill").join(table.read(batches, "bill binary"), "bill", "anti")
+            unplaced = lookup(unplaced, new.select("row_no"), "row_no", "semi")
+    set_aside.write(unplaced, run.run_id)
+    return dated.where(is_due)
+
+
+def adopt_days(table: SavedTable, rows: DataFrame) -> None:
+    """One write stages the rows of every ``version_date``; each day then becomes a batch by a rename, in order."""
+    with table.staged(rows.withColumn("day", F.col("version_date").cast("string")), "day") as (folder, days):
+        for day in days:
+            table.adopt(f"{folder}/{day}", day.removeprefix("day="))
+
+
+def publish_versions(run: Run, opening: DataFrame, proposals: DataFrame) -> DataFrame:
+    """Publishes each proposal day after the last complete version, and returns the size of every version."""
     table = run.table(CUMULATIVE)
-    published = [batch.label for batch in table.batches() if batch.label != _OPENING]
-    dated = bills(proposals).withColumn("file_date", day_first(bracketed("file_name"), "-"))
-    due = dated.where(F.col("file_date").isNotNull())
-    aside = dated.where(F.col("file_date").isNull()).withColumn("reason", F.lit("no date in the file name"))
-    if published:
-        is_new = F.col("file_date") > F.lit(published[-1]).cast("date")
-        known_files = table.read(schema=_SCHEMA).select("file_name").distinct()
-        late = lookup(due.where(~is_new), known_files, "file_name", "anti")
-        aside = stack(aside, late.withColumn("reason", F.lit("a version of this or a later day is published")))
-        due = due.where(is_new)
-
-    def publish() -> None:
-        """One write stages all days; each then becomes a version by a rename, in order."""
-        table.write(opening, _OPENING)
-        rows = due.select("case_no", "amount", "file_name", "file_date", F.col("file_date").cast("string").alias("day"))
-        with table.staged(rows, "day") as (folder, days):
-            for day in days:
-                table.adopt(f"{folder}/{day}", day.removeprefix("day="))
-
-    side_by_side(run.spark, [publish, lambda: run.save(f"{CUMULATIVE}_set_aside", aside)])
+    table.write(opening, OPENING)
+    due = due_bills(run, CUMULATIVE, proposals)
+    rows = due.select("version_date", "bill", "row_no", "case_no", "amount", pay_key().alias("pay_key"), "file_name")
+    adopt_days(table, rows.withColumn("file_date", F.col("version_date")))
     return _version_sizes(table.read(schema=_SCHEMA))
 
 

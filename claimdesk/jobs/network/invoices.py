@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.functions.numbers import leading_year, whole_pesos
+from claimdesk.functions.text import Cell, trim_space
 from claimdesk.jobs.network.bills import current_spelling
 from claimdesk.jobs.run import Run
 from claimdesk.operators import conditions as cell
@@ -56,20 +57,29 @@ def invoice_report_load(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def unproposed_invoices(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Lists the audited accounts that were neither proposed nor paid, which providers are still waiting for."""
+    """Lists the audited accounts that were neither proposed nor paid, which providers are still waiting for.
+
+    Accounts are compared without outer white space. The ``reason`` is ``unproposed``, or else
+    ``unreadable_account`` for an id that is not all digits and for invoices without one.
+    """
+
+    def account(text: Cell) -> Column:
+        return F.nullif(trim_space(text), F.lit("")).alias("account_id")
+
     exports, proposals, history = read_tables(
         spark, input_dir, "invoice_report", "network_proposals", "network_history"
     )
-    audited = invoice_lines(exports).where(cell.digits("account_id"))
+    audited = invoice_lines(exports).where(account("account_id").isNotNull() | F.col("invoice_no").isNotNull())
     mentions = stack(
-        audited.select("account_id", whole_pesos("approved_text").cast("decimal(38,0)").alias("approved")),
-        proposals.select(F.col("case_no").alias("account_id")),
-        history.select(current_spelling("case_no").alias("account_id")),
+        audited.select(account("account_id"), whole_pesos("approved_text").cast("decimal(38,0)").alias("approved")),
+        proposals.select(account("case_no")).dropna(),
+        history.select(account(current_spelling("case_no"))).dropna(),
     )
     accounts = mentions.groupBy("account_id").agg(
         F.count("approved").alias("invoice_lines"), F.sum("approved").alias("approved"), F.count("*").alias("mentions")
     )
-    return accounts.where(F.col("mentions") == F.col("invoice_lines")).drop("mentions")
+    unknown = accounts.where(F.col("mentions") == F.col("invoice_lines")).drop("mentions")
+    return unknown.withColumn("reason", F.when(cell.digits("account_id"), "unproposed").otherwise("unreadable_account"))
 
 
 def network_earliest_case_year(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -17,8 +17,12 @@ START, CUTOFF = "01/01/2024", "31/10/2024"
 RECORDS = "TOTAL_REGISTROS"
 
 
+def objections_copy(objections: DataFrame, period: Period) -> DataFrame:
+    return working_copy(objections, [F.lit(True)], "movement_date", period)
+
+
 def save_objections_copy(run: Run, objections: DataFrame, period: Period) -> DataFrame:
-    return save_working_copy(run, "objections_copy", working_copy(objections, [F.lit(True)], "movement_date", period))
+    return save_working_copy(run, "objections_copy", objections_copy(objections, period))
 
 
 def _cells(objections: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from claimdesk.jobs.audit.desk_reports import desk_report_history
 from claimdesk.jobs.coinsurance.settlement import coinsurer_statement
 from claimdesk.jobs.filing.sheets import filing_clean_columns, filing_sheet_assertions, filing_split_processed
 from claimdesk.jobs.intake.reconcile import bank_claims_reconcile
 from claimdesk.jobs.intake.register import claim_register_upsert
 from claimdesk.jobs.intake.reserves import intake_reserve_pivots, intake_totals_gate
 from claimdesk.jobs.intake.snapshot import intake_snapshot
-from claimdesk.jobs.network.cumulative import network_results_accumulate, read_version
+from claimdesk.jobs.network.cumulative import adopt_days, network_results_accumulate, read_version
+from claimdesk.jobs.network.daily import VALIDATED, VALIDATION_SCHEMA, network_daily_validation
 from claimdesk.jobs.network.history import network_history_append
 from claimdesk.jobs.network.invoices import invoice_report_load
 from claimdesk.jobs.objections.tables import objections_count_gate
@@ -20,6 +22,7 @@ from claimdesk.jobs.payments.totals import payments_control_totals
 from claimdesk.jobs.run import Run
 from claimdesk.jobs.sequence.checkpoint import payments_sequence_gaps, sequence_catch_up, sequence_gaps_by_count
 from claimdesk.layout import BASE_CELLS
+from claimdesk.plans.archive import month_end_archive_roll
 from tests.tables import bag, files_under, lists, sheet, write_tables
 
 
@@ -34,6 +37,10 @@ def saved(spark, empty_dir, output_dir):
     return Run(spark, empty_dir, output_dir)
 
 
+def findings_by_rule(saved):
+    return bag(saved.report.overview().select("rule", "findings"))
+
+
 def test_working_copy_has_the_base_cells_and_sets_unreadable_dates_aside(spark, sample_dir, inputs, output_dir, saved):
     intake_snapshot(spark, sample_dir, output_dir)
     assert saved.table("intake_copy").latest().columns == ["row_no", "sheet", *BASE_CELLS, "source_row_no", "status"]
@@ -58,7 +65,7 @@ def test_the_totals_gate_publishes_only_unchanged_reserves(spark, inputs, output
     assert bag(pivots.where("is_total").drop("line_name", "is_total")) == bag(
         [(100, 7, "VALOR_RESERVA"), (2, 1, "TOTAL_REGISTROS")]
     )
-    assert bag(saved.report.overview()) == bag([("DiferenciaConteoReservas", 4)])
+    assert findings_by_rule(saved) == bag([("DiferenciaConteoReservas", 4)])
 
     published = files_under(saved.table("intake_pivots").path)
     intake_totals_gate(spark, inputs(claim_intake=book("99"), claim_archive=book("100")), output_dir)
@@ -87,13 +94,13 @@ def test_control_totals_are_reported_only_when_they_disagree(spark, inputs, outp
     for own_value, findings in (("7", []), ("6.99", [("TotalesControl", 1)])):
         rows = sheet({"amount": "10", "own_value": own_value, "coinsurer_value": "3"})
         payments_control_totals(spark, inputs(claim_payments=rows), output_dir)
-        assert bag(saved.report.overview()) == bag(findings)
+        assert findings_by_rule(saved) == bag(findings)
 
 
 def test_each_bank_has_its_own_section(spark, inputs, output_dir, saved):
     rows = sheet({"bank": "UNO"}, {"bank": "DOS"}, sheet="DEUDORES", claim_no="1", assigned_on=dt.date(2024, 1, 1))
     bank_claims_reconcile(spark, inputs(bank_claims=rows), output_dir)
-    assert bag(saved.report.overview()) == bag([("Cruce UNO", 1), ("Cruce DOS", 1)])
+    assert findings_by_rule(saved) == bag([("Cruce UNO", 1), ("Cruce DOS", 1)])
 
 
 def test_typed_load_stores_by_year_and_quarantines_raw_rows(spark, inputs, output_dir, saved):
@@ -155,6 +162,19 @@ def test_each_month_starts_from_the_stored_checkpoint_and_advances_it_once(spark
         close("2024-10")
 
 
+def test_a_month_cannot_be_skipped(spark, numbers_dir, output_dir):
+    payments_sequence_gaps(spark, numbers_dir, output_dir, month="2024-11")
+    with pytest.raises(ValueError, match="sequence_catch_up"):
+        payments_sequence_gaps(spark, numbers_dir, output_dir, month="2025-01")
+
+
+def test_a_number_that_two_series_miss_stays_with_the_later_one(spark, inputs):
+    paid = sheet(*({"payment_no": number} for number in (5, 6, 7, 1_000_005)), finance_date="2024-11-05")
+    folder = inputs(claim_payments=paid, rule_lists=lists(seq_last=["999998", "1000000"]))
+    missing = sequence_gaps_by_count(spark, folder).where("kind = 'missing'").drop("kind")
+    assert bag(missing) == bag([(0, 999_999), (0, 1_000_000), (1, 1_000_001)])
+
+
 def test_catching_up_continues_after_the_last_finished_month(spark, numbers_dir, output_dir):
     payments_sequence_gaps(spark, numbers_dir, output_dir)
     november = files_under(output_dir)
@@ -206,6 +226,77 @@ def test_published_versions_never_change(spark, inputs, output_dir, saved):
     assert bag(set_aside.select("file_name")) == bag([("late (02-01-2025)",), ("undated",)])
 
 
+def test_over_several_runs_every_bill_is_in_one_version_or_set_aside_once(spark, inputs, output_dir, saved):
+    files = ["A (02-01-2025)", "undated", "A (02-01-2025)", "B (03-01-2025)", "C (04-01-2025)"]
+    proposals = sheet(*({"file_name": name} for name in files), case_no="1")
+    for submitted in (proposals[:2], proposals[:4], proposals[:4], proposals[4:]):
+        network_results_accumulate(spark, inputs(network_proposals=submitted), output_dir)
+    assert bag(saved.table("network_cumulative").read().select("row_no")) == bag([(2,), (5,), (6,)])
+    assert bag(saved.table("network_cumulative_set_aside").read().select("row_no")) == bag([(3,), (4,)])
+
+
+def test_days_validated_in_turn_equal_days_validated_at_once(spark, inputs, output_dir, saved, monkeypatch):
+    files = ["A (02-01-2025)", "B (02-01-2025)", "undated", "C (03-01-2025)", "D (05-01-2025)"]
+    proposals = sheet(*({"file_name": name} for name in files), case_no="2024001", amount="10")
+    history = [{"paid_year": 2024, "case_no": "2024001 -", "pay_key": "2024001 - 7"}]
+
+    def counts(submitted, folder):
+        validated = network_daily_validation(
+            spark, inputs(network_proposals=submitted, network_history=history), folder
+        )
+        return bag(validated.selectExpr("day(version_date)", "row_no", "case_count", "key_count"))
+
+    def stop_before_the_history(table, rows):
+        assert "history" not in table.path
+        adopt_days(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError):
+        patch.setattr("claimdesk.jobs.network.daily.adopt_days", stop_before_the_history)
+        counts(proposals[:3], output_dir)
+    first_day = files_under(saved.table(VALIDATED).path)
+    expected = bag([(2, 2, 3, 2), (2, 3, 3, 2), (3, 5, 4, 3), (5, 6, 5, 4)])
+    assert counts(proposals, None) == counts(proposals, output_dir) == counts(proposals, output_dir) == expected
+    assert first_day and first_day.items() <= files_under(saved.table(VALIDATED).path).items()
+    assert read_version(saved.table(VALIDATED), dt.date(2025, 1, 3), VALIDATION_SCHEMA).count() == 3
+    assert saved.table("network_daily_history").read().count() == 5
+    assert bag(saved.table(f"{VALIDATED}_set_aside").read().select("file_name")) == bag([("undated",)])
+
+
+def test_the_archive_gates_each_month_against_the_book_filed_before(spark, inputs, output_dir, saved):
+    def roll(reserve, *cutoffs):
+        january = {"assigned_date": "2025-01-10", "assigned_month": "ENERO", "reserve": reserve}
+        february = {"assigned_date": "10/02/2025", "assigned_month": "FEBRERO", "reserve": "5"}
+        folder = inputs(claim_intake=sheet(january, february, line_name="VIDA"))
+        rolled = month_end_archive_roll(
+            spark, folder, output_dir, desks=["intake"], start="01/01/2025", cutoffs=cutoffs
+        )
+        return sorted(row[2:] for row in rolled.collect())
+
+    first = [("intake_2025_01", None, 1, 1, 0, True, 1), ("intake_2025_02", "intake_2025_01", 2, 2, 0, True, 2)]
+    assert roll("100", "31/01/2025", "28/02/2025") == first
+    filed = files_under(output_dir)
+    assert roll("999", "28/02/2025", "31/03/2025") == [
+        first[1], ("intake_2025_03", "intake_2025_02", 2, 2, 1, False, 2)
+    ]
+    assert filed.items() <= files_under(output_dir).items()
+    assert findings_by_rule(saved) == bag([("DiferenciaSumaReservas", 4)])
+    assert set(saved.table("claim_archive").latest().columns) == {"row_no", "book", *BASE_CELLS}
+
+
+def test_desks_and_runs_never_merge_in_the_report(spark, inputs, output_dir, saved):
+    unknown_line = sheet({"line_name": "OTRO", "reserve": "5", "claim_no": "007"}, book="intake_2024_11")
+    folder = inputs(claim_archive=unknown_line, claim_payments=unknown_line)
+    expected = [("claim_intake", "2024_11", "M2", "007", False), ("claim_payments", "2024_11", "M2", "007", True)]
+    for _ in range(2):
+        findings = desk_report_history(spark, folder, output_dir).where("rule = 'ValidacionRamos'")
+        assert bag(findings.drop("rule", "row_no", "cell_text")) == bag(expected)
+    assert bag(
+        saved.report.section("ValidacionRamos", "claim_intake").select("source.book")
+    ) == bag([("intake_2024_11",)])
+    assert saved.report.findings("cells string", "claim_intake", "2024_12").isEmpty()
+    assert ("claim_intake", "2024_11", "ValidacionRamos", 1) in bag(saved.table("report_overview").latest())
+
+
 def test_the_register_takes_each_batch_once(spark, inputs, output_dir, saved):
     def submit(*rows):
         archive = sheet({"claim_no": "1", "reserve": "5"}, case_no="c", cover="v", book="intake_2024_11")

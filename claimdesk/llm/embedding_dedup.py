@@ -163,7 +163,8 @@ def _screen(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
 
     def tile(pair: pa.StructScalar, side: str) -> Quantised:
         steps, errors = (pair[f"{side}_{name}"].values.to_numpy() for name in ("steps", "errors"))
-        return Quantised(np.frombuffer(pair[f"{side}_codes"].as_buffer(), np.int8).reshape(len(steps), -1), steps, errors)
+        codes = np.frombuffer(pair[f"{side}_codes"].as_buffer(), np.int8)
+        return Quantised(codes.reshape(len(steps), -1), steps, errors)
 
     rows = {side: [] for side in _SIDES}
     for pair in batch.to_struct_array():

@@ -93,7 +93,8 @@ class FMIndex:
             sequences, low_start, low_end, high_start, high_end = gaps
             end = (low_end + high_end) // 2
             start = start_of_match(sequences, end)
-            gaps = np.hstack(((sequences, low_start, low_end, start, end), (sequences, start, end, high_start, high_end)))
+            lower, upper = (sequences, low_start, low_end, start, end), (sequences, start, end, high_start, high_end)
+            gaps = np.hstack((lower, upper))
 
 
 def _suffix_array(text: np.ndarray) -> np.ndarray:

@@ -30,7 +30,8 @@ def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's counts and whether it is kept, with cutoffs calibrated per source on the labels."""
     docs = read_corpus(spark, input_dir, "documents").select("doc_id", "source", "text")
     judged = judge_quality(quality_signals(docs).drop("text"), read_corpus(spark, input_dir, "labels"))
-    return judged.select("doc_id", *COUNTS, "base_failed", "kept", F.concat_ws(",", "failed_rules").alias("failed_rules"))
+    failed_rules = F.concat_ws(",", "failed_rules").alias("failed_rules")
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", failed_rules)
 
 
 def language_id(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -98,7 +98,8 @@ def _word_counts(texts: DataFrame) -> DataFrame:
             places, distinct = words.encoded()
             seen = np.bincount(places[np.repeat(training, words.counts)], minlength=len(distinct))
             yield pa.record_batch({"word": distinct, "seen": seen, "uses": np.bincount(places)})
-            yield pa.record_batch({"word": pa.array([_END], distinct.type), "seen": [training.sum()], "uses": [len(batch)]})
+            end = pa.array([_END], distinct.type)
+            yield pa.record_batch({"word": end, "seen": [training.sum()], "uses": [len(batch)]})
 
     counts = texts.drop("doc_id").mapInArrow(count, "word string, seen long, uses long")
     return counts.groupBy("word").agg(F.sum("seen").alias("seen"), F.floor(8 * F.log2(F.sum("uses"))).alias("band"))

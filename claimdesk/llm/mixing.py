@@ -52,10 +52,11 @@ def mix_sources(
     rates, highest = _rates(rows, weights, temperature, epochs)
     rated = lookup(rows, rates, "source", "inner", spread_by="draw", null_safe=True, measure=False)
     drawn = rated.withColumn("copies", poisson_quantile(F.col("rate"), uniform("draw")))
+    drawn = drawn.withColumns({"first": F.lit(0), "last": F.col("copies") - 1})
     if highest > _SPREAD_ABOVE_RATE:
-        copies = expand_range(drawn.withColumns({"first": F.lit(0), "last": F.col("copies") - 1}), "first", "last", "copy")
+        copies = expand_range(drawn, "first", "last", "copy")
     else:
-        copies = drawn.withColumn("copy", F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))))
+        copies = drawn.withColumn("copy", F.explode(F.when(F.col("copies") > 0, F.sequence("first", "last"))))
     keyed = copies.select("row", "copy", "copies", "rate", F.xxhash64("draw", "copy").alias("shuffle_key"))
     # Hashing deals the copies out at random without the extra scan that a range partitioning takes.
     shuffled = keyed.repartition("shuffle_key").sortWithinPartitions("shuffle_key")

@@ -221,4 +221,5 @@ def _repeated_words(words: Column) -> Column:
         starts = F.flatten(F.transform(seconds, lambda at: F.array(triples[at - 1]["start"], triples[at]["start"])))
         return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
-    return F.when(count >= 2, let(F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), triple)), covered)).otherwise(0)
+    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), triple))
+    return F.when(count >= 2, let(in_order, covered)).otherwise(0)

@@ -50,7 +50,7 @@ def with_tile(pairs: DataFrame, tiles: DataFrame, side: str, columns: Sequence[s
 
 
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Adds to each ``node`` the lowest one that links reach, ``root``, and the lowest ``first_id``, ``component_id``."""
+    """Adds ``root`` and ``component_id``: the lowest ``node`` and the lowest ``first_id`` that links reach."""
     rooted = nodes.join(component_roots(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = materialised(rooted)
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

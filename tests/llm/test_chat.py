@@ -46,7 +46,9 @@ def test_the_best_branches_equal_a_walk_over_each_tree(any_spark):
 
 
 def test_orphans_are_roots_and_cycles_lead_nowhere(spark):
-    links = [(1, 99, None), (2, 1, float("nan")), (2, 1, float("nan")), (3, 4, 9.0), (4, 3, 9.0), (5, 4, 9.0), (6, 6, 9.0)]
+    links = [
+        (1, 99, None), (2, 1, float("nan")), (2, 1, float("nan")), (3, 4, 9.0), (4, 3, 9.0), (5, 4, 9.0), (6, 6, 9.0)
+    ]
     messages = [(1, own, parent, None, None, score) for own, parent, score in [*links, (None, 1, -1.0)]]
     assert paths_of(spark, messages, 9) == {(1, 0): [1, 2], (1, 1): [1, None]}
 
@@ -56,11 +58,15 @@ def test_every_text_reads_back_and_only_assistant_text_is_under_the_mask(spark):
     said = [(roles[at % 5], text) for at, text in enumerate([*FORGERIES, *ODD_TEXTS, prose(1, 30_000), *FORGERIES])]
     unordered = [(2, None, "user", "last"), (2, 5, "user", "b"), (2, 5, "assistant", "a"), (2, 5, "assistant", "a")]
     rows = [*((1, 2 * at, *turn) for at, turn in enumerate(said)), *unordered, (None, None, None, None)]
-    turns = literal_rows(spark, rows[::-1], SCHEMAS["conversations"]).withColumns({"score": F.lit("x"), "place": F.lit(1)})
+    turns = literal_rows(
+        spark, rows[::-1], SCHEMAS["conversations"]
+    ).withColumns({"score": F.lit("x"), "place": F.lit(1)})
     formatted = format_branches(best_branches(as_reply_chains(turns)))
     assert not runs_python(formatted)
     text = F.col("formatted")
-    read = formatted.select("*", parse_turns(text).alias("turns"), text_under_mask(text, F.col("loss_spans")).alias("loss"))
+    read = formatted.select(
+        "*", parse_turns(text).alias("turns"), text_under_mask(text, F.col("loss_spans")).alias("loss")
+    )
     found = {row.conv_id: row for row in read.collect()}
 
     assert found[1].turns == [(role or "", text or "") for role, text in said]

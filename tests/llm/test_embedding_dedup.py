@@ -50,8 +50,22 @@ def test_the_screen_keeps_every_link_and_little_else(size):
 def test_groups_equal_a_comparison_of_all_pairs(request, session, tile_size):
     scattered = [vector for seed in range(12) for vector in around_the_threshold(seed, 1 + seed, 16).tolist()]
     arc = [[math.cos(step / 4), math.sin(step / 4)] for step in range(8)]
-    borderline = [[1, 0, 0], *([cosine, side * math.sqrt(1 - cosine**2), 0] for side, cosine in ((1, 0.95 + 1e-12), (-1, 0.95 - 1e-12)))]
-    odd = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e300, 0.0], [1e-300, 0.0]]
+    borderline = [
+        [1, 0, 0],
+        *([cosine, side * math.sqrt(1 - cosine**2), 0] for side, cosine in ((1, 0.95 + 1e-12), (-1, 0.95 - 1e-12))),
+    ]
+    odd = [
+        None,
+        None,
+        [],
+        [0.0, -0.0],
+        [0.0, 0.0],
+        [1.0, None],
+        [math.nan, 1.0],
+        [math.inf, 1.0],
+        [1e300, 0.0],
+        [1e-300, 0.0],
+    ]
     rows = list(enumerate([*scattered, *[scattered[-1]] * 40, *arc, *borderline, *odd]))
     rows += [rows[0], (1, [5.0]), (None, [-5.0]), (None, arc[0]), (None, None)]
     vectors = literal_rows(request.getfixturevalue(session), rows, VECTORS)

@@ -8,7 +8,9 @@ from tests.llm.corpus import documents, prose, with_clashing_columns, with_odd_r
 from tests.tables import bag
 
 LABELS = {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}
-DOCUMENTS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
+DOCUMENTS = {
+    "doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()
+}
 
 
 def test_every_stage_takes_effect(spark, tmp_path):

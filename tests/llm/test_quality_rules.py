@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from claimdesk.llm.jobs import quality_rules
 from claimdesk.llm.plain_sql import QUALITY_COUNTS
-from claimdesk.llm.quality_rules import COUNTS, apply_cutoffs, binomial_allowance, calibrate, judge_quality, quality_signals
+from claimdesk.llm.quality_rules import (
+    COUNTS,
+    apply_cutoffs,
+    binomial_allowance,
+    calibrate,
+    judge_quality,
+    quality_signals,
+)
 from claimdesk.session import literal_rows
 from tests.llm.corpus import CLASHING, documents, prose, runs_python, with_clashing_columns, with_odd_rows, words
 from tests.tables import bag, read_rows

@@ -51,7 +51,9 @@ def test_groups_equal_a_comparison_of_all_pairs(request, session, tile_size, ban
     assert any((own ^ lowest).bit_count() > 4 for own, lowest in root.items())
 
     def lowest_id(own):
-        return min((at for (at, _), other in zip(rows, prints) if root[other] == root[own] and at is not None), default=None)
+        return min(
+            (at for (at, _), other in zip(rows, prints) if root[other] == root[own] and at is not None), default=None
+        )
 
     docs = with_clashing_columns(documents(request.getfixturevalue(session), rows))
     groups = simhash_groups(docs, tile_size=tile_size, band_size=band_size)

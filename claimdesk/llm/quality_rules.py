@@ -209,17 +209,27 @@ def _stratum_name(column: str) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorts the triples, so that equal ones are neighbours, and counts the places that those cover."""
-    count = F.size(words) - 2
+    """Hashes, which sort fast, single out the triples that may repeat. Only those are compared as text."""
 
-    def triple(start: Column) -> Column:
-        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(text.alias("text"), start.alias("start"))
+    def hashed(word: Column, start: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[start + 1], words[start + 2]).cast("long"), 32) + start
 
-    def covered(triples: Column) -> Column:
-        seconds = F.filter(F.sequence(F.lit(1), count - 1), lambda at: triples[at]["text"] == triples[at - 1]["text"])
-        starts = F.flatten(F.transform(seconds, lambda at: F.array(triples[at - 1]["start"], triples[at]["start"])))
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.array_join(F.slice(words, start + 1, 3), " ").alias("text"), start.alias("start"))
 
-    in_order = F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), triple))
-    return F.when(count >= 2, let(in_order, covered)).otherwise(0)
+    keys = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), hashed)
+    suspects = _not_alone(keys, lambda key: F.shiftright(key, 32))
+    starts = _not_alone(F.transform(suspects, spelled), lambda triple: triple["text"])["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+
+
+def _not_alone(items: Column, value: Callable[[Column], Column]) -> Column:
+    """The items that share their value with another one. Sorting the items must make those neighbours."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        places = F.when(F.size(ordered) > 1, F.sequence(F.lit(1), F.size(ordered) - 1)).otherwise(F.array())
+        seconds = F.filter(places, lambda at: value(ordered[at]) == value(ordered[at - 1]))
+        return F.transform(F.array_union(seconds, F.transform(seconds, lambda at: at - 1)), lambda at: ordered[at])
+
+    return let(F.sort_array(items), with_equal_neighbour)

@@ -72,14 +72,15 @@ def importance_resampling(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The `packing_manifest` of all documents."""
-    return packing_manifest(read_corpus(spark, input_dir, "documents"), tokenizer_dir)
+    """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
+    pieces = training_pieces(read_corpus(spark, input_dir, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a training sequence, each with its ids and their checksum."""
     pieces = token_pieces(docs, _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def simhash_dedup(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -92,4 +92,5 @@ def _ranked(rows: DataFrame, shards: int) -> DataFrame:
     before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     within = F.row_number().over(Window.partitionBy("length", "shard").orderBy("number")) - 1
     starts = sizes.select("length", "shard", before.alias("before"))
+    # The pieces are shuffled by shard for their ranking anyway, so the join shares that shuffle.
     return sharded.join(starts, ["length", "shard"], "left").withColumn("rank", F.col("before") + within)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.llm.expressions import WORD_CHARACTER
-from claimdesk.llm.jobs import packing_manifest
+from claimdesk.llm.jobs import SEQUENCE_TOKENS, training_pieces
 from claimdesk.llm.mixing import mix_sources
+from claimdesk.llm.packing import pack_pieces
 from claimdesk.llm.quality_rules import judge_quality, quality_signals
 from claimdesk.llm.simhash import simhash_groups
 from claimdesk.llm.substring_dedup import remove_repeated_passages
@@ -57,8 +58,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenizes every copy and gives each of its pieces a place in a training sequence."""
-    return packing_manifest(docs)
+    """Tokenizes every copy and gives each of its pieces, with its ``ids``, a place in a training sequence."""
+    return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

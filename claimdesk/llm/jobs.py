@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimdesk.llm.chat_template import format_branches
 from claimdesk.llm.embedding_dedup import embedding_groups
 from claimdesk.llm.expressions import text_or_empty, words_of
 from claimdesk.llm.importance import resample_by_importance
@@ -15,6 +16,7 @@ from claimdesk.llm.lm_scoring import score_documents
 from claimdesk.llm.mixing import mix_sources
 from claimdesk.llm.packing import pack_pieces
 from claimdesk.llm.quality_rules import COUNTS, judge_quality, quality_signals
+from claimdesk.llm.reply_trees import as_reply_chains, best_branches
 from claimdesk.llm.simhash import simhash_groups
 from claimdesk.llm.substring_dedup import remove_repeated_passages
 from claimdesk.llm.tables import read_corpus
@@ -62,6 +64,11 @@ def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def chat_formatting(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every logged conversation in the chat template, with its loss mask."""
+    return format_branches(best_branches(as_reply_chains(read_corpus(spark, input_dir, "conversations"))))
+
+
 def importance_resampling(spark: SparkSession, input_dir: str) -> DataFrame:
     """Weighs every document against the good, harmless ones, and keeps the share that the labels call good."""
     labels = read_corpus(spark, input_dir, "labels")

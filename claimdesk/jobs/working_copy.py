@@ -32,13 +32,9 @@ def working_copy(rows: DataFrame, sheets: Sequence[Column], date_cell: str, peri
     cells = F.expr(f"struct({', '.join(copied)})").alias("cells")
     taken = rows.select("row_no", part.alias("part"), date.alias("day"), cells).where(F.col("part").isNotNull())
 
-    rows_above = F.lit(0)
-    if len(sheets) > 1:
-        earlier_sheets = F.array(*(F.count_if(F.col("part") < number) for number in range(len(sheets))))
-        rows_above = F.get(taken.agg(earlier_sheets).scalar(), "part")
     kept = F.col("part") < len(sheets)
-    sheet_row = F.when(kept, FIRST_DATA_ROW + rows_above + F.col("position")).otherwise(F.col("row_no"))
-    numbered = with_position(taken, ["part"]).select(
+    sheet_row = F.when(kept, FIRST_DATA_ROW + F.col("position")).otherwise(F.col("row_no"))
+    numbered = with_position(taken, ["part"], running_on=True).select(
         sheet_row.alias("row_no"),
         "cells.*",
         F.col("row_no").alias("source_row_no"),

@@ -16,16 +16,17 @@ _STRETCH_BITS = 22
 _NUMBERS_PER_PIECE = 10_000
 
 
-def with_position(rows: DataFrame, group: Sequence[str], order: str = "row_no") -> DataFrame:
+def with_position(rows: DataFrame, group: Sequence[str], order: str = "row_no", running_on: bool = False) -> DataFrame:
     """Adds ``position``: how many rows of the same group have a lower ``order``.
 
     ``order`` is an integer that is unique within a group, and no group column is null. Rows are
     ranked inside blocks of neighbouring numbers, and the sizes of the blocks before theirs are
-    added, so even a group that holds every row is sorted by many tasks.
+    added, so even a group that holds every row is sorted by many tasks. With ``running_on``, which
+    suits a few groups, the rows of all lower groups are counted as well.
     """
 
-    def rows_before(partition: Sequence[str], ordering: str) -> Column:
-        return F.sum("_rows").over(Window.partitionBy(*partition).orderBy(ordering)) - F.col("_rows")
+    def rows_before(partition: Sequence[str], *ordering: str) -> Column:
+        return F.sum("_rows").over(Window.partitionBy(*partition).orderBy(*ordering)) - F.col("_rows")
 
     blocked = rows.withColumn("_block", F.shiftright(order, _BLOCK_BITS))
     blocks = (
@@ -33,10 +34,11 @@ def with_position(rows: DataFrame, group: Sequence[str], order: str = "row_no")
         .agg(F.count("*").alias("_rows"))
         .withColumn("_stretch", F.shiftright("_block", _STRETCH_BITS))
     )
+    start = rows_before([], *group, "_stretch") if running_on else rows_before(group, "_stretch")
     stretches = (
         blocks.groupBy(*group, "_stretch")
         .agg(F.sum("_rows").alias("_rows"))
-        .select(*group, "_stretch", rows_before(group, "_stretch").alias("_start"))
+        .select(*group, "_stretch", start.alias("_start"))
     )
     starts = blocks.join(stretches, [*group, "_stretch"], "left").select(
         *group, "_block", (F.col("_start") + rows_before([*group, "_stretch"], "_block")).alias("_start")

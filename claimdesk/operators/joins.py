@@ -60,6 +60,7 @@ def lookup(
     spread_by: str = "row_no",
     null_safe: bool = False,
     measure: bool = True,
+    may_broadcast: bool = True,
     skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Joins rows to a table that has one row, or a few, for each key.
@@ -67,12 +68,12 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``spread_by`` names a column that varies
     among the rows of one key; spreading by value rather than at random lets Spark redo a lost task
     safely. With ``null_safe``, null keys match each other. Pass ``measure=False`` for a table that
-    is `measured` already. If the rows are costly to compute, ``skewed_like`` may give a cheaper frame
-    in which to look for their frequent keys.
+    is `measured` already, and ``may_broadcast=False`` for one that is far larger than its inputs. If
+    the rows are costly to compute, ``skewed_like`` may give a cheaper frame with their frequent keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    table = measured(table) if measure else table
-    if _fits_broadcast(table):
+    table = measured(table) if measure and may_broadcast else table
+    if may_broadcast and _fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, null_safe)
     table = table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     fingerprint = F.xxhash64(*keys)

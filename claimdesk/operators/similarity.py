@@ -45,8 +45,8 @@ def near_pairs(probes: DataFrame, known: DataFrame, crowded_above: int = CROWDED
         buckets = known.where(F.length("open") > MAX_DISTANCE).groupBy("signature").count()
         crowded = stored(buckets.where(F.col("count") > crowded_above).select("signature"))
         roomy = lookup(known, crowded, "signature", "anti", spread_by="known", measure=False)
-        # Spark sizes a table before its explosion, so without the hint it might broadcast the signatures.
-        candidates.append(probes.drop("open").join(roomy.drop("open").hint("merge"), "signature"))
+        asking, answering = probes.drop("open"), roomy.drop("open")
+        candidates.append(lookup(asking, answering, "signature", "inner", spread_by="probe", may_broadcast=False))
         if crowded.isEmpty():
             break
         probes = stored(lookup(probes, crowded, "signature", "semi", spread_by="probe", measure=False))

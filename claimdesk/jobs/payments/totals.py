@@ -17,9 +17,24 @@ from claimdesk.session import literal_rows
 TOTALS = {"amount": "total_amount", "own_value": "total_own", "coinsurer_value": "total_coinsurer"}
 
 
-def prove_control_totals(run: Run, table: str, payments: DataFrame) -> DataFrame:
-    """Saves the one row of control totals, and reports it if the parts miss the whole."""
-    sums = payments.agg(*(total(money(cell)).alias(name) for cell, name in TOTALS.items()))
+def money_rows(payments: DataFrame) -> DataFrame:
+    """What the totals are made of: line, finance month, the money cells and the number of ``records``."""
+    return payments.select(
+        "line_name",
+        F.month(day("finance_date")).alias("finance_month"),
+        *(money(cell).alias(cell) for cell in TOTALS),
+        F.col("amount").isNotNull().cast("bigint").alias("records"),
+    )
+
+
+def summed(rows: DataFrame) -> DataFrame:
+    """`money_rows` added up by line and month, so that one scan can feed all the totals."""
+    return rows.groupBy("line_name", "finance_month").agg(*(total(name).alias(name) for name in (*TOTALS, "records")))
+
+
+def prove_control_totals(run: Run, table: str, rows: DataFrame) -> DataFrame:
+    """Saves the one row of control totals of `money_rows`, and reports it if the parts miss the whole."""
+    sums = rows.agg(*(total(cell).alias(name) for cell, name in TOTALS.items()))
     computed = (F.col("total_own") + F.col("total_coinsurer")).cast(TOTAL)
     proof = sums.withColumns({"total_computed": computed, "is_valid": computed == F.col("total_amount")})
     saved = run.save(table, proof)
@@ -27,22 +42,22 @@ def prove_control_totals(run: Run, table: str, payments: DataFrame) -> DataFrame
     return saved
 
 
-def save_month_pivots(run: Run, payments: DataFrame) -> DataFrame:
+def save_month_pivots(run: Run, rows: DataFrame) -> DataFrame:
     measures = {
-        "VALOR MOVIMIENTO": truncated(total(money("amount"))),
-        "CANTIDAD REGISTROS": F.count("amount").cast(TOTAL),
-        "VALOR PROPIO": total(money("own_value")),
-        "VALOR COASEGURADORA": total(money("coinsurer_value")),
+        "VALOR MOVIMIENTO": truncated(total("amount")),
+        "CANTIDAD REGISTROS": total("records"),
+        "VALOR PROPIO": total("own_value"),
+        "VALOR COASEGURADORA": total("coinsurer_value"),
     }
-    cells = month_cells(payments, F.month(day("finance_date")), measures)
+    cells = month_cells(rows, F.col("finance_month"), measures)
     return save_pivots(run, "payment_pivots", cells, list(measures))
 
 
-def save_share_totals(run: Run, payments: DataFrame) -> DataFrame:
+def save_share_totals(run: Run, rows: DataFrame) -> DataFrame:
     lines = (
-        payments.where(F.col("line_name").isNotNull())
+        rows.where(F.col("line_name").isNotNull())
         .groupBy("line_name")
-        .agg(total(money("own_value")).alias("own"), total(money("coinsurer_value")).alias("coinsurer"))
+        .agg(total("own_value").alias("own"), total("coinsurer_value").alias("coinsurer"))
     )
     blank_total = literal_rows(run.spark, [(CURRENT_TOTAL, True)], "line_name string, is_total boolean")
     table = (
@@ -56,16 +71,16 @@ def save_share_totals(run: Run, payments: DataFrame) -> DataFrame:
 def payments_control_totals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Proves to the cent that all payments equal the insurer's plus the co-insurers' money."""
     run = Run(spark, input_dir, output_dir)
-    return prove_control_totals(run, "payment_control_totals", run.read("claim_payments"))
+    return prove_control_totals(run, "payment_control_totals", money_rows(run.read("claim_payments")))
 
 
 def payments_month_pivots(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Saves amounts, counts and both parties' money by line of business and finance month."""
     run = Run(spark, input_dir, output_dir)
-    return save_month_pivots(run, run.read("claim_payments"))
+    return save_month_pivots(run, money_rows(run.read("claim_payments")))
 
 
 def payments_share_totals(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Saves the insurer's and the co-insurers' money by line of business, with a total row."""
     run = Run(spark, input_dir, output_dir)
-    return save_share_totals(run, run.read("claim_payments"))
+    return save_share_totals(run, money_rows(run.read("claim_payments")))

@@ -33,12 +33,12 @@ _OUTCOME = (
 
 
 class Desk(NamedTuple):
-    """A desk's table, working copy and saved pivots; ``verdict`` is the column of its gate that decides."""
+    """A desk's table, working copy and saved pivots; ``agreement`` is the column of its gate that decides."""
 
     table: str
     copy: Callable[[DataFrame, Period], DataFrame]
     gate: Callable[[Run, DataFrame, DataFrame, Period], DataFrame]
-    verdict: str
+    agreement: str
     publish: Callable[[Run, DataFrame], DataFrame]
     pivots: str
 
@@ -104,7 +104,7 @@ def _roll_month(run: Run, name: str, sheet: DataFrame, period: Period) -> tuple:
         copy_rows = copy.count()
 
     if previous_book in sizes:
-        unequal = desk.gate(run, copy, books, period).where(~F.col(desk.verdict)).count()
+        unequal = desk.gate(run, copy, books, period).where(~F.col(desk.agreement)).count()
     else:
         previous_book, unequal = None, 0
         desk.publish(run, copy)

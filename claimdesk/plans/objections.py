@@ -9,7 +9,7 @@ from claimdesk.jobs.coinsurance.checks import terms_findings, value_rules
 from claimdesk.jobs.objections.checks import cell_rules, conditional_rules, prescription_rule, shared_rules
 from claimdesk.jobs.objections.tables import CUTOFF, START, gate_count_pivot, save_objections_copy
 from claimdesk.jobs.payments.checks import bank_findings
-from claimdesk.jobs.payments.totals import prove_control_totals
+from claimdesk.jobs.payments.totals import money_rows, prove_control_totals
 from claimdesk.jobs.run import Run
 from claimdesk.operators.rules import check
 from claimdesk.plans.steps import Steps
@@ -50,7 +50,9 @@ def objections_month_close(
             payments_bank_check=lambda: bank_findings(copy, lists),
         ),
         steps.saving("objections_count_gate", lambda: gate_count_pivot(run, copy, archive, period)),
-        steps.saving("payments_control_totals", lambda: prove_control_totals(run, "objections_control_totals", copy)),
+        steps.saving(
+            "payments_control_totals", lambda: prove_control_totals(run, "objections_control_totals", money_rows(copy))
+        ),
         steps.saving("objections_snapshot", lambda: copy),
     )
     if with_shared_rules:

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdesk.functions.dates import Period
 from claimdesk.jobs.coinsurance.checks import terms_findings, value_rules
 from claimdesk.jobs.payments.base import CUTOFF, START, save_payment_base
 from claimdesk.jobs.payments.checks import bank_findings, payment_rules
-from claimdesk.jobs.payments.totals import prove_control_totals, save_month_pivots, save_share_totals
+from claimdesk.jobs.payments.totals import (
+    money_rows,
+    prove_control_totals,
+    save_month_pivots,
+    save_share_totals,
+    summed,
+)
 from claimdesk.jobs.run import Run
 from claimdesk.jobs.sequence.checkpoint import advance_payment_checkpoint
 from claimdesk.plans.steps import Steps
@@ -41,9 +49,12 @@ def payments_month_close(
             payments_bank_check=lambda: bank_findings(base, lists),
         ),
         steps.saving("payments_sequence_gaps", lambda: advance_payment_checkpoint(run, base, ledger, lists, month)),
-        steps.saving("payments_month_pivots", lambda: save_month_pivots(run, base)),
-        steps.saving("payments_control_totals", lambda: prove_control_totals(run, "payment_control_totals", base)),
-        steps.saving("payments_share_totals", lambda: save_share_totals(run, base)),
+        steps.sharing(
+            summed(money_rows(base)),
+            payments_month_pivots=partial(save_month_pivots, run),
+            payments_control_totals=partial(prove_control_totals, run, "payment_control_totals"),
+            payments_share_totals=partial(save_share_totals, run),
+        ),
         steps.saving("payments_consolidate", lambda: base),
     )
     return steps.summary()

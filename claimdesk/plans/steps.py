@@ -34,6 +34,16 @@ class Steps:
         """A step that saves its own result and returns it as read back."""
         return partial(self._once, [step], lambda: {step: save().count()})
 
+    def sharing(self, common: DataFrame, **steps: Callable[[DataFrame], DataFrame]) -> Action:
+        """Steps like `saving` that all start from one small table, which is computed only once."""
+
+        def save_all() -> dict[str, int]:
+            table = stored(common)
+            counts = (partial(lambda save: save(table).count(), save) for save in steps.values())
+            return dict(zip(steps, side_by_side(self.run.spark, counts)))
+
+        return partial(self._once, list(steps), save_all)
+
     def reporting(self, step: str, find: Callable[[], DataFrame]) -> Action:
         """A step whose findings go to the inconsistency report."""
         return self.saving(step, lambda: self.run.append(step, find()))

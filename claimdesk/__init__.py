@@ -1,3 +1,3 @@
 """Checks, reconciliations and month-end jobs for an insurer's claim sheets, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

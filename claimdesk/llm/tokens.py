@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -17,11 +18,16 @@ from claimdesk.llm.expressions import valid_text
 from claimdesk.llm.tables import spread
 
 _ID = np.dtype("<u4")
-_PORTION_BYTES = 32 << 20
+_IDS = pa.list_(pa.uint32())
+_PORTION_BYTES = 16 << 20
 _WORDS_AT_ONCE = 1 << 18
-_WORDS_PER_CALL = 256
-_SEPARATOR = "\x01"
-_PROBE = " It's  12 words,\tor\r\n\nso \x0b( ́É ) \x0c"
+_WORDS_PER_CALL = 4096
+
+# The letters of Latin-1. Each is a letter in every Unicode version and never combines with its neighbour.
+_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha() and letter not in "ªµº")
+_PLAIN_WORD = rf"\A(?P<stem>[{_LETTERS}]+)(?P<rest>[.,;:!?#$%&*]*)\z"
+# Made up to hold everything that tokenizing word by word relies on.
+_PROBE = f" It's  12 Words,\tor\r\n\nso?! \x0b( ́É ) camelCase.,;:!?#$%&* {_LETTERS} \x0c"
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
@@ -59,7 +65,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
 
 
 class Encoder:
-    """Gives exactly a tokenizer's ids. If it ignores white space, each distinct word is tokenized only once."""
+    """Gives exactly a tokenizer's ids, at a fraction of the cost if it treats every word on its own.
+
+    Each distinct word is then tokenized once. A run of plain letters is one pre-token whose form
+    follows from its letters, so it goes straight to the tokenizer's model. A probe text tells
+    whether these shortcuts hold; if not, every text is tokenized whole.
+    """
 
     def __init__(self, definition: str) -> None:
         # A task has one core.
@@ -67,17 +78,21 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._separator = self._ids(_SEPARATOR)
-        apart = list(chain.from_iterable(map(self._ids, _PROBE.split())))
-        self._by_word = len(self._separator) == 1 and self._ids(_PROBE).tolist() == apart
+        self._letter_forms = {ord(letter): self._form(letter) for letter in _LETTERS}
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        ((_, probed, _),) = self._word_by_word(pa.array([_PROBE]))
+        self._by_word = probed.tolist() == self._whole([_PROBE])[0] and all(map(_is_marker, added))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For runs of texts: the first one's place, all their ids, and the bounds of each within those."""
-        if not self._by_word:
-            for place, text in enumerate(texts):
-                ids = self._ids(text.as_py())
-                yield place, ids, np.array([0, len(ids)])
-            return
+        return self._word_by_word(texts) if self._by_word else self._text_by_text(texts)
+
+    def _text_by_text(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        for place, text in enumerate(texts):
+            (ids,) = self._whole([text.as_py()])
+            yield place, np.array(ids, _ID), np.array([0, len(ids)])
+
+    def _word_by_word(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         words = split_words(texts)
         places, distinct = words.encoded()
         spellings = self._spellings(distinct)
@@ -87,19 +102,37 @@ class Encoder:
             yield first, spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[bounds - bounds[0]].astype(np.int64)
 
     def _spellings(self, words: pa.Array) -> pa.ListArray:
-        """Each word's ids. A call costs more than a word does, so many are sent at once, between separators."""
-        ids, lengths = [np.empty(0, _ID)], [np.empty(0, np.int64)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            group = words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
-            joined = self._ids(f" {_SEPARATOR} ".join([*group, ""]))
-            ends = np.flatnonzero(joined == self._separator)
-            if len(ends) == len(group):
-                ids.append(np.delete(joined, ends))
-                lengths.append(np.diff(ends, prepend=-1) - 1)
-            else:
-                ids.extend(map(self._ids, group))
-                lengths.append([len(spelling) for spelling in ids[-len(group) :]])
-        return pa.ListArray.from_arrays(bounds_of(np.concatenate(lengths)), np.concatenate(ids))
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID)
+        """Each word's ids: those of its plain stem, if it has one, and then those of the rest."""
+        stems, rests = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        forms = _once_each(stems.fill_null(""), self._forms, pa.string())
+        halves = [_once_each(forms, self._modelled, _IDS), _once_each(pc.coalesce(rests, words), self._whole, _IDS)]
+        in_turn = pa.concat_arrays(halves).take(np.arange(2 * len(words)).reshape(2, -1).T.ravel())
+        return pa.ListArray.from_arrays(in_turn.offsets.to_numpy()[::2], in_turn.values)
+
+    def _form(self, letter: str) -> str:
+        """The letter as the model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        form = letter if normalizer is None else normalizer.normalize_str(letter)
+        return form if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(form))
+
+    def _forms(self, stems: list[str]) -> list[str]:
+        return [stem.translate(self._letter_forms) for stem in stems]
+
+    def _modelled(self, forms: list[str]) -> list[list[int]]:
+        return [[token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, forms)]
+
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _is_marker(token: str) -> bool:
+    """Whether an added token can neither lie within a plain word nor reach across two words."""
+    return re.fullmatch(r"[<\[]\S*", token) is not None
+
+
+def _once_each(texts: pa.Array, convert: Callable[[list[str]], list], kind: pa.DataType) -> pa.Array:
+    """Converts each distinct text once, a few at a time, so that only Arrow holds them all."""
+    encoded = texts.dictionary_encode()
+    firsts = range(0, len(encoded.dictionary) + 1, _WORDS_PER_CALL)
+    groups = (encoded.dictionary.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False) for first in firsts)
+    return pa.concat_arrays([pa.array(convert(group.tolist()), kind) for group in groups]).take(encoded.indices)

@@ -49,7 +49,9 @@ def sequences_of(plan):
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.text(st.sampled_from("aAΣİ's1.\x01́\xa0\x1c \n\x0b") | st.characters(codec="utf-8")), min_size=1))
+@given(
+    st.lists(st.text(st.sampled_from("aAÉßÿΣİ's1.!\x01́\xa0\x1c \n\x0b") | st.characters(codec="utf-8")), min_size=1)
+)
 def test_tokenizing_by_word_gives_the_tokenizers_ids(texts):
     tokenizer, encoder = tokenizer_and_encoder(PACKING_TOKENIZER)
     (_, ids, bounds), *further_runs = encoder.encode(pa.array(texts))
@@ -91,7 +93,9 @@ def test_sequences_give_back_every_document(request, session, name):
     pieces = token_pieces(with_clashing_columns(documents(spark, rows)), tokenizer_file(name), 64, 1)
     packed = pack_pieces(pieces.withColumns({"number": pieces["piece"], "offset": pieces["piece"]}), 64)
     found = packed.collect()
-    assert bag([row[:5] for row in found]) == bag([(at, *own) for at, text in rows for own in pieces_of(text, 64, name)])
+    assert bag([row[:5] for row in found]) == bag(
+        [(at, *own) for at, text in rows for own in pieces_of(text, 64, name)]
+    )
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert len(sequences) == filled_sequences(found, 64)
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in found)

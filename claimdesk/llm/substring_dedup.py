@@ -5,8 +5,8 @@ Streaming every document past every shard would take quadratic time, so shards a
 1. A window's anchor is its word n-gram of lowest hash. Neighbouring windows that share one form an
    excerpt, and equal windows always have equal anchors. An anchor that occurs once is not followed up.
 2. Equal excerpts are folded into one with its number of copies, so a passage that is in a third of
-   all documents is searched once. An anchor with too many different excerpts for one shard is
-   split, by making each of their windows an excerpt and its own anchor.
+   all documents is searched once. An anchor with more different excerpts than a shard holds, or than a
+   task's even share, is split by making each of their windows an excerpt and its own anchor.
 3. Excerpts are shuffled by anchor into shards of bounded size. Each shard is indexed, its excerpts
    are streamed through the index, and their matches of a window or more are reported.
 4. The matches go back to every copy and are merged into spans per document.
@@ -36,6 +36,7 @@ WINDOW = 35
 SHARD_EXCERPTS = 10_000
 
 _PORTION_BYTES = 4 << 20
+_EXCERPTS_WORTH_SPLITTING = 256
 _CONTENT = ["anchor", "digest"]
 _SPAN = ("first_word", "end_word", "first_byte", "end_byte")
 
@@ -61,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, shard_excerp
     spans = spans.withColumn("spans", _merged(F.col("spans")))
 
     removed = F.coalesce("spans", F.array())
-    # This join reuses the shuffle of the rows that fetched the excerpts, so texts cross the network once.
+    # If the caller keeps all columns, this join reuses the shuffle of the rows that fetched the excerpts.
     return unpacked(
         rows.join(spans, DOCUMENT_KEY, "left"),
         "row",
@@ -71,12 +72,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, shard_excerp
     )
 
 
-def _excerpts_to_search(rows: DataFrame, window: int, most: int) -> tuple[DataFrame, DataFrame]:
+def _excerpts_to_search(rows: DataFrame, window: int, shard_excerpts: int) -> tuple[DataFrame, DataFrame]:
     """All occurrences of the excerpts that may hold a repeat, and one occurrence of each of them."""
     texts = rows.select(*DOCUMENT_KEY, text_or_empty("row.text").alias("text"))
     whole = spread(texts).withColumns({"word": F.lit(0), "byte": F.lit(0)})
     occurrences = _with_shared_anchor(_cut(whole, window, max(window // 3, 1)))
     excerpts = materialised(_folded(occurrences))
+    most = min(shard_excerpts, max(excerpts.count() // shuffle_partitions(rows), _EXCERPTS_WORTH_SPLITTING))
     crowded = excerpts.groupBy("anchor").count().where(F.col("count") > most).select("anchor")
     if crowded.isEmpty():
         return occurrences, excerpts

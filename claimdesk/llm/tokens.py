@@ -27,7 +27,7 @@ _WORDS_PER_CALL = 4096
 _LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha() and letter not in "ªµº")
 _PLAIN_WORD = rf"\A(?P<stem>[{_LETTERS}]+)(?P<rest>[.,;:!?#$%&*]*)\z"
 # Made up to hold everything that tokenizing word by word relies on.
-_PROBE = f" It's  12 Words,\tor\r\n\nso?! \x0b( ́É ) camelCase.,;:!?#$%&* {_LETTERS} \x0c"
+_PROBE = f" It's  12 Words,\tor\r\n\nso?! \x0b( \u0301E\u0301 ) camelCase.,;:!?#$%&* {_LETTERS} \x0c"
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:

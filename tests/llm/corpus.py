@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "One TWO three",
     "1234 5678 !!!",
     "no\xa0break em\x85next \x00 \x01 \x1c",
-    "ÉCOLE İstanbul ΟΔΟΣ é ́ 😀 漢字 <|endoftext|> ▁",
+    "ÉCOLE İstanbul ΟΔΟΣ e\u0301 \u0301 😀 漢字 <|endoftext|> ▁",
     "a\nb\na\n \n \na\r\n#*$%&|<>",
     "la " * 120,
     "x" * 3000,

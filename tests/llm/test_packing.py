@@ -50,7 +50,9 @@ def sequences_of(plan):
 
 @settings(deadline=None, max_examples=150)
 @given(
-    st.lists(st.text(st.sampled_from("aAÉßÿΣİ's1.!\x01́\xa0\x1c \n\x0b") | st.characters(codec="utf-8")), min_size=1)
+    st.lists(
+        st.text(st.sampled_from("aAÉßÿΣİ's1.!\x01\u0301\xa0\x1c \n\x0b") | st.characters(codec="utf-8")), min_size=1
+    )
 )
 def test_tokenizing_by_word_gives_the_tokenizers_ids(texts):
     tokenizer, encoder = tokenizer_and_encoder(PACKING_TOKENIZER)

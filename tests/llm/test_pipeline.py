@@ -3,8 +3,9 @@
 import pyarrow as pa
 
 import corpus_pipeline
-from claimdesk.llm.tables import materialised
+from claimdesk.llm.tables import materialised, read_corpus
 from tests.llm.corpus import documents, prose, with_clashing_columns, with_odd_rows, words, write_table
+from tests.plans import exchanges
 from tests.tables import bag
 
 LABELS = {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}
@@ -46,6 +47,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sum(row.length for row in packed) > sum(len(words(row.text)) for row in mixed)
 
 
+def test_cutting_passages_shuffles_the_texts_once(large_spark, sample_dir):
+    docs = read_corpus(large_spark, sample_dir, "documents")
+    shuffles = exchanges(corpus_pipeline.cut_repeated_passages(large_spark, docs, sample_dir))
+    assert [rows for _, rows in shuffles].count(docs.count()) == 1
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_table(tmp_path, "documents", DOCUMENTS, [])
     write_table(tmp_path, "labels", LABELS, [])

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimdesk.functions.text import quoted
 from claimdesk.llm.expressions import WORD_CHARACTER
 from claimdesk.llm.jobs import SEQUENCE_TOKENS, training_pieces
 from claimdesk.llm.mixing import mix_sources
@@ -43,18 +44,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts repeated passages out, recounts ``n_chars`` and drops the documents that lose all their words."""
-    others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("others")
-    cleaned = remove_repeated_passages(docs.select("doc_id", "text", others))
+    cleaned = remove_repeated_passages(_only_showing(docs, "doc_id", "text", "n_chars"))
     untouched = F.col("n_removed") == 0
-    n_chars = F.when(untouched, F.col("others.n_chars")).otherwise(F.length("text"))
     left = cleaned.where(untouched | F.col("text").rlike(WORD_CHARACTER))
-    return unpacked(left, "others", text=F.col("text"), n_chars=n_chars)
+    return _restored(left.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draws one shuffled epoch in which small sources weigh more; a copy keeps its document's id."""
-    others = F.struct("*").withField("text", F.lit(None).cast("string")).alias("others")
-    return unpacked(mix_sources(docs.select("doc_id", "source", "text", others)), "others", text=F.col("text"))
+    return _restored(mix_sources(_only_showing(docs, "doc_id", "text", "source")), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +60,17 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return pack_pieces(training_pieces(docs), SEQUENCE_TOKENS)
 
 
+def _only_showing(docs: DataFrame, *names: str) -> DataFrame:
+    """The named columns, and the others in a struct, where no result of an operator can replace them."""
+    return docs.select(*names, F.struct(*map(quoted, docs.drop(*names).columns)).alias("others"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Exactly the columns of ``docs``, from rows that went through `_only_showing`."""
+    hidden = rows.schema["others"].dataType.names
+    return rows.select(*(F.col("others")[name].alias(name) if name in hidden else name for name in docs.columns))
+
+
 STAGES = [
     ("quality_rules", keep_good_documents),
     ("simhash_near_dedup", drop_near_duplicates),

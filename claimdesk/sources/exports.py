@@ -27,7 +27,7 @@ def read_lines(spark: SparkSession, path: str, cells: Sequence[str], delimiter:
     and ``rows_before_in_folder`` count the lines of the earlier files, less one header each.
     """
     reader = spark.read.schema(StructType([StructField(name, StringType()) for name in cells]))
-    lines = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv").csv(
+    lines = reader.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]").csv(
         path, sep=delimiter, encoding=encoding, escape='"', multiLine=True
     )
     # One task reads a file from top to bottom, so the ids count its lines. Storing fixes them.
@@ -63,7 +63,7 @@ def import_sheets(
 ) -> DataFrame:
     """The declared table, stacked from the CSV sheets under ``path``.
 
-    A file's name, less ``.csv``, is its rows' sheet, book, year or list, and its folder is their
+    A file's name, less ``.csv`` in any case, is its rows' sheet, book, year or list, and its folder is their
     bank. Line 1 is a header and is dropped, except for the tables that keep raw lines. ``row_no`` is
     the sheet row and runs on from one file to the next in the order of their paths.
     """
@@ -76,7 +76,7 @@ def import_sheets(
 
     file_name = _path_part(-1)
     origin = {"file_name": file_name, "bank": _path_part(-2)}
-    origin |= dict.fromkeys(_NAMED_BY_FILE, F.regexp_replace(file_name, r"\.csv\z", ""))
+    origin |= dict.fromkeys(_NAMED_BY_FILE, F.regexp_replace(file_name, r"(?i)\.csv\z", ""))
     days = {field.name: day(field.name) for field in schema if field.dataType == DateType()}
     return conform(lines.withColumns(origin | days).select(*schema.names), schema, table)
 

@@ -54,6 +54,13 @@ def test_a_workbooks_rows_are_numbered_through_the_files_of_each_sheet(spark, tm
     assert bag(saved) == bag([*(("CASOS NUEVOS", *row) for row in first_sheet), ("OGDS", 2, "#1", "2")])
 
 
+def test_no_sheet_is_skipped_for_the_case_of_its_file_ending(spark, tmp_path):
+    for name in ("A.csv", "B.CSV", "C.Csv", "notes.txt"):
+        save_sheet(tmp_path / name, [["header"], [name]])
+    rows = import_sheets(spark, str(tmp_path), "claim_intake").select("row_no", "sheet", "claim_no")
+    assert bag(rows) == bag([(2, "A", "A.csv"), (3, "B", "B.CSV"), (4, "C", "C.Csv")])
+
+
 def test_raw_exports_keep_every_line(spark, tmp_path):
     save_sheet(tmp_path / "audit.csv", [["", "title"], ["", ""], ["", "two\nlines"], ["", "last"]])
     lines = import_sheets(spark, str(tmp_path), "invoice_report").select("file_name", "line_no", "col_b")

@@ -14,12 +14,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimdesk.llm.batches import in_portions
 from claimdesk.llm.expressions import valid_text
-from claimdesk.llm.tables import spread, unpacked
+from claimdesk.llm.tables import highest_of_each, spread, unpacked
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 1000
@@ -59,8 +59,7 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), valid_text())
     counts = spread(labelled).mapInArrow(count, "lang string, gram long, count long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    best = totals.withColumn("rank", place).where(F.col("rank") <= size)
+    best = highest_of_each(totals, "lang", "count", size, "gram")
     return best.select("lang", "gram", (F.col("rank") - 1).alias("rank"))
 
 

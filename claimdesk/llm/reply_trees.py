@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimdesk.llm.tables import materialised
+from claimdesk.llm.tables import highest_of_each, materialised
 from claimdesk.operators.joins import lookup
 
 
@@ -41,12 +41,9 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
 
     rooted = jumps[-1].where(F.col("up").isNull())
     leaves = rooted.join(jumps[0].select(F.col("up").alias("node")).distinct(), "node", "anti")
-    order = Window.partitionBy("node.conv_id").orderBy(F.desc("branch_score"), "node.message_id")
-    paths = (
-        leaves.withColumn("branch_score", F.col("total") / F.col("depth"))
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= branches)
-        .select((F.col("rank") - 1).alias("branch"), "branch_score", "node", (F.col("depth") - 1).alias("place"))
+    scored = leaves.withColumn("branch_score", F.col("total") / F.col("depth"))
+    paths = highest_of_each(scored, "node.conv_id", "branch_score", branches, "node.message_id").select(
+        (F.col("rank") - 1).alias("branch"), "branch_score", "node", (F.col("depth") - 1).alias("place")
     )
     for level in reversed(range(len(jumps) - 1)):
         above = F.struct(F.col("up").alias("node"), (F.col("place") - 2**level).alias("place"))

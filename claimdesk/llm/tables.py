@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimdesk.operators.joins import input_bytes
+from claimdesk.session import shuffle_partitions
 from claimdesk.sinks.scratch import stored
 from claimdesk.sources.tables import conform, table_path
 
@@ -21,6 +22,7 @@ SCHEMAS = {
 DOCUMENT_KEY = ["key", "key_check"]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RANKS_CUT_BEFORE_SHUFFLING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _BYTES_WORTH_A_TASK = 1 << 20
 _BYTES_OF_A_ROW_GROUP = 4 << 20
 
@@ -54,6 +56,21 @@ def numbered(frame: DataFrame, name: str) -> DataFrame:
     return materialised(frame.withColumn(name, F.monotonically_increasing_id()))
 
 
+def highest_of_each(rows: DataFrame, group: str, value: str, count: int, identifier: str) -> DataFrame:
+    """Each group's ``count`` rows of highest value, with their ``rank`` from 1; the lower identifier wins a tie.
+
+    No task sees a whole group. Spark sees to that for a small count; a larger one is first taken from shards.
+    """
+
+    def highest(frame: DataFrame, *parts: str | Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*parts).orderBy(F.desc(value), identifier))
+        return frame.withColumn("rank", rank).where(F.col("rank") <= count)
+
+    if count > int(rows.sparkSession.conf.get(_RANKS_CUT_BEFORE_SHUFFLING)):
+        rows = highest(rows, group, F.pmod(F.xxhash64(identifier), F.lit(shuffle_partitions(rows))))
+    return highest(rows, group)
+
+
 def document_key() -> list[Column]:
     """The `DOCUMENT_KEY`: 96 bits, never null, that tell documents apart even if ids are null or repeated."""
     return [F.xxhash64("doc_id", "text").alias("key"), F.hash("doc_id", "text").alias("key_check")]

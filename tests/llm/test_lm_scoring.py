@@ -1,6 +1,7 @@
 """Lattice sums equal an enumeration of all segmentations, and document scores a direct sum."""
 
 import math
+import struct
 import zlib
 from collections import Counter
 from statistics import mean
@@ -56,6 +57,20 @@ def test_the_lattice_sums_over_all_segmentations(batch):
     assert lattice.expected_uses(WEIGHTS, np.arange(1, len(batch) + 1)) == pytest.approx(uses)
 
 
+def test_the_scores_of_a_unigram_vocabulary_weigh_the_segmentations(spark, tmp_path):
+    def entry(piece, score, kind=1):
+        fields = b"\x0a%c%s\x15%s\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", score), kind)
+        return b"\x0a%c%s" % (len(fields), fields)
+
+    # A made-up SentencePiece model, written out as its protocol buffer. Kind 2 is the unknown piece.
+    chances = {"▁": 0.1, "a": 0.2, "b": 0.15, "▁a": 0.25, "ab": 0.3, "z": 1e-9}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(entry("<unk>", 0, 2) + b"".join(entry(piece, math.log(p)) for piece, p in chances.items()))
+    found = score_documents(documents(spark, [(1, "AB")]), str(path), adaptation_steps=0).first()
+    word, end = 0.1 * 0.2 * 0.15 + 0.25 * 0.15 + 0.1 * 0.3, 1e-9
+    assert found.score == pytest.approx(math.log10(word * end))
+
+
 @pytest.mark.parametrize(("session", "broadcast_bytes"), [("spark", 1 << 20), ("large_spark", 300)])
 def test_scores_equal_direct_sums_whichever_words_are_broadcast(request, session, broadcast_bytes):
     spark, path = request.getfixturevalue(session), tokenizer_file(SCORING_VOCABULARY)

@@ -3,11 +3,12 @@
 A unit vector ``u`` is rounded to integer codes times a step, and the length ``e`` of what rounding
 lost is kept. By Cauchy-Schwarz, the product of two rounded vectors is within ``e1 + e2 + e1 * e2`` of
 their cosine. Tiles of codes are multiplied pair by pair, and only vectors that this bound cannot
-rule out are fetched in full, where their undecided pairs are recomputed in double precision.
+rule out are fetched in full. The pairs that it can neither rule out nor in are then recomputed in
+double precision.
 
-Equal vectors are compared once, and a task reports counts and stars rather than pairs, so memory
-and results stay linear however large a group is. The tile products grow with the square of the
-number of distinct vectors, which is the price of missing no link.
+Equal vectors are compared once. Links stay a matrix of bits, from which a task takes counts and a
+spanning forest, so the pairs of a large group are never listed. The tile products grow with the
+square of the number of distinct vectors, which is the price of missing no link.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ TILE_SIZE = 4096
 
 _LEVELS = 127
 _LINES_AT_ONCE = 128
+# A tile is one row, so wide vectors get smaller tiles: about 16 MB in double precision.
+_TILE_NUMBERS = 1 << 21
 # Covers the rounding of the bound's own single-precision arithmetic, which is under 2e-7.
 _SLACK = 1e-6
 _SIDES = ("left", "right")
@@ -44,6 +47,14 @@ class Quantised(NamedTuple):
     errors: np.ndarray
 
 
+class Screened(NamedTuple):
+    """For some left rows, the ``lines``, which right rows may reach the threshold and which must."""
+
+    lines: np.ndarray
+    possible: np.ndarray
+    certain: np.ndarray
+
+
 def embedding_groups(vectors: DataFrame, threshold: float = THRESHOLD, *, tile_size: int = TILE_SIZE) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row, linking ``embedding``s at a cosine of ``threshold``.
 
@@ -83,26 +94,34 @@ def quantise(units: np.ndarray) -> Quantised:
     return Quantised(codes, steps, np.linalg.norm(units - codes * steps[:, None], axis=1))
 
 
-def undecided(left: Quantised, right: Quantised, threshold: float, same: bool) -> Iterator[tuple[int, np.ndarray]]:
-    """Each left row with the right rows whose cosine may reach the threshold; later ones if both are the ``same``."""
+def screened(left: Quantised, right: Quantised, threshold: float, same: bool) -> Iterator[Screened]:
+    """What the codes tell about two tiles, in blocks of left rows; only later right rows if both are the ``same``."""
     # Sums of products of codes are whole numbers that these types hold exactly, and BLAS is fast on them.
     exact = np.float32 if left.codes.shape[1] * _LEVELS**2 < 1 << 24 else np.float64
     columns, steps = right.codes.T.astype(exact), right.steps.astype(exact)
     for first in range(0, len(left.codes), _LINES_AT_ONCE):
-        lines = slice(first, first + _LINES_AT_ONCE)
-        products = left.codes[lines].astype(exact) @ columns
+        block = slice(first, first + _LINES_AT_ONCE)
+        products = left.codes[block].astype(exact) @ columns
         products *= steps
         if same:
             products[np.tri(*products.shape, first, dtype=bool)] = -np.inf
-        at_best = _ceiling(products.max(axis=1) * left.steps[lines], left.errors[lines], right.errors.max())
-        for line in first + np.flatnonzero(at_best >= threshold):
-            ceilings = _ceiling(products[line - first] * left.steps[line], left.errors[line], right.errors)
-            if len(possible := np.flatnonzero(ceilings >= threshold)):
-                yield line, possible
+        at_best = products.max(axis=1) * left.steps[block] + _margin(left.errors[block], right.errors.max())
+        if len(lines := first + np.flatnonzero(at_best >= threshold)):
+            excess = products[lines - first] * left.steps[lines, None] - threshold
+            margin = _margin(left.errors[lines, None], right.errors)
+            yield Screened(lines, excess >= -margin, excess >= margin)
+
+
+def spanning_links(linked: np.ndarray, lines: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
+    """Few edges with the components of a matrix of links: each column to a line, and lines that share a column."""
+    reached, weights = linked.any(axis=0), linked.astype(np.float32)
+    one, other = np.nonzero(np.triu(weights @ weights.T, 1))
+    parents = np.concatenate((linked.argmax(axis=0)[reached], one))
+    return pa.record_batch({"node": np.concatenate((columns[reached], lines[other])), "parent": lines[parents]})
 
 
-def _ceiling(estimate: np.ndarray, error: np.ndarray, other_error: np.ndarray) -> np.ndarray:
-    return estimate + error + other_error + error * other_error + _SLACK
+def _margin(error: np.ndarray, other_error: np.ndarray) -> np.ndarray:
+    return error * (1 + other_error) + (other_error + _SLACK)
 
 
 def _is_usable(vector: Column) -> Column:
@@ -113,7 +132,7 @@ def _is_usable(vector: Column) -> Column:
 def _links(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """Rows that give a ``node`` either a ``parent`` in its component or a number of further ``partners``."""
     rows = nodes.withColumn("cell", F.size("embedding"))
-    counts = tile_counts(rows, tile_size)
+    counts = tile_counts(rows, F.least(F.lit(tile_size), F.ceil(_TILE_NUMBERS / F.col("cell"))))
     tiles = tiled(rows, counts, _EXACT)
     added = "codes binary, steps array<double>, errors array<double>"
     tiles = materialised(tiles.mapInArrow(_add_codes, f"{tiles.schema.toDDL()}, {added}"))
@@ -171,25 +190,28 @@ def _screen(batch: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
         left, right, same = tile(pair, "left"), tile(pair, "right"), pair["left"].as_py() == pair["right"].as_py()
         in_left = np.zeros(len(left.steps), bool)
         in_right = in_left if same else np.zeros(len(right.steps), bool)
-        for line, possible in undecided(left, right, threshold, same):
-            in_left[line] = in_right[possible] = True
+        for lines, possible, _ in screened(left, right, threshold, same):
+            in_left[lines] |= possible.any(axis=1)
+            in_right |= possible.any(axis=0)
         rows["left"].append(np.flatnonzero(in_left))
         rows["right"].append(np.flatnonzero(in_right))
-    screened = batch.select(_SIDES)
+    pairs = batch.select(_SIDES)
     for side in _SIDES:
-        screened = screened.append_column(f"{side}_rows", pa.array(rows[side], pa.list_(pa.int64())))
-    return screened.filter([len(found) > 0 for found in rows["left"]])
+        pairs = pairs.append_column(f"{side}_rows", pa.array(rows[side], pa.list_(pa.int64())))
+    return pairs.filter([len(found) > 0 for found in rows["left"]])
 
 
 def _confirmed(
     pair: pa.StructScalar, ids: list[np.ndarray], partners: list[np.ndarray], threshold: float
 ) -> Iterator[pa.RecordBatch]:
-    """The true links between two screened tiles. Adds to ``partners`` the rows that each vector links with."""
+    """Edges that span the true links between two tiles. Adds to ``partners`` the rows that each vector links with."""
     left, right = (_matrix(pair[f"{side}_embedding"]) for side in _SIDES)
     left_copies, right_copies = (pair[f"{side}_copies"].values.to_numpy() for side in _SIDES)
     same = pair["left"].as_py() == pair["right"].as_py()
-    for line, possible in undecided(quantise(left), quantise(right), threshold, same):
-        linked = possible[right[possible] @ left[line] >= threshold]
-        partners[0][line] += right_copies[linked].sum()
-        partners[1][linked] += left_copies[line]
-        yield pa.record_batch({"node": ids[1][linked], "parent": np.full(len(linked), ids[0][line])})
+    for lines, possible, linked in screened(quantise(left), quantise(right), threshold, same):
+        undecided = possible & ~linked
+        for place in np.flatnonzero(undecided.any(axis=1)):
+            linked[place, undecided[place]] = right[undecided[place]] @ left[lines[place]] >= threshold
+        partners[0][lines] += np.einsum("ij,j->i", linked, right_copies)
+        partners[1] += np.einsum("ij,i->j", linked, left_copies[lines])
+        yield spanning_links(linked, ids[0][lines], ids[1])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimdesk.llm.tables import materialised
@@ -16,7 +16,7 @@ from claimdesk.session import shuffle_partitions
 LINKS_AT_ONCE = 500_000
 
 
-def tile_counts(rows: DataFrame, size: int) -> DataFrame:
+def tile_counts(rows: DataFrame, size: int | Column) -> DataFrame:
     """How many ``tiles`` of about ``size`` rows each ``cell`` needs."""
     return materialised(rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias("tiles")))
 
@@ -36,9 +36,11 @@ def tile_pairs(cell_pairs: DataFrame, counts: DataFrame) -> DataFrame:
     lefts = lefts.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     # An explicit count: these few bytes stand for all the work, and adaptive execution would merge them.
     lefts = lefts.repartition(shuffle_partitions(counts), "cell", "tile", "other")
-    first = F.when(F.col("cell") == F.col("other"), F.col("tile")).otherwise(0)
-    pairs = lefts.withColumn("other_tile", F.explode(F.sequence(first, F.col("other_tiles") - 1)))
-    right = F.struct(F.col("other").alias("cell"), F.col("other_tile").alias("tile"))
+    # Within a cell, a tile meets the half that follows it round a circle, so every tile has the same work.
+    half = F.floor((F.col("tiles") - (2 * F.col("tile") >= F.col("tiles")).cast("int")) / 2)
+    last = F.when(F.col("cell") == F.col("other"), half).otherwise(F.col("other_tiles") - 1)
+    pairs = lefts.withColumn("ahead", F.explode(F.sequence("tile", F.col("tile") + last)))
+    right = F.struct(F.col("other").alias("cell"), (F.col("ahead") % F.col("other_tiles")).alias("tile"))
     return pairs.select(F.struct("cell", "tile").alias("left"), right.alias("right"))
 
 

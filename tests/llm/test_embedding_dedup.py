@@ -1,12 +1,16 @@
 """The quantised screen loses no link, and groups equal a comparison of all pairs."""
 
 import math
+from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
 
-from claimdesk.llm.embedding_dedup import embedding_groups, quantise, undecided, unit_vectors
+from claimdesk.llm import embedding_dedup as module
+from claimdesk.llm.embedding_dedup import embedding_groups, quantise, screened, spanning_links, unit_vectors
 from claimdesk.llm.jobs import embedding_dedup
+from claimdesk.llm.tiles import tile_pairs
 from claimdesk.session import literal_rows
 from tests.brute_force import lowest_connected
 from tests.tables import bag, read_rows
@@ -39,11 +43,43 @@ def direct_groups(rows):
 @pytest.mark.parametrize("size", [2, 64, 1500])
 def test_the_screen_keeps_every_link_and_little_else(size):
     units = unit_vectors(np.vstack([around_the_threshold(seed, 100, size) for seed in range(3)]))
-    cosines, possible = units @ units.T, np.zeros((300, 300), bool)
-    for line, columns in undecided(quantise(units), quantise(units), 0.95, same=True):
-        possible[line, columns] = True
+    cosines, (possible, certain) = units @ units.T, np.zeros((2, 300, 300), bool)
+    for block in screened(quantise(units), quantise(units), 0.95, same=True):
+        possible[block.lines], certain[block.lines] = block.possible, block.certain
     assert possible[np.triu(cosines >= 0.95, 1)].all() and not np.tril(possible).any()
     assert cosines[possible].min() > 0.9
+    assert (cosines[certain] >= 0.95).all() and certain[np.triu(cosines > 0.98, 1)].all()
+
+
+@pytest.mark.parametrize("density", [0, 0.002, 0.01, 1])
+def test_spanning_links_are_few_and_connect_the_same_nodes(density):
+    def components(edges):
+        return lowest_connected([set(map(int, ends)) for ends in edges])
+
+    linked = np.random.default_rng(1).random((30, 400)) < density
+    found = spanning_links(linked, np.arange(30), np.arange(30, 430))
+    assert len(found) <= 400 + math.comb(30, 2)
+    assert components(zip(*found.to_pydict().values())) == components(np.argwhere(linked) + [0, 30])
+
+
+def test_every_two_tiles_meet_once_and_all_have_the_same_work(spark):
+    counts = literal_rows(spark, [(tiles, tiles) for tiles in (1, 2, 7, 8)], "cell int, tiles long")
+    pairs = tile_pairs(counts.selectExpr("cell", "cell AS other"), counts).collect()
+    for tiles in (1, 2, 7, 8):
+        met = [(left.tile, right.tile) for left, right in pairs if left.cell == tiles]
+        assert sorted(map(tuple, map(sorted, met))) == list(combinations_with_replacement(range(tiles), 2))
+        assert all(max(Counter(side).values()) <= tiles // 2 + 1 for side in zip(*met))
+
+
+def test_wide_vectors_get_smaller_tiles_and_a_dense_group_keeps_all_its_links(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(module, "_TILE_NUMBERS", 200 * 32)
+    monkeypatch.setattr(module, "tile_pairs", lambda cells, counts: sizes.append(counts) or tile_pairs(cells, counts))
+    draws = np.random.default_rng(2)
+    vectors = [*(1 + draws.normal(size=(400, 32)) / 7), *draws.normal(size=(50, 32)), *draws.normal(size=(250, 4))]
+    rows = [(number, vector.tolist()) for number, vector in enumerate(vectors)]
+    assert bag(embedding_groups(literal_rows(spark, rows, VECTORS))) == bag(list(direct_groups(rows)))
+    assert dict(sizes[0].collect()) == {32: 3, 4: 1}
 
 
 @pytest.mark.parametrize(("session", "tile_size"), [("spark", 4096), ("large_spark", 16)])

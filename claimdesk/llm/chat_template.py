@@ -15,6 +15,7 @@ from claimdesk.llm.expressions import let, text_or_empty
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
+TURNS_PER_PART = 1000
 
 # Applied in this order, and undone in the opposite one.
 _TEXT_ESCAPES = (("&", "&amp;"), ("<|", "&lt;|"))
@@ -26,15 +27,31 @@ def format_branches(paths: DataFrame) -> DataFrame:
     """``conv_id, branch, branch_score, formatted, loss_spans`` for the rows of `reply_trees.best_branches`.
 
     ``loss_spans`` gives the ``start`` (from 0) and ``length``, in code points, of each assistant text
-    within ``formatted``. A null role or text is written as an empty one.
+    within ``formatted``. A null role or text is written as an empty one. A conversation is one row
+    and so must fit a task; `format_in_parts` has no such limit.
     """
+    return _formatted(paths, "conv_id", "branch")
+
+
+def format_in_parts(paths: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Like `format_branches`, with a row for each ``part`` (from 0) of at most ``turns_per_part`` turns.
+
+    Different tasks format the parts of a long conversation. Put end to end they are its whole text,
+    and each one's ``loss_spans`` count from its own start.
+    """
+    if turns_per_part < 1:
+        raise ValueError("a part must be able to hold a turn")
+    return _formatted(paths.withColumn("part", F.floor(F.col("place") / turns_per_part)), "conv_id", "branch", "part")
+
+
+def _formatted(paths: DataFrame, *key: str) -> DataFrame:
     head = F.concat(F.lit(TURN_START), _escaped(text_or_empty("role"), _ROLE_ESCAPES), F.lit("\n"))
     body = _escaped(text_or_empty(), _TEXT_ESCAPES)
     turns = paths.withColumns({"turn": F.concat(head, body, F.lit(TURN_END)), "length": F.length(body)})
-    so_far = F.sum(F.length("turn")).over(Window.partitionBy("conv_id", "branch").orderBy("place"))
+    so_far = F.sum(F.length("turn")).over(Window.partitionBy(*key).orderBy("place"))
     turns = turns.withColumn("start", (so_far - len(TURN_END) - F.col("length")).cast("int"))
     span = F.when(F.col("role") == TRAINED_ROLE, F.struct("start", "length"))
-    return turns.groupBy("conv_id", "branch", "branch_score").agg(
+    return turns.groupBy(*key, "branch_score").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("place", "turn")))["turn"], "").alias("formatted"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )

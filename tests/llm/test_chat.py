@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from claimdesk.llm.chat_template import format_branches, parse_turns, text_under_mask
+from claimdesk.llm.chat_template import format_branches, format_in_parts, parse_turns, text_under_mask
 from claimdesk.llm.reply_trees import as_reply_chains, best_branches
 from claimdesk.llm.tables import SCHEMAS
 from claimdesk.session import literal_rows
@@ -78,6 +78,19 @@ def test_every_text_reads_back_and_only_assistant_text_is_under_the_mask(spark):
     assert (found[None].turns, found[None].loss) == ([("", "")], "")
 
 
+def test_the_parts_of_a_long_conversation_are_spread_and_add_up_to_the_whole(large_spark):
+    turns = [(1, 0, 0.0, at, ("user", "assistant")[at % 2], f"{at} {FORGERIES[at % 4]}") for at in range(200)]
+    schema = "conv_id long, branch int, branch_score double, place long, role string, text string"
+    paths = literal_rows(large_spark, turns, schema)
+    loss = text_under_mask(F.col("formatted"), F.col("loss_spans"))
+    whole = format_branches(paths).withColumn("loss", loss).first()
+    parts = format_in_parts(paths, 7).withColumns({"loss": loss, "task": F.spark_partition_id()}).collect()
+    parts.sort(key=lambda row: row.part)
+    assert [row.part for row in parts] == list(range(29)) and len({row.task for row in parts}) > 1
+    assert "".join(row.formatted for row in parts) == whole.formatted
+    assert "".join(row.loss for row in parts) == whole.loss
+
+
 @pytest.mark.parametrize("branches", [1, 5])
 def test_no_messages_give_no_conversations(spark, branches):
     assert format_branches(best_branches(literal_rows(spark, [], MESSAGES), branches)).isEmpty()

@@ -11,15 +11,16 @@ JOBS_BETWEEN_LOSSES = 6
 
 @contextmanager
 def losing_shuffle_outputs(spark):
-    """Makes Spark forget all shuffle outputs every few jobs. Yields the list of the jobs that were hit."""
-    outputs, status = spark._jsc.sc().env().mapOutputTracker(), spark.sparkContext.statusTracker()
+    """Every few jobs, tells Spark that the machine with all shuffle outputs is gone. Yields the jobs that were hit."""
+    context, status = spark._jsc.sc(), spark.sparkContext.statusTracker()
+    host = context.env().blockManager().blockManagerId().host()
     over, hit = threading.Event(), []
 
     def lose():
         while not over.wait(0.02):
             running = status.getActiveJobsIds()
             if running and (not hit or min(running) >= hit[-1] + JOBS_BETWEEN_LOSSES):
-                outputs.removeOutputsOnHost(spark._jsc.sc().env().blockManager().blockManagerId().host())
+                context.dagScheduler().workerRemoved("worker", host, "lost for the test")
                 hit.append(max(running))
 
     thread = threading.Thread(target=lose)

@@ -1,7 +1,6 @@
 """Numbering, components, the edit-distance join and the Bloom filter against brute force."""
 
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from claimdesk.operators.components import component_roots
 from claimdesk.operators.numbering import expand_range, with_position
 from claimdesk.operators.similarity import near_pairs
 from claimdesk.session import literal_rows
-from claimdesk.sinks.scratch import shared_folder
 from tests.brute_force import edit_distance, lowest_connected
 from tests.tables import bag
 
@@ -49,14 +47,13 @@ def test_components_follow_long_chains_and_large_stars(request, session):
     assert bag(roots) == bag([(node, root) for node, root in lowest_connected(links).items() if node != root])
 
 
-def test_components_keep_only_their_result_when_a_node_has_more_edges_than_a_task_holds(large_spark):
-    def tables():
-        return set(Path(shared_folder(large_spark).removeprefix("file:")).glob("claimdesk/scratch-*"))
-
-    before = tables()
+def test_components_keep_only_their_result_when_a_node_has_more_edges_than_a_task_holds(
+    large_spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("claimdesk.sinks.scratch.shared_folder", lambda spark: str(tmp_path))
     roots = component_roots(large_spark.range(700).selectExpr("700L AS node", "id AS parent"))
     assert bag(roots) == bag([(node, 0) for node in range(1, 701)])
-    assert len(tables() - before) == 1
+    assert len(list(tmp_path.glob("claimdesk/scratch-*"))) == 1
 
 
 @pytest.mark.parametrize("crowded_above", [200, 2])

@@ -30,7 +30,7 @@ EXPORT_DECIMALS = MappingProxyType({"amount": 2, "reserve": 0})
 
 def save_payment_base(run: Run, payments: DataFrame, period: Period) -> DataFrame:
     sheets = [(F.col("sheet") == name) & F.col(key).isNotNull() for name, key in SHEETS.items()]
-    return save_working_copy(run, "payment_base", working_copy(payments, sheets, "finance_date", period))
+    return save_working_copy(run, "payment_base", working_copy(payments, sheets, "finance_date", period, whole=True))
 
 
 def payments_consolidate(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimdesk.functions.dates import Period, day
+from claimdesk.functions.lines import line_or_texts, with_cells
 from claimdesk.jobs.run import Run
 from claimdesk.layout import BASE_WIDTH
 from claimdesk.operators.numbering import with_position
@@ -16,30 +17,38 @@ FIRST_DATA_ROW = 2
 KEPT, SET_ASIDE = "kept", "set_aside"
 
 
-def working_copy(rows: DataFrame, sheets: Sequence[Column], date_cell: str, period: Period) -> DataFrame:
+def working_copy(
+    rows: DataFrame, sheets: Sequence[Column], date_cell: str, period: Period, *, whole: bool = False
+) -> DataFrame:
     """The base cells of the rows dated in the period, numbered as in a fresh sheet.
 
     ``sheets`` holds one test per sheet to take, in stacking order. A row's former number stays in
     ``source_row_no`` and its date is rewritten as ``yyyy-MM-dd``. Rows whose date is filled but
     unreadable come along unchanged, with ``status`` "set_aside" instead of "kept".
+
+    Pass ``whole`` if every cell will be used, as when the copy is saved. The cells are then shuffled
+    as one line, which is far smaller, but of which Spark cannot leave unused cells out.
     """
     date = day(date_cell)
     sheet_no = F.coalesce(*(F.when(test, number) for number, test in enumerate(sheets)))
     unreadable = sheet_no.isNotNull() & F.col(date_cell).isNotNull() & date.isNull()
     part = F.when(period.includes(date), sheet_no).when(unreadable, len(sheets))
     copied = rows.columns[1 : BASE_WIDTH + 2]
-    # The cells travel as one struct, which the shuffle, join and sort copy in one piece.
-    cells = F.expr(f"struct({', '.join(copied)})").alias("cells")
-    taken = rows.select("row_no", part.alias("part"), date.alias("day"), cells).where(F.col("part").isNotNull())
+    # The cells travel as one value, which the shuffle, join and sort copy in one piece.
+    cells = line_or_texts(copied) if whole else [F.expr(f"struct({', '.join(copied)})").alias("cells")]
+    taken = rows.select("row_no", part.alias("part"), date.alias("day"), *cells).where(F.col("part").isNotNull())
 
     kept = F.col("part") < len(sheets)
+    status = F.when(kept, KEPT).otherwise(SET_ASIDE)
+    if whole:
+        # Ranked by status first, where KEPT sorts lowest, the rows need no second sort to be saved by status.
+        lines = with_position(taken.withColumn("status", status), ["status", "part"], running_on=True)
+        placed = with_cells(lines, rows.select(copied).schema)
+    else:
+        placed = with_position(taken, ["part"], running_on=True).withColumn("status", status)
     sheet_row = F.when(kept, FIRST_DATA_ROW + F.col("position")).otherwise(F.col("row_no"))
-    numbered = with_position(taken, ["part"], running_on=True).select(
-        sheet_row.alias("row_no"),
-        "cells.*",
-        F.col("row_no").alias("source_row_no"),
-        F.when(kept, KEPT).otherwise(SET_ASIDE).alias("status"),
-        "day",
+    numbered = placed.select(
+        sheet_row.alias("row_no"), "cells.*", F.col("row_no").alias("source_row_no"), "status", "day"
     )
     return numbered.withColumn(date_cell, F.coalesce(F.col("day").cast("string"), date_cell)).drop("day")
 

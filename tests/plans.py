@@ -1,24 +1,34 @@
 """Reads what a frame's plan really shuffled."""
 
 
-def exchanges(frame):
-    """Runs the frame and gives ``(columns, rows)`` for each shuffle of its final plan."""
+def _shuffles(frame):
+    """Runs the frame and yields each shuffle of its final plan."""
     frame.collect()
-    found, todo = [], [frame._jdf.queryExecution().executedPlan()]
+    todo = [frame._jdf.queryExecution().executedPlan()]
     while todo:
         node = todo.pop()
         kind = node.getClass().getSimpleName()
         if kind == "ShuffleExchangeExec":
-            columns = node.schema().catalogString().count(":")
-            found.append((columns, node.metrics().apply("shuffleRecordsWritten").value()))
+            yield node
         if kind == "AdaptiveSparkPlanExec":
             todo.append(node.executedPlan())
         elif kind.endswith("QueryStageExec"):
             todo.append(node.plan())
         else:
             todo.extend(node.children().apply(index) for index in range(node.children().size()))
-    return found
+
+
+def exchanges(frame):
+    """Runs the frame and gives ``(columns, rows)`` for each shuffle of its final plan."""
+    return [
+        (node.schema().catalogString().count(":"), node.metrics().apply("shuffleRecordsWritten").value())
+        for node in _shuffles(frame)
+    ]
 
 
 def shuffled_rows(frame):
     return sum(rows for _, rows in exchanges(frame))
+
+
+def shuffled_bytes(frame):
+    return sum(node.metrics().apply("shuffleBytesWritten").value() for node in _shuffles(frame))

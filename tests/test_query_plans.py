@@ -9,6 +9,7 @@ from claimdesk.jobs.audit.lifecycle import claim_lifecycle_reconcile, exception_
 from claimdesk.jobs.intake.checks import intake_holder_name_check
 from claimdesk.jobs.intake.duplicates import intake_duplicate_registers
 from claimdesk.jobs.intake.reconcile import intake_snapshot_diff, snapshot_cell_changes
+from claimdesk.jobs.intake.snapshot import intake_copy
 from claimdesk.jobs.network.history import history_value_frequency
 from claimdesk.jobs.payments import checks
 from claimdesk.jobs.payments.repeats import policy_first_seen_conflicts, repeated_payments
@@ -63,6 +64,12 @@ def test_without_source_rows_a_comparison_reads_only_its_own_cells(spark, sample
     assert "ReadSchema: struct<row_no:bigint,bank_code:string,bank_name:string>" in plan_of(findings.drop("source"))
 
 
+def test_a_working_copy_that_is_not_saved_reads_only_the_cells_used(spark, sample_dir, plan_of):
+    copy = intake_copy(read_table(spark, sample_dir, "claim_intake"), Period.of_months("2024-11"))
+    plan = plan_of(copy.where("status = 'kept'").select("row_no", "reserve"))
+    assert "ReadSchema: struct<row_no:bigint,sheet:string,assigned_date:string,reserve:string>" in plan
+
+
 def test_numbering_has_no_single_partition(spark, sample_dir, plan_of):
     assert "SinglePartition" not in plan_of(with_position(read_table(spark, sample_dir, "claim_payments"), ["sheet"]))
 

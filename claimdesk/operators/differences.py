snapshot_cell_changes: compare rows as lines, split only those that differ

Symptom: Listing the edited cells shuffled about six times the bytes of the register and the archive.
Evidence: On 0.03 GB, the one shuffle by record wrote and read 195 MB for 455,108 entries, each an array of 111 padded cells, with 136 MB in the largest task.
Fix: Each entry is shuffled as one delimited line and split into cells only if the two sides differ. A row that a line cannot hold exactly still travels as an array. There is still one shuffle and no join or broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 214 -> 291 s, shuffle 2.00 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 445 -> 176 MB; at 6 GB of input CPU 875 -> 894 s, shuffle 11.95 -> 5.93 GB, spill 7.41 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 923 -> 537 MB; with hot keys, at 1 GB of input CPU 283 -> 350 s, shuffle 1.99 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 445 -> 210 MB.

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimdesk.functions.cells import cell_texts
+from claimdesk.functions.lines import line_or_texts, line_texts
 from claimdesk.operators.combine import count_by_source, stack, stack_labelled
 from claimdesk.operators.joins import lookup
 
@@ -31,15 +31,26 @@ def changed_cells(new: DataFrame, old: DataFrame, record: Sequence[str], cells:
     Returns ``row_no``, ``old_row_no``, ``position`` in ``cells``, ``old_text`` and ``new_text``.
     Records with a null key column, or on one side only, are not compared.
     """
-    texts = cell_texts(cells).alias("texts")
 
     def entries(rows: DataFrame) -> DataFrame:
-        return rows.dropna(subset=list(record)).select(*record, F.struct("row_no", texts).alias("entry"))
+        return rows.dropna(subset=list(record)).select(*record, "row_no", *line_or_texts(cells))
 
+    def last_as(side: str, form: str) -> Column:
+        entry = F.when((F.col("side") == side) & F.isnotnull(form), F.struct("row_no", form))
+        return F.max(entry).alias(f"{side}_{form}")
+
+    def last_entry(side: str) -> Column:
+        from_line = F.struct(f"{side}_line.row_no", line_texts(f"{side}_line.line").alias("texts"))
+        return F.greatest(from_line, f"{side}_texts").alias(side)
+
+    # Records that have only lines are split into cells only if those lines differ.
+    may_differ = (F.col("new_line.line") != F.col("old_line.line")) | F.isnotnull(F.coalesce("new_texts", "old_texts"))
     last = (
         stack_labelled("side", new=entries(new), old=entries(old))
         .groupBy(*record)
-        .agg(*(F.max(F.when(F.col("side") == side, F.col("entry"))).alias(side) for side in ("new", "old")))
+        .agg(*(last_as(side, form) for side in ("new", "old") for form in ("line", "texts")))
+        .where(may_differ)
+        .select(last_entry("new"), last_entry("old"))
     )
     edited = last.where(F.col("new.texts") != F.col("old.texts")).select(
         F.col("new.row_no").alias("row_no"),

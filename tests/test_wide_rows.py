@@ -1,13 +1,18 @@
 """Jobs that shuffle every cell of a sheet do so in few bytes, and change no cell on the way."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from claimdesk.jobs.intake.reconcile import snapshot_cell_changes
 from claimdesk.jobs.payments.base import payments_consolidate
 from claimdesk.jobs.run import Run
-from claimdesk.layout import BASE_CELLS
+from claimdesk.layout import BASE_CELLS, RECORD
+from claimdesk.operators.combine import stack
+from claimdesk.operators.differences import changed_cells
+from claimdesk.session import literal_rows
 from tests.plans import shuffled_bytes
 from tests.tables import bag, frame, sheet
 
@@ -26,6 +31,10 @@ def corrupted(rows, *cells):
     return rows
 
 
+def corrupted_hex(text):
+    return text.encode().replace(b"<C3>", b"\xc3").replace(b"<91>", b"\x91").hex().upper()
+
+
 def as_hex(*names):
     return [f"hex({name})" for name in names]
 
@@ -70,3 +79,45 @@ def test_a_saved_copy_keeps_odd_cells_and_repeated_rows(request, tmp_path, outpu
     assert bag(copy.selectExpr("source_row_no", *cells)) == bag(source.selectExpr("row_no", *cells))
     numbers = sorted(row["row_no"] for row in rows + rows[:3])
     assert bag(copy.select("row_no", "source_row_no")) == bag(enumerate(numbers, start=2))
+
+
+def test_cell_changes_shuffle_few_bytes(large_spark, sample_dir):
+    intake, archive = Run(large_spark, sample_dir).read_all("claim_intake", "claim_archive")
+    compared = stack(intake, archive.where("book = 'intake_2024_11'")).dropna(subset=list(RECORD))
+    as_columns = compared.select("row_no", *BASE_CELLS).repartition(*RECORD)
+    assert shuffled_bytes(snapshot_cell_changes(large_spark, sample_dir)) < 0.6 * shuffled_bytes(as_columns)
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_changed_cells_are_exact_for_odd_cells_null_keys_and_repeated_row_numbers(request, session):
+    rng = random.Random(6)
+
+    def entries():
+        return [
+            (rng.choice([None, *range(600)]), rng.randrange(2), *rng.choices(ODD_TEXTS + [None] * 8, k=3))
+            for _ in range(2000)
+        ]
+
+    def last_of(rows):
+        """Of two rows with one number, that with the higher cells is the last; null is the lowest cell."""
+        last = {}
+        for key, row_no, *texts in rows:
+            cells = [() if text is None else (corrupted_hex(text),) for text in texts]
+            last[key] = max(last.get(key, ()), (row_no, cells))
+        return last
+
+    def table(rows):
+        schema = "key int, row_no long, a string, b string, c string"
+        return corrupted(literal_rows(request.getfixturevalue(session), rows, schema), *"abc")
+
+    unchanged = [(600 + place, 2, text, None, text) for place, text in enumerate(ODD_TEXTS)]
+    new, old = entries() + unchanged, entries() + unchanged
+    last_new, last_old = last_of(new), last_of(old)
+    expected = [
+        (last_new[key][0], last_old[key][0], position, *(was or [None]), *(now or [None]))
+        for key in (last_new.keys() & last_old.keys()) - {None}
+        for position, (was, now) in enumerate(zip(last_old[key][1], last_new[key][1]))
+        if was != now
+    ]
+    changes = changed_cells(table(new), table(old), ["key"], list("abc"))
+    assert bag(changes.selectExpr("row_no", "old_row_no", "position", *as_hex("old_text", "new_text"))) == bag(expected)

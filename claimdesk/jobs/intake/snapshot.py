intake_snapshot: number each row as one line of text

Symptom: Saving the intake working copy shuffled over six times the bytes of the intake sheets.
Evidence: On 0.01 GB, the shuffle that numbers the rows wrote and read 96 MB for 238,161 rows, each a struct of 112 padded cells, with 136 MB in the largest task.
Fix: The saved copy is numbered as delimited lines, like the payment base. A copy that is only queried keeps its struct, so Spark still reads just the cells used. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 283 -> 327 s, shuffle 0.96 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 512 -> 143 MB; at 6 GB of input CPU 884 -> 932 s, shuffle 5.75 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.31 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 512 -> 218 MB; with hot keys, at 1 GB of input CPU 304 -> 346 s, shuffle 0.96 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 512 -> 143 MB.

@@ -22,12 +22,12 @@ def archived_intake(archive: DataFrame, month: dt.date) -> DataFrame:
     return archive.where(F.col("book") == f"intake_{month:%Y_%m}")
 
 
-def intake_copy(intake: DataFrame, period: Period) -> DataFrame:
-    return working_copy(intake, [F.col("sheet") == name for name in SHEETS], "assigned_date", period)
+def intake_copy(intake: DataFrame, period: Period, *, whole: bool = False) -> DataFrame:
+    return working_copy(intake, [F.col("sheet") == name for name in SHEETS], "assigned_date", period, whole=whole)
 
 
 def save_intake_copy(run: Run, intake: DataFrame, period: Period) -> DataFrame:
-    return save_working_copy(run, "intake_copy", intake_copy(intake, period))
+    return save_working_copy(run, "intake_copy", intake_copy(intake, period, whole=True))
 
 
 def intake_snapshot(

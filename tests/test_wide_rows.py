@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimdesk.jobs.intake.reconcile import snapshot_cell_changes
+from claimdesk.jobs.intake.snapshot import intake_snapshot
 from claimdesk.jobs.payments.base import payments_consolidate
 from claimdesk.jobs.run import Run
 from claimdesk.layout import BASE_CELLS, RECORD
@@ -21,6 +22,7 @@ ODD_TEXTS = [None, "", " ", "a", "a b", "a\0", "\0", "a\1", '"a",\\\r\n', "null"
 
 SAVED_COPIES = [
     pytest.param(payments_consolidate, "claim_payments", "payment_base", id="payments"),
+    pytest.param(intake_snapshot, "claim_intake", "intake_copy", id="intake"),
 ]
 
 
